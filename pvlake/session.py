@@ -6,6 +6,8 @@ session leaves unset (as on a laptop or in tests).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on.  The session time zone only matters for values
@@ -75,3 +77,8 @@ def table_path(spark: SparkSession, name: str) -> str:
 def state_path(spark: SparkSession, *parts: str) -> str:
     """Folder for streaming state and logs of a named job."""
     return _join(warehouse_root(spark), "_streams", *parts)
+
+
+def path_key(text: str) -> str:
+    """Short stable key of a path, to keep state of different inputs apart."""
+    return hashlib.sha1(text.encode()).hexdigest()[:12]

@@ -1,0 +1 @@
+"""Streaming jobs: fault events, daily energy and curtailment episodes from arriving files."""
