@@ -66,6 +66,13 @@ class Star:
     def fact_power(self) -> DataFrame:
         return self._table("fact_power", lambda: conform.fact_power(self.monitoring))
 
+    @cached_property
+    def power(self) -> DataFrame:
+        """(plant, ts, inverter_id, p_ac_kw): the AC-power part of ``fact_power``, read alone."""
+        if "fact_power" in self._stored:
+            return self._stored["fact_power"].select("plant", "ts", "inverter_id", "p_ac_kw")
+        return conform.fact_power(self.monitoring, channels=("p_ac_kw",))
+
     @cached_property
     def fact_plant(self) -> DataFrame:
         return self._table("fact_plant", lambda: conform.fact_plant(self.monitoring))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvlake.functions.columns import day_of, month_date, safe_ratio
+from pvlake.operators import conform
 from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
 from pvlake.operators.star import Star
@@ -41,7 +42,7 @@ def star(spark: SparkSession, data_dir: str) -> Star:
 
 def power_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90, p99 of positive AC power per inverter (rank error ≤ 1e-4 · n)."""
-    p = star(spark, data_dir).fact_power.where(F.col("p_ac_kw") > 0)
+    p = star(spark, data_dir).power.where(F.col("p_ac_kw") > 0)
     q = F.percentile_approx("p_ac_kw", QUANTILES, QUANTILE_ACCURACY)
     agg = p.groupBy("plant", "inverter_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("plant", "inverter_id", "n", F.col("q")[0].alias("p50"),
@@ -103,7 +104,7 @@ def pr_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     plant, so the values are gathered per group and clipped in Arrow batches.
     """
     s = star(spark, data_dir)
-    dpr = E.daily_pr(s.fact_power, s.fact_plant, s.dim_inverters).where(F.col("pr").isNotNull())
+    dpr = E.daily_pr(s.power, s.fact_plant, s.dim_inverters).where(F.col("pr").isNotNull())
     groups = dpr.groupBy("plant", "day").agg(
         F.sort_array(F.collect_list(F.struct("inverter_id", "pr"))).alias("v"))
     packed = groups.select("plant", "day", F.col("v.inverter_id").alias("ids"), F.col("v.pr").alias("prs"))
@@ -114,7 +115,7 @@ def pr_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pairs(s: Star) -> DataFrame:
     """Clean daylight pairs: not curtailed, not faulted, all inputs present."""
-    pairs = E.align_power_plant(s.fact_power, s.fact_plant)
+    pairs = E.align_power_plant(s.power, s.fact_plant)
     curtailed = (F.col("dv_pct") < 100) | (F.col("evu_pct") < 100)
     clean = pairs.where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
                         & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()
@@ -154,7 +155,7 @@ def expected_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS slope per year of plausible monthly PR, with the intercept at 2016-01."""
     s = star(spark, data_dir)
-    mpr = E.monthly_pr(s.fact_power, s.fact_plant, s.dim_inverters)
+    mpr = E.monthly_pr(s.power, s.fact_plant, s.dim_inverters)
     ok = mpr.where(F.col("pr").isNotNull() & F.col("pr").between(0, 1.5))
     x = F.months_between(F.to_date("month"), F.lit(TREND_ORIGIN).cast("date")) / 12
     agg = ok.select("plant", "inverter_id", "pr", x.alias("x")).groupBy("plant", "inverter_id").agg(
@@ -179,7 +180,7 @@ def fault_forecast(spark: SparkSession, data_dir: str, horizon_days: int = FOREC
     serious = (classified.where(F.col("severity").isin("critical", "warning"))
                .groupBy("plant", "inverter_id", day_of("ts").alias("day"))
                .agg((F.count(F.lit(1)) * FL.SLOT_HOURS).alias("h")))
-    days = E.energy(s.fact_power, "day").select("plant", "inverter_id", "day")
+    days = E.energy(s.power, "day").select("plant", "inverter_id", "day")
     daily = days.join(serious, ["plant", "inverter_id", "day"], "left").fillna(0.0, ["h"])
     dnum = F.datediff("day", F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("plant", "inverter_id").orderBy(dnum)
@@ -222,7 +223,7 @@ def daily_profiles(fact_power: DataFrame) -> DataFrame:
 def inverter_profile_clusters(spark: SparkSession, data_dir: str, k: int = PROFILE_CLUSTERS) -> DataFrame:
     """k-means (Spark MLlib) over normalised daily power profiles of every inverter."""
     checkpoint_root(spark)
-    prof = daily_profiles(star(spark, data_dir).fact_power)
+    prof = daily_profiles(star(spark, data_dir).power)
     cols = [f"h{h:02d}" for h in range(24)]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(prof)
     n = prof.count()
@@ -243,7 +244,7 @@ def dc_string_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     unthrottled daylight slots; slots under 70 % of it are flagged.
     """
     s = star(spark, data_dir)
-    pairs = (s.fact_power.select("plant", "ts", "inverter_id", "i_dc_a")
+    pairs = (conform.fact_power(s.monitoring, channels=("i_dc_a",))
              .join(s.fact_plant.select("plant", "ts", "irradiation_wm2", "altitude_deg", "dv_pct", "evu_pct"),
                    ["plant", "ts"]))
     bright = pairs.where((F.col("altitude_deg") > 0) & (F.col("irradiation_wm2") >= DC_MIN_IRRADIANCE)

@@ -24,7 +24,7 @@ SPLIT_TS = "2021-01-01 00:00:00"
 
 def _sums(monitoring: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Additive monthly sums of one batch: (energy per inverter, irradiance per plant)."""
-    power = conform.fact_power(monitoring)
+    power = conform.fact_power(monitoring, channels=("p_ac_kw",))
     energy = power.groupBy("plant", "inverter_id", month_start("ts").alias("month")).agg(
         F.sum("p_ac_kw").alias("p_sum"), F.count("p_ac_kw").alias("p_count"))
     plant = conform.fact_plant(monitoring)

@@ -42,42 +42,42 @@ def _top(df: DataFrame, order: list, k: int) -> DataFrame:
 
 def monthly_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    df = E.monthly_pr(s.fact_power, s.fact_plant, s.dim_inverters)
+    df = E.monthly_pr(s.power, s.fact_plant, s.dim_inverters)
     df.createOrReplaceTempView("v_inverter_month_pr")
     return df
 
 
 def daily_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    df = E.daily_pr(s.fact_power, s.fact_plant, s.dim_inverters)
+    df = E.daily_pr(s.power, s.fact_plant, s.dim_inverters)
     df.createOrReplaceTempView("v_inverter_day_pr")
     return df
 
 
 def inverter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    df = E.inverter_summary(s.fact_power, s.fact_plant, s.fault_events, s.dim_inverters)
+    df = E.inverter_summary(s.power, s.fact_plant, s.fault_events, s.dim_inverters)
     df.createOrReplaceTempView("v_inverter_summary")
     return df
 
 
 def average_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    return E.average_pr(E.monthly_pr(s.fact_power, s.fact_plant, s.dim_inverters))
+    return E.average_pr(E.monthly_pr(s.power, s.fact_plant, s.dim_inverters))
 
 
 # ------------------------------------------------------------------ energy
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.energy(star(spark, data_dir).fact_power, "day")
+    return E.energy(star(spark, data_dir).power, "day")
 
 
 def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.energy(star(spark, data_dir).fact_power, "month")
+    return E.energy(star(spark, data_dir).power, "month")
 
 
 def lifetime_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.energy(star(spark, data_dir).fact_power, None)
+    return E.energy(star(spark, data_dir).power, None)
 
 
 def daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +99,12 @@ def sunny_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daylight_specific_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    return E.daylight_specific_yield(s.fact_power, s.fact_plant, s.dim_inverters)
+    return E.daylight_specific_yield(s.power, s.fact_plant, s.dim_inverters)
 
 
 def align_power_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    return E.align_power_plant(s.fact_power, s.fact_plant)
+    return E.align_power_plant(s.power, s.fact_plant)
 
 
 def slice_series(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -126,7 +126,7 @@ def slice_series(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
 # ------------------------------------------------------------------ rankings
 
 def lowest_energy(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    life = E.energy(star(spark, data_dir).fact_power, None)
+    life = E.energy(star(spark, data_dir).power, None)
     rounded = life.select("plant", "inverter_id", round_half_away("kwh", 0).alias("kwh"))
     top = _top(rounded, [F.col("kwh").asc_nulls_last(), "plant", "inverter_id"], k)
     return top.select("rank", "plant", "inverter_id", "kwh")
@@ -202,7 +202,7 @@ def rolling_7day_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_over_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    month = E.energy(star(spark, data_dir).fact_power, "month").select("plant", "inverter_id", "month", "kwh")
+    month = E.energy(star(spark, data_dir).power, "month").select("plant", "inverter_id", "month", "kwh")
     prev = month.select("plant", "inverter_id",
                         F.add_months(F.to_date("month"), 1).cast("timestamp_ntz").alias("month"),
                         F.col("kwh").alias("prev_kwh"))
@@ -215,7 +215,7 @@ def month_over_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    day = E.energy(s.fact_power, "day")
+    day = E.energy(s.power, "day")
     plates = s.dim_inverters.select("plant", "inverter_id", F.lit(True).alias("_named"))
     plant_kwp = s.dim_inverters.groupBy("plant").agg(F.sum("kwp").alias("plant_kwp"))
     sun = E.insolation(s.fact_plant, "day").select("plant", "day", "sun_kwh_m2")
@@ -230,7 +230,7 @@ def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_corrected_pr(spark: SparkSession, data_dir: str, gamma: float = TEMP_COEFFICIENT) -> DataFrame:
     s = star(spark, data_dir)
-    pairs = (E.align_power_plant(s.fact_power, s.fact_plant)
+    pairs = (E.align_power_plant(s.power, s.fact_plant)
              .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
                     & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()))
     caps = s.dim_inverters.select("plant", "inverter_id", "kwp")
@@ -265,8 +265,8 @@ def inverter_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     daylight = s.fact_plant.where(F.col("altitude_deg") > 0).select("plant", "ts").distinct()
     per_month = daylight.groupBy("plant", month_date("ts").alias("month")).agg(
         F.count(F.lit(1)).alias("daylight_slots"))
-    inverters = s.fact_power.select("plant", "inverter_id").distinct()
-    producing = (s.fact_power.where(F.col("p_ac_kw") > 0).select("plant", "inverter_id", "ts").distinct()
+    inverters = s.power.select("plant", "inverter_id").distinct()
+    producing = (s.power.where(F.col("p_ac_kw") > 0).select("plant", "inverter_id", "ts").distinct()
                  .join(daylight, ["plant", "ts"], "left_semi")
                  .join(s.fault_events.select("plant", "inverter_id", "ts"),
                        ["plant", "inverter_id", "ts"], "left_anti"))
@@ -287,7 +287,7 @@ def meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    inv = E.energy(s.fact_power, "day").groupBy("plant", "day").agg(F.sum("kwh").alias("inverter_kwh"))
+    inv = E.energy(s.power, "day").groupBy("plant", "day").agg(F.sum("kwh").alias("inverter_kwh"))
     meter = E.meter_energy(s.fact_plant)
     out = inv.join(meter, ["plant", "day"], "full")
     loss = F.when(F.col("inverter_kwh") != 0,
@@ -317,7 +317,7 @@ def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_energy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    month = E.energy(star(spark, data_dir).fact_power, "month")
+    month = E.energy(star(spark, data_dir).power, "month")
     per_plant = month.groupBy("plant", "month").agg(F.sum("kwh").alias("kwh"))
     return per_plant.select("plant", format_period("month").alias("period"),
                             epoch_ms("month").alias("month_ms"), "kwh")

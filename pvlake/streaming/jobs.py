@@ -68,7 +68,7 @@ def stream_fault_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ daily energy
 
 def _partial_daily(batch: DataFrame) -> DataFrame:
-    power = conform.fact_power(batch)
+    power = conform.fact_power(batch, channels=("p_ac_kw",))
     return power.groupBy("plant", "inverter_id", F.to_date("ts").alias("day")).agg(
         F.sum("p_ac_kw").alias("p_sum"), F.count("p_ac_kw").alias("p_count"),
         F.count(F.lit(1)).alias("n_slots"))
