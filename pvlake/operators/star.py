@@ -18,6 +18,26 @@ from pvlake.sources.wide import DICTIONARY_CELLS, ERRORS, MONITORING, WORKBOOK_C
 TABLES = ["fact_power", "fact_plant", "fault_events", "dim_error_desc", "dim_inverters",
           "dim_tariff", "tickets_recent", "tickets_legacy"]
 
+# Declared column order and types of the star-schema tables.
+SCHEMAS = {
+    "fact_power": "plant string, ts timestamp_ntz, inverter_id string, p_ac_kw double, i_dc_a double, "
+                  "u_dc_v double",
+    "fact_plant": "plant string, ts timestamp_ntz, irradiation_wm2 double, altitude_deg double, "
+                  "temp_ambient_c double, temp_module_c double, dv_pct double, evu_pct double, "
+                  "plant_pac_kw double, cosphi double, grid_i_ac_a double, grid_s_kva double",
+    "fault_events": "plant string, ts timestamp_ntz, inverter_id string, error_code bigint, op_state bigint",
+    "dim_error_desc": "component string, hex string, error_code bigint, description string",
+    "dim_inverters": "plant string, inverter_id string, location string, manufacturer string, "
+                     "module_type string, wp_per_module double, n_modules bigint, kwp double, n_strings bigint",
+    "dim_tariff": "plant string, inverter_id string, week_start date, tariff_ct_kwh double",
+    "tickets_recent": "plant string, component string, startdate timestamp_ntz, enddate timestamp_ntz, "
+                      "category string, bemerkung string",
+    "tickets_legacy": "plant string, start_date date, start_time string, end_date date, end_time string, "
+                      "component string, affected_components_count string, fault_type string, "
+                      "duration_hours double, duration_days double, kwp_of_affected_components double, "
+                      "incident_duration_days double",
+}
+
 
 class Star:
     def __init__(self, spark: SparkSession, monitoring: DataFrame | None = None,

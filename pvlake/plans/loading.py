@@ -104,10 +104,8 @@ def clean_ticket_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ query surface
 
 def _loaded(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    W.load_all(spark, data_dir)
-    stored = W.stored_star(spark)
-    tables = {t: stored.table(t) for t in W.TABLES}
-    views = W.publish_views(stored)
+    tables = W.load_tables(spark, data_dir)
+    views = W.publish_views(Star.from_tables(spark, tables))
     return tables, views
 
 

@@ -58,8 +58,9 @@ TARIFFS = SheetSpec(book_prefix=TARIFF_PREFIX, sheet_pos=0)
 
 
 def select_sheet(cells: DataFrame, spec: SheetSpec) -> DataFrame:
-    # Cells that share a position are verbatim copies; keep one.
-    return cells.where(spec.predicate()).dropDuplicates(["workbook", "sheet", "row_idx", "col_idx"])
+    # A cell table holds each (workbook, sheet, row_idx, col_idx) once, so no
+    # de-duplication (and no shuffle) is needed here.
+    return cells.where(spec.predicate())
 
 
 def sheet_to_table(cells: DataFrame, spec: SheetSpec) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pvlake.operators import energy as E
-from pvlake.operators.star import TABLES, Star
+from pvlake.operators.star import SCHEMAS, TABLES, Star
 from pvlake.session import table_path
 from pvlake.sources.cells import detect_date_header
 
@@ -55,13 +55,15 @@ def store_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
+    """A stored table with its declared column order and types."""
+    schema = schema if schema is not None else SCHEMAS.get(name)
     reader = spark.read.format("parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(table_path(spark, name))
-    if schema is not None:
-        df = df.select(*schema.fieldNames())
-    return df
+    if schema is None:
+        return reader.load(table_path(spark, name))
+    df = reader.schema(schema).load(table_path(spark, name))
+    names = schema.fieldNames() if hasattr(schema, "fieldNames") else [
+        f.strip().split(" ")[0] for f in schema.split(",")]
+    return df.select(*names)
 
 
 def stored_star(spark: SparkSession) -> Star:
@@ -101,8 +103,8 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def load_all(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> DataFrame:
-    """Load raw inputs into the eight tables, publish the views, return row counts.
+def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> dict[str, DataFrame]:
+    """Load raw inputs into the eight tables and publish the views; return the stored tables.
 
     A tariff workbook without a date row only logs a warning; any other
     failure (for example an unparseable timestamp) stops the load.
@@ -116,9 +118,13 @@ def load_all(spark: SparkSession, data_dir: str, stop_after: int | None = None)
         if stop_after is not None and i >= stop_after:
             raise LoadStopped(f"load stopped after {stop_after} tables")
         stored[name] = store_table(spark, source.table(name), name)
-    star = Star.from_tables(spark, stored)
-    publish_views(star)
-    return row_counts(stored)
+    publish_views(Star.from_tables(spark, stored))
+    return stored
+
+
+def load_all(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Run :func:`load_tables` and return (table_name, row_count) per stored table."""
+    return row_counts(load_tables(spark, data_dir, stop_after))
 
 
 # ------------------------------------------------------------------ SQL surface
