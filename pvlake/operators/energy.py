@@ -58,7 +58,8 @@ def insolation(fact_plant: DataFrame, grain: str) -> DataFrame:
 
 
 def performance_ratio(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame,
-                      grain: str = "month", sun_places: int = 1, sunny_only: bool = False) -> DataFrame:
+                      grain: str = "month", sun_places: int = 1, sunny_only: bool = False,
+                      period_energy: DataFrame | None = None) -> DataFrame:
     """PR = (kWh / kWp) / insolation per inverter and period, from unrounded inputs.
 
     Inverter periods without a plant period or a nameplate drop out.  kWh is
@@ -67,7 +68,9 @@ def performance_ratio(fact_power: DataFrame, fact_plant: DataFrame, dim_inverter
     unrounded insolation exceeds 0.5 kWh/m².
     """
     _, period = _period(grain)
-    kwh = energy(fact_power, grain).select("plant", "inverter_id", period, F.col("kwh").alias("kwh_raw"))
+    if period_energy is None:
+        period_energy = energy(fact_power, grain)
+    kwh = period_energy.select("plant", "inverter_id", period, F.col("kwh").alias("kwh_raw"))
     sun = insolation(fact_plant, grain).select("plant", period, F.col("sun_kwh_m2").alias("sun_raw"))
     if sunny_only:
         sun = sun.where(F.col("sun_raw") > SUNNY_DAY_KWH_M2)
@@ -112,16 +115,33 @@ def fault_hours(fault_events: DataFrame) -> DataFrame:
 
 
 def inverter_summary(fact_power: DataFrame, fact_plant: DataFrame, fault_events: DataFrame,
-                     dim_inverters: DataFrame, month_pr: DataFrame | None = None) -> DataFrame:
-    """One row per nameplate: capacity, lifetime kWh, specific yield, average PR, fault hours."""
-    if month_pr is None:
-        month_pr = monthly_pr(fact_power, fact_plant, dim_inverters)
-    life = energy(fact_power, None).select("plant", "inverter_id", F.col("kwh").alias("life_kwh"))
-    avg = average_pr(month_pr).select("plant", "inverter_id", "avg_pr")
+                     dim_inverters: DataFrame) -> DataFrame:
+    """One row per nameplate: capacity, lifetime kWh, specific yield, average PR, fault hours.
+
+    Lifetime energy and average monthly PR come from one pass: monthly energy
+    is left-joined to the plant's monthly insolation and the nameplate, so
+    every month adds to the lifetime sum while only months that have a PR
+    (insolation and capacity present, as in :func:`monthly_pr`) enter the
+    average.  The telemetry is therefore aggregated once, not once per figure.
+    """
+    lo, hi = PLAUSIBLE_PR
+    month = energy(fact_power, "month").select("plant", "inverter_id", "month", F.col("kwh").alias("kwh_raw"))
+    sun = insolation(fact_plant, "month").select("plant", "month", F.col("sun_kwh_m2").alias("sun_raw"))
+    caps = dim_inverters.select("plant", "inverter_id", "kwp")
+    pr = round_half_away(safe_ratio(safe_ratio("kwh_raw", "kwp"), F.col("sun_raw")), 3)
+    rows = (month.join(sun, ["plant", "month"], "left").join(caps, ["plant", "inverter_id"], "left")
+            .select("plant", "inverter_id", "kwh_raw", pr.alias("pr")))
+    plausible = F.col("pr").isNotNull() & F.col("pr").between(lo, hi)
+    per_inverter = rows.groupBy("plant", "inverter_id").agg(
+        F.sum("kwh_raw").alias("life_kwh"),
+        F.sum(F.when(plausible, F.round(F.col("pr") * 1000, 0).cast("long"))).alias("s"),
+        F.count_if(plausible).alias("n_months"))
+    # Non-negative values: floor((2s + n) / 2n) is s / n rounded half up.
+    avg = F.when(F.col("n_months") > 0, F.expr("(2 * s + n_months) div (2 * n_months)") / 1000.0)
     faults = fault_hours(fault_events).select("plant", "inverter_id", "fault_hours")
     out = (dim_inverters.select("plant", "inverter_id", "kwp", "n_strings", "n_modules")
-           .join(life, ["plant", "inverter_id"], "left")
-           .join(avg, ["plant", "inverter_id"], "left")
+           .join(per_inverter.select("plant", "inverter_id", "life_kwh", avg.alias("avg_pr")),
+                 ["plant", "inverter_id"], "left")
            .join(faults, ["plant", "inverter_id"], "left"))
     return out.select(
         "plant", "inverter_id", "kwp", "n_strings", "n_modules",

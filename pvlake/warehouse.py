@@ -82,11 +82,10 @@ def publish_views(star: Star) -> dict[str, DataFrame]:
     views = {}
     for t in TABLES:
         star.table(t).createOrReplaceTempView(t)
-    month = E.monthly_pr(star.power, star.fact_plant, star.dim_inverters)
-    views["v_inverter_month_pr"] = month
+    views["v_inverter_month_pr"] = E.monthly_pr(star.power, star.fact_plant, star.dim_inverters)
     views["v_inverter_day_pr"] = E.daily_pr(star.power, star.fact_plant, star.dim_inverters)
     views["v_inverter_summary"] = E.inverter_summary(star.power, star.fact_plant, star.fault_events,
-                                                     star.dim_inverters, month)
+                                                     star.dim_inverters)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
