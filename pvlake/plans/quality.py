@@ -35,8 +35,13 @@ def row_fingerprint(df: DataFrame) -> F.Column:
     checks shuffle three columns rather than every column of the export.
     """
     cols = [qcol(c) for c in df.columns]
-    nulls = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    return F.struct(F.xxhash64(*cols, nulls).alias("h1"), F.hash(*cols, nulls).alias("h2"))
+    # The NULL pattern as 63-bit masks, one per block of 63 columns.
+    masks = []
+    for start in range(0, len(cols), 63):
+        block = cols[start:start + 63]
+        masks.append(sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(block)),
+                         F.lit(0)).cast("long"))
+    return F.struct(F.xxhash64(*cols, *masks).alias("h1"), F.hash(*cols, *masks).alias("h2"))
 
 
 def quality_frames(monitoring: DataFrame) -> tuple[DataFrame, DataFrame]:
