@@ -170,10 +170,9 @@ def daylight_specific_yield(fact_power: DataFrame, fact_plant: DataFrame, dim_in
     over all pairs with one shuffle of the power rows on (plant, ts) and
     without materialising the product.
     """
-    daylight = (fact_plant.where(F.col("altitude_deg") > 0)
-                .groupBy("plant", "ts").agg(F.count(F.lit(1)).alias("mult")))
+    sunlit = daylight(fact_plant).groupBy("plant", "ts").agg(F.count(F.lit(1)).alias("mult"))
     kwh = (fact_power.select("plant", "ts", "inverter_id", "p_ac_kw")
-           .join(daylight, ["plant", "ts"])
+           .join(sunlit, ["plant", "ts"])
            .groupBy("plant", "inverter_id")
            .agg((F.sum(F.col("p_ac_kw") * F.col("mult")) / SLOTS_PER_HOUR).alias("daylight_kwh")))
     out = kwh.join(dim_inverters.select("plant", "inverter_id", "kwp"), ["plant", "inverter_id"])
@@ -184,6 +183,11 @@ def daylight_specific_yield(fact_power: DataFrame, fact_plant: DataFrame, dim_in
 
 # ------------------------------------------------------------- curtailment
 
+def daylight(fact_plant: DataFrame) -> DataFrame:
+    """Plant rows with the sun above the horizon (NULL altitude is not daylight)."""
+    return fact_plant.where(F.col("altitude_deg") > 0)
+
+
 def curtailment_flags(fact_plant: DataFrame) -> DataFrame:
     """Three-valued throttling flags per plant row (value = percent allowed)."""
     dv = F.col("dv_pct") < 100

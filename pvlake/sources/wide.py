@@ -114,6 +114,18 @@ def qcol(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def union_exports(*exports: DataFrame) -> DataFrame:
+    """Stack several wide exports (e.g. one file per plant), repeats kept.
+
+    Plants have different inverter sets, so columns are matched by name and
+    a column missing from one export is NULL in its rows.
+    """
+    out = exports[0]
+    for other in exports[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
 def scan_wide(wide: DataFrame, source: str | None = None) -> DataFrame:
     """Prepend a parsed ``ts`` to every row of a wide export (fails on bad text)."""
     cols = [parse_ts("timestamp").alias("ts")]
