@@ -152,6 +152,34 @@ def expected_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(model.schema).parquet(path)
 
 
+UNDERPERFORMANCE_RATIO = 0.85
+
+
+def underperformance_days(spark: SparkSession, data_dir: str, threshold: float = UNDERPERFORMANCE_RATIO) -> DataFrame:
+    """Daily measured energy against the energy the expected-power model predicts.
+
+    The model (see :func:`expected_power_model`) is fitted per inverter on
+    clean slots; every daylight slot with irradiance and module temperature
+    is then scored, so faults and curtailment show up as missing energy.
+    Days whose ratio is below ``threshold`` are flagged.
+    """
+    s = star(spark, data_dir)
+    model = fit_expected_power(training_pairs(s)).select("plant", "inverter_id", "a", "b")
+    pairs = (E.align_power_plant(s.power, s.fact_plant)
+             .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
+                    & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()))
+    g = F.col("irradiation_wm2") / 1000
+    expected = F.greatest(F.col("a") * g + F.col("b") * g * (F.col("temp_module_c") - 25), F.lit(0.0))
+    daily = (pairs.join(model, ["plant", "inverter_id"])
+             .groupBy("plant", "inverter_id", day_of("ts").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_slots"),
+                  (F.sum("p_ac_kw") / 12).alias("actual_kwh"),
+                  (F.sum(expected) / 12).alias("expected_kwh")))
+    ratio = safe_ratio("actual_kwh", "expected_kwh")
+    return daily.select("plant", "inverter_id", "day", "n_slots", "actual_kwh", "expected_kwh",
+                        ratio.alias("ratio"), (ratio < threshold).alias("underperforming"))
+
+
 def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS slope per year of plausible monthly PR, with the intercept at 2016-01."""
     s = star(spark, data_dir)
