@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("bar", "line", "scatter", "pie")
@@ -12,14 +12,14 @@ def chart_series(df: DataFrame, kind: str, x: str, y: str, color: str | None = N
     """(x, y, series) rows for bar, line and scatter charts; (name, value, share) for pie.
 
     A pie ignores ``color``: values are summed per ``x`` and each slice's share
-    of the grand total is attached.  The totals are aggregated first, so the
-    share is a window over one row per slice only.
+    of the grand total (a scalar sub-query, not a single-partition window) is
+    attached.
     """
     if kind not in KINDS:
         raise ValueError(f"unknown chart kind {kind!r}; expected one of {', '.join(KINDS)}")
     if kind == "pie":
         slices = df.groupBy(F.col(x).alias("name")).agg(F.sum(y).alias("value"))
-        total = F.sum("value").over(Window.partitionBy())
+        total = df.select(F.sum(y)).scalar()
         return slices.select("name", "value", (F.col("value") / total).alias("share"))
     series = F.col(color).cast("string") if color else F.lit(None).cast("string")
     return df.select(F.col(x).alias("x"), F.col(y).alias("y"), series.alias("series"))

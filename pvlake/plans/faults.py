@@ -14,6 +14,7 @@ from pvlake.functions.columns import (
 )
 from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
+from pvlake.operators.charts import chart_series
 from pvlake.operators.star import Star
 from pvlake.plans.performance import DEFAULT_INVERTER, DEFAULT_PLANT
 from pvlake.sources import cells as C
@@ -93,12 +94,11 @@ def top_error_codes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 
 def fault_severity_pie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pie-chart data: fault hours per severity and each slice's share."""
-    rows = classify_faults(spark, data_dir)
-    slices = (rows.groupBy(F.coalesce("severity", F.lit("unclassified")).alias("name"))
-              .agg((F.count(F.lit(1)) * SLOT_HOURS).alias("hours")))
-    # At most four slices: a window over all of them is a bounded single-task step.
-    total = F.sum("hours").over(Window.partitionBy())
-    return slices.select("name", "hours", (F.col("hours") / total).alias("share"))
+    rows = classify_faults(spark, data_dir).select(
+        F.coalesce("severity", F.lit("unclassified")).alias("name"), F.lit(1).alias("n"))
+    # Slice by fault rows, then convert whole counts to hours (exact shares).
+    return chart_series(rows, "pie", "name", "n").select(
+        "name", (F.col("value") * SLOT_HOURS).alias("hours"), "share")
 
 
 def unknown_fault_codes(spark: SparkSession, data_dir: str) -> DataFrame:
