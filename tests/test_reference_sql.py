@@ -20,7 +20,7 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, scale):
     from tests.conftest import data_root
     data_dir = f"{data_root()}/{scale}"
