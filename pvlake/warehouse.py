@@ -3,9 +3,8 @@
 Tables are Parquet folders under :func:`pvlake.session.warehouse_root`.  Each
 load replaces a table as a whole (``mode("overwrite")``) through Spark's
 commit protocol, so a load that is stopped and started again ends with the
-same rows as one clean run.  Facts are partitioned by plant and sorted by
-(inverter, ts) within files, so per-plant and per-inverter reads prune files
-and row groups.
+same rows as one clean run.  Facts are partitioned by plant, so per-plant
+reads prune whole folders.
 """
 
 from __future__ import annotations
@@ -25,10 +24,14 @@ from pvlake.sources.cells import detect_date_header
 log = logging.getLogger(__name__)
 
 # Physical layout per table: (partition columns, sort columns within files).
+# Facts are partitioned by plant and keep the exports' arrival order, which is
+# already close to time order; sorting 65 melted rows per slot by inverter
+# cost more than half of the load and is not needed, since single-inverter
+# jobs read only that inverter's columns of the wide export.
 LAYOUT: dict[str, tuple[list[str], list[str]]] = {
-    "fact_power": (["plant"], ["inverter_id", "ts"]),
-    "fact_plant": (["plant"], ["ts"]),
-    "fault_events": (["plant"], ["inverter_id", "ts"]),
+    "fact_power": (["plant"], []),
+    "fact_plant": (["plant"], []),
+    "fault_events": (["plant"], []),
 }
 
 VIEWS = {
@@ -45,7 +48,7 @@ class LoadStopped(RuntimeError):
 def store_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name``, replacing any earlier version; return the stored rows."""
     parts, order = LAYOUT.get(name, ([], []))
-    out = df.sortWithinPartitions(*parts, *order) if (parts or order) else df
+    out = df.sortWithinPartitions(*order) if order else df
     writer = out.write.mode("overwrite").format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
