@@ -49,6 +49,34 @@ def energy(fact_power: DataFrame, grain: str | None) -> DataFrame:
         F.count(F.lit(1)).alias("n_slots"))
 
 
+def energy_from_wide(monitoring: DataFrame, grain: str | None,
+                     inverter_ids: list[str] | None = None) -> DataFrame:
+    """:func:`energy` computed on the wide export before melting.
+
+    Each inverter column is summed per (plant[, period]) over the wide rows
+    and only the aggregated rows are unpivoted, so the aggregation sees one
+    row per slot instead of one per slot and inverter (65 times fewer), and
+    the period is derived once per slot.  Sums, NULL handling and slot counts
+    are those of the melted form: a wide row yields one fact row per inverter.
+    """
+    from pvlake.functions.columns import parse_ts
+    from pvlake.sources.wide import discover, qcol
+
+    inverters = [i for i in discover(monitoring.columns) if i.p_ac_column
+                 and (inverter_ids is None or i.inverter_id in inverter_ids)]
+    keys = [F.col("plant")]
+    names = ["plant"]
+    if grain is not None:
+        name, fn = GRAINS[grain]
+        keys.append(fn(parse_ts("timestamp")).alias(name))
+        names.append(name)
+    sums = [F.sum(qcol(i.p_ac_column)).alias(f"_e{n}") for n, i in enumerate(inverters)]
+    agg = monitoring.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_slots"), *sums)
+    long = agg.unpivot(names + ["n_slots"], [F.col(f"_e{n}").alias(i.inverter_id) for n, i in enumerate(inverters)],
+                       "inverter_id", "p_sum")
+    return long.select("plant", "inverter_id", *names[1:], (F.col("p_sum") / SLOTS_PER_HOUR).alias("kwh"), "n_slots")
+
+
 def insolation(fact_plant: DataFrame, grain: str) -> DataFrame:
     """kWh/m² and row count per (plant, period); NULL readings ignored."""
     period, _ = _period(grain)
@@ -84,12 +112,16 @@ def performance_ratio(fact_power: DataFrame, fact_plant: DataFrame, dim_inverter
         round_half_away(safe_ratio(safe_ratio("kwh_raw", "kwp"), F.col("sun_raw")), 3).alias("pr"))
 
 
-def monthly_pr(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame) -> DataFrame:
-    return performance_ratio(fact_power, fact_plant, dim_inverters, "month", sun_places=1)
+def monthly_pr(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame,
+               month_energy: DataFrame | None = None) -> DataFrame:
+    return performance_ratio(fact_power, fact_plant, dim_inverters, "month", sun_places=1,
+                             period_energy=month_energy)
 
 
-def daily_pr(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame) -> DataFrame:
-    return performance_ratio(fact_power, fact_plant, dim_inverters, "day_ts", sun_places=2, sunny_only=True)
+def daily_pr(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame,
+             day_energy: DataFrame | None = None) -> DataFrame:
+    return performance_ratio(fact_power, fact_plant, dim_inverters, "day_ts", sun_places=2, sunny_only=True,
+                             period_energy=day_energy)
 
 
 def average_pr(month_pr: DataFrame) -> DataFrame:
@@ -115,7 +147,7 @@ def fault_hours(fault_events: DataFrame) -> DataFrame:
 
 
 def inverter_summary(fact_power: DataFrame, fact_plant: DataFrame, fault_events: DataFrame,
-                     dim_inverters: DataFrame) -> DataFrame:
+                     dim_inverters: DataFrame, month_energy: DataFrame | None = None) -> DataFrame:
     """One row per nameplate: capacity, lifetime kWh, specific yield, average PR, fault hours.
 
     Lifetime energy and average monthly PR come from one pass: monthly energy
@@ -125,7 +157,9 @@ def inverter_summary(fact_power: DataFrame, fact_plant: DataFrame, fault_events:
     average.  The telemetry is therefore aggregated once, not once per figure.
     """
     lo, hi = PLAUSIBLE_PR
-    month = energy(fact_power, "month").select("plant", "inverter_id", "month", F.col("kwh").alias("kwh_raw"))
+    if month_energy is None:
+        month_energy = energy(fact_power, "month")
+    month = month_energy.select("plant", "inverter_id", "month", F.col("kwh").alias("kwh_raw"))
     sun = insolation(fact_plant, "month").select("plant", "month", F.col("sun_kwh_m2").alias("sun_raw"))
     caps = dim_inverters.select("plant", "inverter_id", "kwp")
     pr = round_half_away(safe_ratio(safe_ratio("kwh_raw", "kwp"), F.col("sun_raw")), 3)

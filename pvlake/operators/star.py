@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pvlake.operators import conform
+from pvlake.operators import energy as E
 from pvlake.sources.wide import DICTIONARY_CELLS, ERRORS, MONITORING, WORKBOOK_CELLS, read_table
 
 TABLES = ["fact_power", "fact_plant", "fault_events", "dim_error_desc", "dim_inverters",
@@ -93,6 +94,26 @@ class Star:
             return self._stored["fact_power"].select("plant", "ts", "inverter_id", "p_ac_kw")
         return conform.fact_power(self.monitoring, channels=("p_ac_kw",))
 
+    def energy(self, grain: str | None) -> DataFrame:
+        """kWh and slot count per (plant, inverter_id[, period]), see :func:`energy.energy`.
+
+        From raw inputs it is aggregated on the wide rows before melting;
+        from stored tables it aggregates ``fact_power``.
+        """
+        if "fact_power" in self._stored:
+            return E.energy(self.power, grain)
+        return E.energy_from_wide(self.monitoring, grain)
+
+    def monthly_pr(self) -> DataFrame:
+        return E.monthly_pr(self.power, self.fact_plant, self.dim_inverters, self.energy("month"))
+
+    def daily_pr(self) -> DataFrame:
+        return E.daily_pr(self.power, self.fact_plant, self.dim_inverters, self.energy("day_ts"))
+
+    def inverter_summary(self) -> DataFrame:
+        return E.inverter_summary(self.power, self.fact_plant, self.fault_events, self.dim_inverters,
+                                  self.energy("month"))
+
     @cached_property
     def fact_plant(self) -> DataFrame:
         return self._table("fact_plant", lambda: conform.fact_plant(self.monitoring))

@@ -104,7 +104,7 @@ def pr_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     plant, so the values are gathered per group and clipped in Arrow batches.
     """
     s = star(spark, data_dir)
-    dpr = E.daily_pr(s.power, s.fact_plant, s.dim_inverters).where(F.col("pr").isNotNull())
+    dpr = s.daily_pr().where(F.col("pr").isNotNull())
     groups = dpr.groupBy("plant", "day").agg(
         F.sort_array(F.collect_list(F.struct("inverter_id", "pr"))).alias("v"))
     packed = groups.select("plant", "day", F.col("v.inverter_id").alias("ids"), F.col("v.pr").alias("prs"))
@@ -183,7 +183,7 @@ def underperformance_days(spark: SparkSession, data_dir: str, threshold: float =
 def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS slope per year of plausible monthly PR, with the intercept at 2016-01."""
     s = star(spark, data_dir)
-    mpr = E.monthly_pr(s.power, s.fact_plant, s.dim_inverters)
+    mpr = s.monthly_pr()
     ok = mpr.where(F.col("pr").isNotNull() & F.col("pr").between(0, 1.5))
     x = F.months_between(F.to_date("month"), F.lit(TREND_ORIGIN).cast("date")) / 12
     agg = ok.select("plant", "inverter_id", "pr", x.alias("x")).groupBy("plant", "inverter_id").agg(
@@ -208,7 +208,7 @@ def fault_forecast(spark: SparkSession, data_dir: str, horizon_days: int = FOREC
     serious = (classified.where(F.col("severity").isin("critical", "warning"))
                .groupBy("plant", "inverter_id", day_of("ts").alias("day"))
                .agg((F.count(F.lit(1)) * FL.SLOT_HOURS).alias("h")))
-    days = E.energy(s.power, "day").select("plant", "inverter_id", "day")
+    days = s.energy("day").select("plant", "inverter_id", "day")
     daily = days.join(serious, ["plant", "inverter_id", "day"], "left").fillna(0.0, ["h"])
     dnum = F.datediff("day", F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("plant", "inverter_id").orderBy(dnum)

@@ -143,7 +143,7 @@ def fault_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     slot_sun = (s.fact_plant.groupBy("plant", "ts")
                 .agg(F.max(F.col("altitude_deg") > 0).alias("daylight"), F.avg("irradiation_wm2").alias("irr"))
                 .where(F.col("daylight") & F.col("irr").isNotNull()))
-    summary = E.inverter_summary(s.power, s.fact_plant, s.fault_events, s.dim_inverters)
+    summary = s.inverter_summary()
     rated = summary.where(F.col("avg_pr").isNotNull()).select("plant", "inverter_id", "kwp", "avg_pr")
     slots = s.fault_events.select("plant", "inverter_id", "ts").distinct()
     lost = (slots.join(slot_sun, ["plant", "ts"]).join(rated, ["plant", "inverter_id"])
@@ -156,7 +156,7 @@ def fault_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per inverter-day: energy, insolation, daylight hours curtailed and faulted, and a verdict."""
     s = star(spark, data_dir)
-    day = E.energy(s.power, "day").select("plant", "inverter_id", "day", "kwh")
+    day = s.energy("day").select("plant", "inverter_id", "day", "kwh")
     sun = E.insolation(s.fact_plant, "day").select("plant", "day", "sun_kwh_m2")
     daylight = s.fact_plant.where(F.col("altitude_deg") > 0)
     curtailed = (daylight.groupBy("plant", day_of("ts").alias("day"))
@@ -186,7 +186,7 @@ def dispatch_list(spark: SparkSession, data_dir: str, days: int = 7, poor_pr: fl
               .groupBy("plant", "inverter_id")
               .agg((F.count_if(F.col("severity") == "critical") * SLOT_HOURS).alias("critical_hours"),
                    (F.count_if(F.col("severity") == "warning") * SLOT_HOURS).alias("warning_hours")))
-    dpr = E.daily_pr(s.power, s.fact_plant, s.dim_inverters).withColumnRenamed("day", "ts")
+    dpr = s.daily_pr().withColumnRenamed("day", "ts")
     pr = (dpr.join(as_of, "plant").where(in_window)
           .groupBy("plant", "inverter_id").agg(F.avg("pr").alias("mean_pr")))
     out = faults.join(pr, ["plant", "inverter_id"], "full").select(

@@ -136,6 +136,6 @@ def run_readonly_sql(spark: SparkSession, data_dir: str, text: str = WORST_BY_PR
 
 def preview_json(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    month = E.monthly_pr(s.power, s.fact_plant, s.dim_inverters)
+    month = s.monthly_pr()
     return W.preview_json(month, ["plant", "inverter_id", "month"])
 

@@ -42,42 +42,42 @@ def _top(df: DataFrame, order: list, k: int) -> DataFrame:
 
 def monthly_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    df = E.monthly_pr(s.power, s.fact_plant, s.dim_inverters)
+    df = s.monthly_pr()
     df.createOrReplaceTempView("v_inverter_month_pr")
     return df
 
 
 def daily_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    df = E.daily_pr(s.power, s.fact_plant, s.dim_inverters)
+    df = s.daily_pr()
     df.createOrReplaceTempView("v_inverter_day_pr")
     return df
 
 
 def inverter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    df = E.inverter_summary(s.power, s.fact_plant, s.fault_events, s.dim_inverters)
+    df = s.inverter_summary()
     df.createOrReplaceTempView("v_inverter_summary")
     return df
 
 
 def average_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    return E.average_pr(E.monthly_pr(s.power, s.fact_plant, s.dim_inverters))
+    return E.average_pr(s.monthly_pr())
 
 
 # ------------------------------------------------------------------ energy
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.energy(star(spark, data_dir).power, "day")
+    return star(spark, data_dir).energy("day")
 
 
 def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.energy(star(spark, data_dir).power, "month")
+    return star(spark, data_dir).energy("month")
 
 
 def lifetime_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.energy(star(spark, data_dir).power, None)
+    return star(spark, data_dir).energy(None)
 
 
 def daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def slice_series(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
 # ------------------------------------------------------------------ rankings
 
 def lowest_energy(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    life = E.energy(star(spark, data_dir).power, None)
+    life = star(spark, data_dir).energy(None)
     rounded = life.select("plant", "inverter_id", round_half_away("kwh", 0).alias("kwh"))
     top = _top(rounded, [F.col("kwh").asc_nulls_last(), "plant", "inverter_id"], k)
     return top.select("rank", "plant", "inverter_id", "kwh")
@@ -202,7 +202,7 @@ def rolling_7day_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_over_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    month = E.energy(star(spark, data_dir).power, "month").select("plant", "inverter_id", "month", "kwh")
+    month = star(spark, data_dir).energy("month").select("plant", "inverter_id", "month", "kwh")
     prev = month.select("plant", "inverter_id",
                         F.add_months(F.to_date("month"), 1).cast("timestamp_ntz").alias("month"),
                         F.col("kwh").alias("prev_kwh"))
@@ -215,7 +215,7 @@ def month_over_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    day = E.energy(s.power, "day")
+    day = s.energy("day")
     plates = s.dim_inverters.select("plant", "inverter_id", F.lit(True).alias("_named"))
     plant_kwp = s.dim_inverters.groupBy("plant").agg(F.sum("kwp").alias("plant_kwp"))
     sun = E.insolation(s.fact_plant, "day").select("plant", "day", "sun_kwh_m2")
@@ -287,7 +287,7 @@ def meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    inv = E.energy(s.power, "day").groupBy("plant", "day").agg(F.sum("kwh").alias("inverter_kwh"))
+    inv = s.energy("day").groupBy("plant", "day").agg(F.sum("kwh").alias("inverter_kwh"))
     meter = E.meter_energy(s.fact_plant)
     out = inv.join(meter, ["plant", "day"], "full")
     loss = F.when(F.col("inverter_kwh") != 0,
@@ -317,7 +317,7 @@ def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_energy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    month = E.energy(star(spark, data_dir).power, "month")
+    month = star(spark, data_dir).energy("month")
     per_plant = month.groupBy("plant", "month").agg(F.sum("kwh").alias("kwh"))
     return per_plant.select("plant", format_period("month").alias("period"),
                             epoch_ms("month").alias("month_ms"), "kwh")

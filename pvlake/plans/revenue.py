@@ -19,7 +19,7 @@ def star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def _daily_revenue(s: Star) -> DataFrame:
-    return TF.daily_revenue(E.energy(s.power, "day"), s.dim_tariff)
+    return TF.daily_revenue(s.energy("day"), s.dim_tariff)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def tariff_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_plant_report_frame(s: Star) -> DataFrame:
     """One row per plant and month with energy, meter, insolation, revenue, faults and curtailment."""
-    energy = (E.energy(s.power, "month_date").groupBy("plant", "month")
+    energy = (s.energy("month_date").groupBy("plant", "month")
               .agg(F.sum("kwh").alias("kwh")))
     meter = (E.meter_energy(s.fact_plant).groupBy("plant", month_date("day").alias("month"))
              .agg(F.sum("meter_kwh").alias("meter_kwh")))

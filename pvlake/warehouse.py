@@ -85,10 +85,9 @@ def publish_views(star: Star) -> dict[str, DataFrame]:
     views = {}
     for t in TABLES:
         star.table(t).createOrReplaceTempView(t)
-    views["v_inverter_month_pr"] = E.monthly_pr(star.power, star.fact_plant, star.dim_inverters)
-    views["v_inverter_day_pr"] = E.daily_pr(star.power, star.fact_plant, star.dim_inverters)
-    views["v_inverter_summary"] = E.inverter_summary(star.power, star.fact_plant, star.fault_events,
-                                                     star.dim_inverters)
+    views["v_inverter_month_pr"] = star.monthly_pr()
+    views["v_inverter_day_pr"] = star.daily_pr()
+    views["v_inverter_summary"] = star.inverter_summary()
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
