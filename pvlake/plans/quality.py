@@ -17,7 +17,7 @@ from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
 from pvlake.operators.runs import runs
 from pvlake.operators.star import Star
-from pvlake.session import table_path
+from pvlake.session import checkpoint_root, table_path
 from pvlake.sources.wide import is_power_header, qcol
 
 STALE_MIN_SLOTS = 12  # one hour of 5-minute slots
@@ -44,8 +44,12 @@ def row_fingerprint(df: DataFrame) -> F.Column:
     return F.struct(F.xxhash64(*cols, *masks).alias("h1"), F.hash(*cols, *masks).alias("h2"))
 
 
-def quality_frames(monitoring: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-plant report, rows of conflicting slots) for the telemetry export."""
+def quality_frames(monitoring: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(per-plant report, rows of conflicting slots) for the telemetry export.
+
+    ``materialize`` checkpoints the per-slot summary (one small row per slot)
+    so that writing both outputs scans and fingerprints the export once.
+    """
     power_cols = [qcol(c) for c in monitoring.columns if is_power_header(c)]
     null_power = sum((c.isNull().cast("long") for c in power_cols), F.lit(0).cast("long"))
     rows = monitoring.select("plant", parse_ts("timestamp").alias("ts"),
@@ -53,6 +57,9 @@ def quality_frames(monitoring: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_slot = rows.groupBy("plant", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("fp").alias("n_distinct"),
         F.sum("null_power").alias("null_power"))
+    if materialize:
+        checkpoint_root(monitoring.sparkSession)
+        per_slot = per_slot.checkpoint()
     report = per_slot.groupBy("plant").agg(
         F.sum("n").cast("long").alias("n_rows"),
         (F.sum("n") - F.sum("n_distinct")).cast("long").alias("duplicate_rows"),
@@ -68,7 +75,7 @@ def quality_frames(monitoring: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def monitoring_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the telemetry export; store the report and quarantine conflicting slots."""
-    report, quarantine = quality_frames(star(spark, data_dir).monitoring)
+    report, quarantine = quality_frames(star(spark, data_dir).monitoring, materialize=True)
     quarantine.write.mode("overwrite").parquet(table_path(spark, "monitoring_quarantine"))
     path = table_path(spark, "monitoring_quality_report")
     report.write.mode("overwrite").parquet(path)
