@@ -20,6 +20,7 @@ from pvlake.functions.columns import day_of, month_date, safe_ratio
 from pvlake.operators import conform
 from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
+from pvlake.operators.runs import runs
 from pvlake.operators.star import Star
 from pvlake.session import checkpoint_root, table_path
 
@@ -265,13 +266,8 @@ def inverter_profile_clusters(spark: SparkSession, data_dir: str, k: int = PROFI
 
 # ------------------------------------------------------------------ DC strings
 
-def dc_string_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slots whose DC current per unit irradiance is far below the inverter's typical value.
-
-    The typical value is the inverter's approximate median ratio over bright,
-    unthrottled daylight slots; slots under 70 % of it are flagged.
-    """
-    s = star(spark, data_dir)
+def dc_string_anomaly_slots(s: Star) -> DataFrame:
+    """Flagged slots of :func:`dc_string_anomalies` for a star schema."""
     pairs = (conform.fact_power(s.monitoring, channels=("i_dc_a",))
              .join(s.fact_plant.select("plant", "ts", "irradiation_wm2", "altitude_deg", "dv_pct", "evu_pct"),
                    ["plant", "ts"]))
@@ -284,3 +280,27 @@ def dc_string_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                .where(F.col("ratio") < DC_LOW_RATIO * F.col("typical_ratio")))
     return flagged.select("plant", "inverter_id", "ts", "i_dc_a", "irradiation_wm2", "ratio", "typical_ratio",
                           (F.col("ratio") / F.col("typical_ratio")).alias("relative_current"))
+
+
+def string_outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive 5-minute slots flagged by the DC string check, as incidents.
+
+    A slot may appear twice when its plant row is repeated; slots are taken
+    once, with their lowest relative current.
+    """
+    slots = (dc_string_anomaly_slots(star(spark, data_dir))
+             .groupBy("plant", "inverter_id", "ts").agg(F.min("relative_current").alias("rel")))
+    r = runs(slots, ["plant", "inverter_id"], measures={"min_relative_current": ("min", "rel"),
+                                                         "rel_sum": ("sum", "rel")})
+    return r.select("plant", "inverter_id", "start_ts", "end_ts", F.col("n_slots").cast("int").alias("n_slots"),
+                    (F.col("n_slots") / 12.0).alias("hours"), "min_relative_current",
+                    (F.col("rel_sum") / F.col("n_slots")).alias("mean_relative_current"))
+
+
+def dc_string_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slots whose DC current per unit irradiance is far below the inverter's typical value.
+
+    The typical value is the inverter's approximate median ratio over bright,
+    unthrottled daylight slots; slots under 70 % of it are flagged.
+    """
+    return dc_string_anomaly_slots(star(spark, data_dir))

@@ -279,6 +279,25 @@ def inverter_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("availability", F.col("available_slots") / F.col("daylight_slots"))
 
 
+def plant_availability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity-weighted availability per plant and month.
+
+    Each inverter's monthly availability is weighted by its installed kWp
+    (inverters without a nameplate carry no weight), the way operations
+    contracts state plant availability.
+    """
+    inv = inverter_availability(spark, data_dir)
+    caps = star(spark, data_dir).dim_inverters.select("plant", "inverter_id", "kwp")
+    rows = inv.join(caps, ["plant", "inverter_id"], "left")
+    weight = F.coalesce("kwp", F.lit(0.0))
+    agg = rows.groupBy("plant", "month").agg(
+        F.count(F.lit(1)).alias("n_inverters"), F.max("daylight_slots").alias("daylight_slots"),
+        F.sum(weight).alias("kwp"), F.sum(F.col("availability") * weight).alias("weighted"),
+        F.avg("availability").alias("unweighted_availability"))
+    return agg.select("plant", "month", "n_inverters", "daylight_slots", "kwp",
+                      safe_ratio("weighted", "kwp").alias("availability"), "unweighted_availability")
+
+
 # ------------------------------------------------------------------ meter, curtailment, fleet
 
 def meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:

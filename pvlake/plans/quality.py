@@ -169,6 +169,20 @@ def unified_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified_tickets_frame(star(spark, data_dir))
 
 
+def ticket_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant and ticket category: tickets, closed tickets and their duration in hours.
+
+    The median is approximate (rank error at most 1/10000 of the tickets).
+    """
+    t = unified_tickets_frame(star(spark, data_dir))
+    closed = F.col("duration_hours").isNotNull()
+    return t.groupBy("plant", "category").agg(
+        F.count(F.lit(1)).alias("n_tickets"), F.count_if(closed).alias("n_closed"),
+        F.avg("duration_hours").alias("mean_hours"),
+        F.percentile_approx("duration_hours", 0.5, 10_000).alias("median_hours"),
+        F.max("duration_hours").alias("max_hours"))
+
+
 def ticket_fault_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault incidents overlapping each inverter ticket's span.
 
