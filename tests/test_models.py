@@ -66,18 +66,17 @@ def test_sigma_clip_matches_brute_force():
 
 
 def test_degradation_slope_matches_polyfit(spark, monkeypatch):
-    from pvlake.operators import energy as E
     from pvlake.plans import analytics
     months = [dt.datetime(2016 + i // 12, i % 12 + 1, 1) for i in range(0, 30, 3)]
     prs = [0.82 - 0.004 * i + (0.01 if i % 2 else -0.01) for i in range(len(months))]
     mpr = spark.createDataFrame([("P", "I", m, pr) for m, pr in zip(months, prs)] + [("P", "I", months[0], 1.7)],
                                 "plant string, inverter_id string, month timestamp_ntz, pr double")
 
-    class FakeStar:
-        power = fact_plant = dim_inverters = None
+    class MonthlyOnly:
+        def monthly_pr(self):
+            return mpr
 
-    monkeypatch.setattr(analytics, "star", lambda spark, data_dir: FakeStar())
-    monkeypatch.setattr(E, "monthly_pr", lambda *a: mpr)
+    monkeypatch.setattr(analytics, "star", lambda spark, data_dir: MonthlyOnly())
     row = analytics.degradation_trend(spark, "unused").first()
     x = [((m.year - 2016) * 12 + m.month - 1) / 12 for m in months]
     slope, intercept = np.polyfit(x, prs, 1)
