@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,21 +105,27 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> dict[str, DataFrame]:
+def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = None,
+                parallel: int = 4) -> dict[str, DataFrame]:
     """Load raw inputs into the eight tables and publish the views; return the stored tables.
 
     A tariff workbook without a date row only logs a warning; any other
-    failure (for example an unparseable timestamp) stops the load.
-    ``stop_after`` stops on purpose after that many tables (restart tests).
+    failure (for example an unparseable timestamp) stops the load.  The
+    tables are independent, so up to ``parallel`` of them are written at
+    once (Spark runs the jobs side by side); ``stop_after`` stops on purpose
+    after that many tables, one at a time (restart tests).
     """
     source = Star.from_dir(spark, data_dir)
     for workbook in missing_date_headers(source):
         log.warning("tariff workbook without a date row, skipped: %s", workbook)
-    stored = {}
-    for i, name in enumerate(TABLES):
-        if stop_after is not None and i >= stop_after:
-            raise LoadStopped(f"load stopped after {stop_after} tables")
-        stored[name] = store_table(spark, source.table(name), name)
+    if stop_after is not None:
+        for name in TABLES[:stop_after]:
+            store_table(spark, source.table(name), name)
+        raise LoadStopped(f"load stopped after {stop_after} tables")
+    plans = {name: source.table(name) for name in TABLES}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(store_table, spark, df, name) for name, df in plans.items()}
+        stored = {name: f.result() for name, f in futures.items()}
     publish_views(Star.from_tables(spark, stored))
     return stored
 
