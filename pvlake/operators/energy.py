@@ -195,7 +195,45 @@ def align_power_plant(fact_power: DataFrame, fact_plant: DataFrame,
             .select("plant", "ts", "inverter_id", "p_ac_kw", *plant_cols))
 
 
-def daylight_specific_yield(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame) -> DataFrame:
+def _wide_power(monitoring: DataFrame):
+    """(plant, ts, _p0.._pN) of the wide export and the inverter ids of the _p columns."""
+    from pvlake.functions.columns import parse_ts
+    from pvlake.sources.wide import discover, qcol
+
+    inverters = [i for i in discover(monitoring.columns) if i.p_ac_column]
+    cols = [qcol(i.p_ac_column).alias(f"_p{n}") for n, i in enumerate(inverters)]
+    return monitoring.select("plant", parse_ts("timestamp").alias("ts"), *cols), [i.inverter_id for i in inverters]
+
+
+def align_from_wide(monitoring: DataFrame, fact_plant: DataFrame,
+                    plant_cols: tuple[str, ...] = ("irradiation_wm2", "altitude_deg", "temp_module_c",
+                                                   "dv_pct", "evu_pct")) -> DataFrame:
+    """:func:`align_power_plant` joining wide rows first and melting the pairs after.
+
+    A wide row carries all inverters of a slot, so joining it with the
+    slot's plant rows and then unpivoting yields exactly the (power row,
+    plant row) pairs, while the join shuffles one row per slot instead of
+    one per slot and inverter.
+    """
+    wide, ids = _wide_power(monitoring)
+    joined = wide.join(fact_plant.select("plant", "ts", *plant_cols), ["plant", "ts"])
+    long = joined.unpivot(["plant", "ts", *plant_cols], [F.col(f"_p{n}").alias(i) for n, i in enumerate(ids)],
+                          "inverter_id", "p_ac_kw")
+    return long.select("plant", "ts", "inverter_id", "p_ac_kw", *plant_cols)
+
+
+def daylight_energy_from_wide(monitoring: DataFrame, fact_plant: DataFrame) -> DataFrame:
+    """Daylight kWh per (plant, inverter_id) over power/plant pairs, summed on wide rows."""
+    wide, ids = _wide_power(monitoring)
+    sunlit = daylight(fact_plant).groupBy("plant", "ts").agg(F.count(F.lit(1)).alias("mult"))
+    sums = (wide.join(sunlit, ["plant", "ts"]).groupBy("plant")
+            .agg(*[F.sum(F.col(f"_p{n}") * F.col("mult")).alias(f"_p{n}") for n in range(len(ids))]))
+    long = sums.unpivot(["plant"], [F.col(f"_p{n}").alias(i) for n, i in enumerate(ids)], "inverter_id", "p")
+    return long.select("plant", "inverter_id", (F.col("p") / SLOTS_PER_HOUR).alias("daylight_kwh"))
+
+
+def daylight_specific_yield(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame,
+                            daylight_energy: DataFrame | None = None) -> DataFrame:
     """Daylight kWh / kWp per inverter, lowest first.
 
     Power rows pair with plant rows of equal (plant, ts), so a repeated slot
@@ -204,11 +242,14 @@ def daylight_specific_yield(fact_power: DataFrame, fact_plant: DataFrame, dim_in
     over all pairs with one shuffle of the power rows on (plant, ts) and
     without materialising the product.
     """
-    sunlit = daylight(fact_plant).groupBy("plant", "ts").agg(F.count(F.lit(1)).alias("mult"))
-    kwh = (fact_power.select("plant", "ts", "inverter_id", "p_ac_kw")
-           .join(sunlit, ["plant", "ts"])
-           .groupBy("plant", "inverter_id")
-           .agg((F.sum(F.col("p_ac_kw") * F.col("mult")) / SLOTS_PER_HOUR).alias("daylight_kwh")))
+    if daylight_energy is not None:
+        kwh = daylight_energy
+    else:
+        sunlit = daylight(fact_plant).groupBy("plant", "ts").agg(F.count(F.lit(1)).alias("mult"))
+        kwh = (fact_power.select("plant", "ts", "inverter_id", "p_ac_kw")
+               .join(sunlit, ["plant", "ts"])
+               .groupBy("plant", "inverter_id")
+               .agg((F.sum(F.col("p_ac_kw") * F.col("mult")) / SLOTS_PER_HOUR).alias("daylight_kwh")))
     out = kwh.join(dim_inverters.select("plant", "inverter_id", "kwp"), ["plant", "inverter_id"])
     return (out.select("plant", "inverter_id", "kwp", "daylight_kwh",
                        round_half_away(safe_ratio("daylight_kwh", "kwp"), 0).alias("kwh_per_kwp"))

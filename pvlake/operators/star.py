@@ -104,6 +104,17 @@ class Star:
             return E.energy(self.power, grain)
         return E.energy_from_wide(self.monitoring, grain)
 
+    def aligned(self) -> DataFrame:
+        """Each AC reading with every plant row of its slot (see ``align_power_plant``)."""
+        if "fact_power" in self._stored:
+            return E.align_power_plant(self.power, self.fact_plant)
+        return E.align_from_wide(self.monitoring, self.fact_plant)
+
+    def daylight_specific_yield(self) -> DataFrame:
+        daylight_kwh = None if "fact_power" in self._stored else E.daylight_energy_from_wide(
+            self.monitoring, self.fact_plant)
+        return E.daylight_specific_yield(self.power, self.fact_plant, self.dim_inverters, daylight_kwh)
+
     def monthly_pr(self) -> DataFrame:
         return E.monthly_pr(self.power, self.fact_plant, self.dim_inverters, self.energy("month"))
 

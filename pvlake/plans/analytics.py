@@ -116,7 +116,7 @@ def pr_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pairs(s: Star) -> DataFrame:
     """Clean daylight pairs: not curtailed, not faulted, all inputs present."""
-    pairs = E.align_power_plant(s.power, s.fact_plant)
+    pairs = s.aligned()
     curtailed = (F.col("dv_pct") < 100) | (F.col("evu_pct") < 100)
     clean = pairs.where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
                         & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()
@@ -166,7 +166,7 @@ def underperformance_days(spark: SparkSession, data_dir: str, threshold: float =
     """
     s = star(spark, data_dir)
     model = fit_expected_power(training_pairs(s)).select("plant", "inverter_id", "a", "b")
-    pairs = (E.align_power_plant(s.power, s.fact_plant)
+    pairs = (s.aligned()
              .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
                     & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()))
     g = F.col("irradiation_wm2") / 1000

@@ -99,12 +99,12 @@ def sunny_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daylight_specific_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    return E.daylight_specific_yield(s.power, s.fact_plant, s.dim_inverters)
+    return s.daylight_specific_yield()
 
 
 def align_power_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
-    return E.align_power_plant(s.power, s.fact_plant)
+    return s.aligned()
 
 
 def slice_series(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
@@ -230,7 +230,7 @@ def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_corrected_pr(spark: SparkSession, data_dir: str, gamma: float = TEMP_COEFFICIENT) -> DataFrame:
     s = star(spark, data_dir)
-    pairs = (E.align_power_plant(s.power, s.fact_plant)
+    pairs = (s.aligned()
              .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
                     & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()))
     caps = s.dim_inverters.select("plant", "inverter_id", "kwp")
