@@ -4,7 +4,9 @@ Samples are 5-minute means, so energy is Σ kW / 12 (kWh) and insolation is
 Σ W/m² / 12 / 1000 (kWh/m²).  Every metric aggregates before it joins: the
 facts are reduced per (plant, inverter, period) with map-side partial
 aggregation, and only those small aggregates meet the nameplates and the
-plant's insolation.
+plant's insolation.  Working from the raw export, energy is summed and
+readings are paired with plant rows on the wide rows (one per slot) and
+melted afterwards, which moves 65 times fewer rows than melting first.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ from pvlake.functions.columns import (
     day_start,
     month_date,
     month_start,
+    parse_ts,
     round_half_away,
     safe_ratio,
 )
+from pvlake.sources.wide import discover, qcol
 
 SLOTS_PER_HOUR = 12
 SUNNY_DAY_KWH_M2 = 0.5
@@ -59,9 +63,6 @@ def energy_from_wide(monitoring: DataFrame, grain: str | None,
     the period is derived once per slot.  Sums, NULL handling and slot counts
     are those of the melted form: a wide row yields one fact row per inverter.
     """
-    from pvlake.functions.columns import parse_ts
-    from pvlake.sources.wide import discover, qcol
-
     inverters = [i for i in discover(monitoring.columns) if i.p_ac_column
                  and (inverter_ids is None or i.inverter_id in inverter_ids)]
     keys = [F.col("plant")]
@@ -197,9 +198,6 @@ def align_power_plant(fact_power: DataFrame, fact_plant: DataFrame,
 
 def _wide_power(monitoring: DataFrame):
     """(plant, ts, _p0.._pN) of the wide export and the inverter ids of the _p columns."""
-    from pvlake.functions.columns import parse_ts
-    from pvlake.sources.wide import discover, qcol
-
     inverters = [i for i in discover(monitoring.columns) if i.p_ac_column]
     cols = [qcol(i.p_ac_column).alias(f"_p{n}") for n, i in enumerate(inverters)]
     return monitoring.select("plant", parse_ts("timestamp").alias("ts"), *cols), [i.inverter_id for i in inverters]

@@ -68,20 +68,19 @@ def stream_fault_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ daily energy
 
 def _partial_daily(batch: DataFrame) -> DataFrame:
-    power = conform.fact_power(batch, channels=("p_ac_kw",))
-    return power.groupBy("plant", "inverter_id", F.to_date("ts").alias("day")).agg(
-        F.sum("p_ac_kw").alias("p_sum"), F.count("p_ac_kw").alias("p_count"),
-        F.count(F.lit(1)).alias("n_slots"))
+    # Per-batch daily energy, aggregated on the wide rows before melting.
+    return E.energy_from_wide(batch, "day")
 
 
 def daily_energy_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Daily energy from the additive partial-sum log."""
+    """Daily energy from the additive log: sums of the batches' sums.
+
+    A batch whose readings were all NULL contributes NULL, which the sum
+    skips, so the total is NULL only when every reading was NULL.
+    """
     log = spark.read.parquet(log_dir)
-    agg = log.groupBy("plant", "inverter_id", "day").agg(
-        F.sum("p_sum").alias("p_sum"), F.sum("p_count").alias("p_count"),
-        F.sum("n_slots").alias("n_slots"))
-    kwh = F.when(F.col("p_count") > 0, F.col("p_sum") / E.SLOTS_PER_HOUR)
-    return agg.select("plant", "inverter_id", "day", kwh.alias("kwh"), F.col("n_slots").cast("long"))
+    return log.groupBy("plant", "inverter_id", "day").agg(
+        F.sum("kwh").alias("kwh"), F.sum("n_slots").cast("long").alias("n_slots"))
 
 
 def run_daily_energy_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
