@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pvlake.functions.columns import (
     epoch_ms,
+    parse_ts,
     format_period,
     month_date,
     month_start,
@@ -22,6 +23,7 @@ from pvlake.functions.columns import (
 from pvlake.operators import energy as E
 from pvlake.operators.conform import fact_power as melt_power
 from pvlake.operators.star import Star
+from pvlake.sources.wide import discover, qcol
 
 DEFAULT_PLANT = "SP-00-000"
 DEFAULT_INVERTER = "INV 01.02.011"
@@ -257,26 +259,41 @@ def dc_conversion_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverter_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of daylight slots in which each inverter produced without a fault, per month.
 
-    Daylight slots are counted once per (plant, month) and attached to the
-    plant's inverters; only producing slots are joined, so no slot × inverter
-    grid is built.
+    Computed per slot on the wide exports: one aggregation per export keyed
+    by (plant, ts) gives, for every inverter column, whether any row of the
+    slot produced or reported a fault.  The per-slot rows join on the same
+    keys, are counted per (plant, month), and only those counts are melted,
+    so no (slot x inverter) rows are ever shuffled.
     """
     s = star(spark, data_dir)
-    daylight = s.fact_plant.where(F.col("altitude_deg") > 0).select("plant", "ts").distinct()
-    per_month = daylight.groupBy("plant", month_date("ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("daylight_slots"))
-    inverters = s.power.select("plant", "inverter_id").distinct()
-    producing = (s.power.where(F.col("p_ac_kw") > 0).select("plant", "inverter_id", "ts").distinct()
-                 .join(daylight, ["plant", "ts"], "left_semi")
-                 .join(s.fault_events.select("plant", "inverter_id", "ts"),
-                       ["plant", "inverter_id", "ts"], "left_anti"))
-    avail = producing.groupBy("plant", "inverter_id", month_date("ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("available_slots"))
-    out = (inverters.join(per_month, "plant")
-           .join(avail, ["plant", "inverter_id", "month"], "left")
-           .select("plant", "inverter_id", "month", "daylight_slots",
-                   F.coalesce("available_slots", F.lit(0)).cast("long").alias("available_slots")))
-    return out.withColumn("availability", F.col("available_slots") / F.col("daylight_slots"))
+    inverters = [i for i in discover(s.monitoring.columns, s.errors.columns) if i.p_ac_column]
+    ts = parse_ts("timestamp").alias("ts")
+    daylight = (s.fact_plant.groupBy("plant", "ts")
+                .agg(F.max(F.col("altitude_deg") > 0).alias("daylight"))
+                .where(F.col("daylight")))
+    produced = s.monitoring.groupBy("plant", ts).agg(
+        *[F.max(F.coalesce(qcol(i.p_ac_column) > 0, F.lit(False))).alias(f"_p{n}") for n, i in enumerate(inverters)])
+    faulted = s.errors.groupBy("plant", ts).agg(
+        *[F.max(F.coalesce((qcol(i.error_column) != 0), F.lit(False))).alias(f"_f{n}")
+          for n, i in enumerate(inverters) if i.error_column])
+    slots = daylight.join(produced, ["plant", "ts"], "left").join(faulted, ["plant", "ts"], "left")
+
+    def available(n: int, i) -> F.Column:
+        ok = F.coalesce(F.col(f"_p{n}"), F.lit(False))
+        if i.error_column:
+            ok = ok & ~F.coalesce(F.col(f"_f{n}"), F.lit(False))
+        return F.sum(ok.cast("long")).alias(f"_a{n}")
+
+    per_month = slots.groupBy("plant", month_date("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("daylight_slots"), *[available(n, i) for n, i in enumerate(inverters)])
+    # Every telemetry row yields a reading for every inverter column, so each
+    # plant with daylight slots has all of them.
+    out = per_month.unpivot(["plant", "month", "daylight_slots"],
+                            [F.col(f"_a{n}").alias(i.inverter_id) for n, i in enumerate(inverters)],
+                            "inverter_id", "available_slots")
+    return out.select("plant", "inverter_id", "month", "daylight_slots",
+                      F.col("available_slots").cast("long").alias("available_slots"),
+                      (F.col("available_slots") / F.col("daylight_slots")).alias("availability"))
 
 
 def plant_availability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
