@@ -122,7 +122,7 @@ def fault_events(errors: DataFrame, monitoring: DataFrame) -> DataFrame:
             [], "plant string, ts timestamp_ntz, inverter_id string, error_code bigint, op_state bigint")
     timed = errors.withColumn("ts", parse_ts("timestamp"))
     sources = {i.inverter_id: [i.error_column, i.state_column] for i in inverters}
-    long = unpivot_columns(timed.select("plant", "ts", *[c for cols in sources.values() for c in cols if c]),
+    long = unpivot_columns(timed.select("plant", "ts", *[qcol(c) for cols in sources.values() for c in cols if c]),
                            ["plant", "ts"], sources, ["code", "state"], "inverter_id")
     return (long.where(F.col("code").isNotNull() & (F.col("code") != 0))
             .select("plant", "ts", "inverter_id",

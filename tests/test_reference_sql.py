@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from pvlake.plans import analytics, faults, loading, performance, quality, revenue
+from pvlake.plans import analytics, faults, incremental, loading, performance, quality, revenue
 from pvlake.plans.sql import reference_sql
+from pvlake.streaming import jobs as streaming
 from tests.compare import duckdb_rows, same_rows
 
-MODULES = [performance, faults, loading, quality, revenue, analytics]
+MODULES = [performance, faults, loading, quality, revenue, analytics, incremental, streaming]
 
 
 def job(name):
