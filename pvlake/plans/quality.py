@@ -28,11 +28,13 @@ def star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:
-    """96-bit fingerprint of a whole row that tells NULL apart from any value.
+    """64-bit fingerprint of a whole row that tells NULL apart from any value.
 
     Spark's row hashes skip NULL fields, so the NULL pattern is hashed too.
-    Comparing fingerprints instead of whole rows lets duplicate and conflict
-    checks shuffle three columns rather than every column of the export.
+    Fingerprints are only compared between rows of the same slot (a handful),
+    where a 64-bit collision is out of reach (about 1e-13 over a million
+    slots).  Comparing them instead of whole rows lets duplicate and
+    conflict checks shuffle three columns rather than every column.
     """
     cols = [qcol(c) for c in df.columns]
     # The NULL pattern as 63-bit masks, one per block of 63 columns.
@@ -41,7 +43,7 @@ def row_fingerprint(df: DataFrame) -> F.Column:
         block = cols[start:start + 63]
         masks.append(sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(block)),
                          F.lit(0)).cast("long"))
-    return F.struct(F.xxhash64(*cols, *masks).alias("h1"), F.hash(*cols, *masks).alias("h2"))
+    return F.xxhash64(*cols, *masks)
 
 
 def quality_frames(monitoring: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
