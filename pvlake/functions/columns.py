@@ -67,11 +67,6 @@ def normalize_id(c: Column | str) -> Column:
                   F.concat(F.lit("INV "), _pad(a, 2), F.lit("."), _pad(b, 2), F.lit("."), _pad(d, 3)))
 
 
-def inverter_key(inverter_id: Column | str) -> Column:
-    """``aa_bb_ccc`` header key of a normalised inverter id."""
-    return F.regexp_replace(F.substring(_col(inverter_id), 5, 1 << 20), r"\.", "_")
-
-
 def clean_name(c: Column | str) -> Column:
     """Header cleaning: spell out umlauts, non-word runs to ``_``, trim ``_``, lower-case.
 
@@ -119,8 +114,8 @@ def day_start(ts: Column | str) -> Column:
 def round_half_away(x: Column | str, places: int) -> Column:
     """Round half away from zero as ``round(x * 10^n) / 10^n`` on the double.
 
-    Scaling first keeps 1.005 at two places as 1.0, the way the plant views
-    have always shown it, where rounding the decimal text would give 1.01.
+    Scaling first rounds the binary value: 1.005 (stored just below it)
+    gives 1.0 at two places, where rounding its decimal text would give 1.01.
     """
     scale = float(10 ** places)
     return F.round(_col(x) * F.lit(scale), 0) / F.lit(scale)
@@ -132,6 +127,7 @@ def safe_ratio(a: Column | str, b: Column | str) -> Column:
 
 
 def zero_if_null(x: Column | str) -> Column:
+    """``x``, or 0 where it is NULL."""
     return F.coalesce(_col(x), F.lit(0))
 
 

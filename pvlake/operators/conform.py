@@ -29,7 +29,6 @@ from pvlake.sources import cells as C
 from pvlake.sources.wide import discover, qcol, resolve_channels
 
 FACT_POWER_COLUMNS = ["plant", "ts", "inverter_id", "p_ac_kw", "i_dc_a", "u_dc_v"]
-FAULT_COLUMNS = ["plant", "ts", "inverter_id", "error_code", "op_state"]
 
 
 def _optional(name: str | None, dtype: str = "double"):

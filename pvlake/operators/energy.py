@@ -22,6 +22,7 @@ from pvlake.functions.columns import (
     parse_ts,
     round_half_away,
     safe_ratio,
+    zero_if_null,
 )
 from pvlake.sources.wide import discover, qcol
 
@@ -183,7 +184,7 @@ def inverter_summary(fact_power: DataFrame, fact_plant: DataFrame, fault_events:
         round_half_away("life_kwh", 0).alias("lifetime_kwh"),
         round_half_away(safe_ratio("life_kwh", "kwp"), 0).alias("specific_yield_kwh_per_kwp"),
         round_half_away("avg_pr", 3).alias("avg_pr"),
-        round_half_away(F.coalesce(F.col("fault_hours"), F.lit(0.0)), 0).alias("fault_hours"))
+        round_half_away(zero_if_null("fault_hours"), 0).alias("fault_hours"))
 
 
 def align_power_plant(fact_power: DataFrame, fact_plant: DataFrame,

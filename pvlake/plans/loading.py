@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pvlake import warehouse as W
 from pvlake.operators import conform
-from pvlake.operators import energy as E
 from pvlake.operators.star import Star
 from pvlake.sources import cells as C
 from pvlake.sources import wide

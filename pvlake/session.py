@@ -77,11 +77,6 @@ def table_path(spark: SparkSession, name: str) -> str:
     return _join(warehouse_root(spark), name)
 
 
-def state_path(spark: SparkSession, *parts: str) -> str:
-    """Folder for streaming state and logs of a named job."""
-    return _join(warehouse_root(spark), "_streams", *parts)
-
-
 def path_key(text: str) -> str:
     """Short stable key of a path, to keep state of different inputs apart."""
     return hashlib.sha1(text.encode()).hexdigest()[:12]

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from pvlake.functions.columns import file_name
 
-CELL_COLUMNS = ["workbook", "sheet", "sheet_pos", "row_idx", "col_idx", "kind", "value"]
-
 OVERVIEW_BOOK = "System_Overview.xlsx"
 TICKETS_BOOK = "Tickets.xlsx"
 TARIFF_PREFIX = "feed-in-tariffs"

@@ -126,14 +126,6 @@ def union_exports(*exports: DataFrame) -> DataFrame:
     return out
 
 
-def scan_wide(wide: DataFrame, source: str | None = None) -> DataFrame:
-    """Prepend a parsed ``ts`` to every row of a wide export (fails on bad text)."""
-    cols = [parse_ts("timestamp").alias("ts")]
-    if source is not None:
-        cols.insert(0, F.lit(source).alias("source"))
-    return wide.select(*cols, *[qcol(c) for c in wide.columns])
-
-
 def count_values(wide: DataFrame) -> F.Column:
     """Number of non-NULL numeric cells of a wide row."""
     numeric = [c for c, t in wide.dtypes if t in ("double", "float", "int", "bigint", "smallint", "tinyint")]

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pvlake.operators import energy as E
 from pvlake.operators.star import SCHEMAS, TABLES, Star
 from pvlake.session import table_path
 from pvlake.sources.cells import detect_date_header
@@ -35,13 +34,6 @@ LAYOUT: dict[str, tuple[list[str], list[str]]] = {
     "fault_events": (["plant"], []),
 }
 
-VIEWS = {
-    "v_inverter_month_pr": "monthly_pr",
-    "v_inverter_day_pr": "daily_pr",
-    "v_inverter_summary": "inverter_summary",
-}
-
-
 class LoadStopped(RuntimeError):
     """Raised when a load is stopped on purpose after some tables."""
 
