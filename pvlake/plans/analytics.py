@@ -38,6 +38,7 @@ DC_LOW_RATIO = 0.7                  # flag below 70 % of the inverter's typical
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema over the raw inputs in ``data_dir``."""
     return Star.from_dir(spark, data_dir)
 
 

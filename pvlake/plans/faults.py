@@ -23,6 +23,7 @@ SLOT_HOURS = FL.SLOT_HOURS
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema over the raw inputs in ``data_dir``."""
     return Star.from_dir(spark, data_dir)
 
 
@@ -32,31 +33,37 @@ def _top(df: DataFrame, order: list, k: int) -> DataFrame:
 
 
 def describe_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault row with each dictionary listing of its code; unknown codes keep NULLs."""
     s = star(spark, data_dir)
     return FL.describe_faults(s.fault_events, s.dim_error_desc)
 
 
 def faults_for_hex(spark: SparkSession, data_dir: str, hex_code: str = "0A0013") -> DataFrame:
+    """Fault rows of the code(s) the dictionary lists under ``hex_code``."""
     s = star(spark, data_dir)
     return FL.faults_for_hex(s.fault_events, s.dim_error_desc, hex_code)
 
 
 def lookup_hex(spark: SparkSession, data_dir: str, hex_code: str = "0A0011") -> DataFrame:
+    """Decimal code, component and description of a hex code, one row per listing."""
     d = star(spark, data_dir).dim_error_desc
     return FL.codes_for_hex(d, hex_code).select("error_code", "component", "description")
 
 
 def classify_fault_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dictionary entry with its severity and recommended action."""
     return FL.classify_codes(star(spark, data_dir).dim_error_desc)
 
 
 def classify_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault row with hex, description and severity of its code."""
     s = star(spark, data_dir)
     return FL.classify_faults(s.fault_events, s.dim_error_desc)
 
 
 def fault_triage(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
                  inverter_id: str = DEFAULT_INVERTER, hex_code: str | None = None) -> DataFrame:
+    """Per error code of one inverter: hours, first and last seen, description and severity."""
     s = star(spark, data_dir)
     faults = s.fault_events.where((F.col("plant") == plant) & (F.col("inverter_id") == inverter_id))
     rows = FL.classify_faults(faults, s.dim_error_desc)
@@ -84,6 +91,7 @@ def top_faults_by_hours(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def top_error_codes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most frequent codes, an occurrence being one faulted inverter slot."""
     s = star(spark, data_dir)
     occ = s.fault_events.groupBy("error_code").agg(F.count(F.lit(1)).alias("occurrences"))
     listing = FL.one_listing_per_code(s.dim_error_desc, ["hex", "description"])
@@ -102,6 +110,7 @@ def fault_severity_pie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_fault_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported codes missing from the dictionary, with counts, inverters and time span."""
     s = star(spark, data_dir)
     known = s.dim_error_desc.where(F.col("error_code").isNotNull()).select("error_code").distinct()
     unknown = s.fault_events.join(F.broadcast(known), "error_code", "left_anti")
@@ -134,6 +143,7 @@ def validate_error_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fault_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive 5-minute slots with the same code on one inverter."""
     return FL.incidents(star(spark, data_dir).fault_events)
 
 

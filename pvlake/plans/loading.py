@@ -12,6 +12,7 @@ from pvlake.sources import wide
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema over the raw inputs in ``data_dir``."""
     return Star.from_dir(spark, data_dir)
 
 
@@ -20,26 +21,32 @@ def _build(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def build_fact_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Melt the telemetry export and store ``fact_power``."""
     return _build(spark, data_dir, "fact_power")
 
 
 def build_fact_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project the plant channels and store ``fact_plant``."""
     return _build(spark, data_dir, "fact_plant")
 
 
 def build_fault_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Melt the error export and store ``fault_events``."""
     return _build(spark, data_dir, "fault_events")
 
 
 def build_dim_error_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the error-code dictionary."""
     return _build(spark, data_dir, "dim_error_desc")
 
 
 def build_dim_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge nameplate sub-arrays and store ``dim_inverters``."""
     return _build(spark, data_dir, "dim_inverters")
 
 
 def build_dim_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store weekly tariffs; warn about tariff workbooks without a date row."""
     s = star(spark, data_dir)
     for workbook in W.missing_date_headers(s):
         W.log.warning("tariff workbook without a date row, skipped: %s", workbook)
@@ -47,14 +54,17 @@ def build_dim_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_tickets_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform and store the recent service tickets."""
     return _build(spark, data_dir, "tickets_recent")
 
 
 def build_tickets_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conform and store the legacy (German-headed) service tickets."""
     return _build(spark, data_dir, "tickets_legacy")
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all eight tables, publish the views and return row counts."""
     return W.load_all(spark, data_dir)
 
 
@@ -68,35 +78,42 @@ def rerun_load_after_stop(spark: SparkSession, data_dir: str, stop_after: int =
 
 
 def scan_wide_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both exports with parsed time and the number of filled readings per row."""
     s = star(spark, data_dir)
     return wide.scan_wide_exports(s.monitoring, s.errors)
 
 
 def resolve_channel_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source header of each conformed plant channel."""
     return wide.resolve_channel_columns(spark, star(spark, data_dir).monitoring)
 
 
 def discover_inverters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverters of the telemetry headers with their power, DC, error and state columns."""
     s = star(spark, data_dir)
     return wide.discover_inverters(spark, s.monitoring, s.errors)
 
 
 def sheet_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body cells of the known workbook sheets under their header text."""
     s = star(spark, data_dir)
     books = C.sheets_to_table(s.workbook_cells, [C.OVERVIEW, C.RECENT_TICKETS, C.LEGACY_TICKETS])
     return books.unionByName(C.sheet_to_table(s.dictionary_cells, C.DICTIONARY))
 
 
 def detect_date_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the top three rows of each tariff workbook holds the week dates."""
     return (C.detect_date_header(star(spark, data_dir).workbook_cells)
             .select("workbook", "header_row", "n_dates", "width"))
 
 
 def normalize_inverter_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inverter label of the workbooks with its normalised id."""
     return conform.inverter_labels(star(spark, data_dir).workbook_cells)
 
 
 def clean_ticket_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ticket headers with their cleaned and renamed column names."""
     return conform.ticket_headers(star(spark, data_dir).workbook_cells)
 
 
@@ -109,11 +126,13 @@ def _loaded(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], d
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, then audit the tables: rows, duplicate grain keys, total kWp, tariff range."""
     tables, _ = _loaded(spark, data_dir)
     return W.load_audit(tables)
 
 
 def describe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, then list every table and view with its columns, types and row count."""
     tables, views = _loaded(spark, data_dir)
     return W.describe_catalog(tables, views)
 
@@ -129,11 +148,13 @@ LIMIT 5
 
 
 def run_readonly_sql(spark: SparkSession, data_dir: str, text: str = WORST_BY_PR_SQL) -> DataFrame:
+    """Load, then run read-only SQL over the tables and views."""
     _loaded(spark, data_dir)
     return W.run_sql(spark, text)
 
 
 def preview_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 200 monthly-PR rows as JSON records with the total and a cut flag."""
     s = star(spark, data_dir)
     month = s.monthly_pr()
     return W.preview_json(month, ["plant", "inverter_id", "month"])

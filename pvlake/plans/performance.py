@@ -31,6 +31,7 @@ TEMP_COEFFICIENT = -0.004  # relative power change per kelvin of module temperat
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema over the raw inputs in ``data_dir``."""
     return Star.from_dir(spark, data_dir)
 
 
@@ -43,6 +44,7 @@ def _top(df: DataFrame, order: list, k: int) -> DataFrame:
 # ------------------------------------------------------------------ PR views
 
 def monthly_pr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly PR per inverter; also published as ``v_inverter_month_pr``."""
     s = star(spark, data_dir)
     df = s.monthly_pr()
     df.createOrReplaceTempView("v_inverter_month_pr")
@@ -50,6 +52,7 @@ def monthly_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_pr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PR per inverter on sunny days; also published as ``v_inverter_day_pr``."""
     s = star(spark, data_dir)
     df = s.daily_pr()
     df.createOrReplaceTempView("v_inverter_day_pr")
@@ -57,6 +60,7 @@ def daily_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inverter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per nameplate; also published as ``v_inverter_summary``."""
     s = star(spark, data_dir)
     df = s.inverter_summary()
     df.createOrReplaceTempView("v_inverter_summary")
@@ -64,6 +68,7 @@ def inverter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_pr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean of each inverter's plausible monthly PR."""
     s = star(spark, data_dir)
     return E.average_pr(s.monthly_pr())
 
@@ -71,40 +76,49 @@ def average_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ energy
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh and slot count per inverter and calendar day."""
     return star(spark, data_dir).energy("day")
 
 
 def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh and slot count per inverter and calendar month."""
     return star(spark, data_dir).energy("month")
 
 
 def lifetime_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kWh and slot count per inverter over the whole record."""
     return star(spark, data_dir).energy(None)
 
 
 def daily_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant insolation per day in kWh/m²."""
     return E.insolation(star(spark, data_dir).fact_plant, "day")
 
 
 def monthly_insolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant insolation per month in kWh/m²."""
     return E.insolation(star(spark, data_dir).fact_plant, "month")
 
 
 def fault_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulted rows and hours per inverter."""
     return E.fault_hours(star(spark, data_dir).fault_events)
 
 
 def sunny_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant-days with more than 0.5 kWh/m² of insolation."""
     ins = E.insolation(star(spark, data_dir).fact_plant, "day")
     return ins.where(F.col("sun_kwh_m2") > E.SUNNY_DAY_KWH_M2).select("plant", "day", "sun_kwh_m2")
 
 
 def daylight_specific_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daylight kWh per kWp for each inverter, lowest first."""
     s = star(spark, data_dir)
     return s.daylight_specific_yield()
 
 
 def align_power_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inverter reading paired with each plant row of its slot."""
     s = star(spark, data_dir)
     return s.aligned()
 
@@ -128,6 +142,7 @@ def slice_series(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
 # ------------------------------------------------------------------ rankings
 
 def lowest_energy(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` inverters with the least lifetime energy."""
     life = star(spark, data_dir).energy(None)
     rounded = life.select("plant", "inverter_id", round_half_away("kwh", 0).alias("kwh"))
     top = _top(rounded, [F.col("kwh").asc_nulls_last(), "plant", "inverter_id"], k)
@@ -135,6 +150,7 @@ def lowest_energy(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def worst_performers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` inverters with the lowest average PR."""
     summary = inverter_summary(spark, data_dir)
     top = _top(summary, [F.col("avg_pr").asc_nulls_last(), "plant", "inverter_id"], k)
     return top.select("rank", "plant", "inverter_id", "avg_pr", "specific_yield_kwh_per_kwp",
@@ -143,6 +159,7 @@ def worst_performers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def monthly_energy_series(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
                           inverter_id: str = DEFAULT_INVERTER) -> DataFrame:
+    """One inverter's energy per month, in time order."""
     s = star(spark, data_dir)
     power = melt_power(s.monitoring.where(F.col("plant") == plant), inverter_ids=[inverter_id])
     month = E.energy(power.where(F.col("inverter_id") == inverter_id), "month")
@@ -178,6 +195,7 @@ def peak_generation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def pr_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly PR labelled poor, watch, healthy or high."""
     mpr = monthly_pr(spark, data_dir)
     pr = F.col("pr")
     health = (F.when(pr < 0.65, "poor").when(pr < 0.75, "watch")
@@ -186,6 +204,7 @@ def pr_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_within_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverters ranked by monthly PR within their plant (dense rank)."""
     mpr = monthly_pr(spark, data_dir).where(F.col("pr").isNotNull())
     w = Window.partitionBy("plant", "month")
     return mpr.select("plant", "month", "inverter_id", "pr",
@@ -204,6 +223,7 @@ def rolling_7day_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_over_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly energy next to the previous calendar month's, with the change."""
     month = star(spark, data_dir).energy("month").select("plant", "inverter_id", "month", "kwh")
     prev = month.select("plant", "inverter_id",
                         F.add_months(F.to_date("month"), 1).cast("timestamp_ntz").alias("month"),
@@ -216,6 +236,7 @@ def month_over_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ plant level
 
 def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant-level daily energy, capacity, insolation and PR."""
     s = star(spark, data_dir)
     day = s.energy("day")
     plates = s.dim_inverters.select("plant", "inverter_id", F.lit(True).alias("_named"))
@@ -231,6 +252,7 @@ def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_corrected_pr(spark: SparkSession, data_dir: str, gamma: float = TEMP_COEFFICIENT) -> DataFrame:
+    """Monthly PR corrected to 25 °C module temperature."""
     s = star(spark, data_dir)
     pairs = (s.aligned()
              .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
@@ -245,6 +267,7 @@ def temperature_corrected_pr(spark: SparkSession, data_dir: str, gamma: float =
 
 
 def dc_conversion_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly DC-to-AC conversion efficiency per inverter."""
     p = star(spark, data_dir).fact_power
     ok = (F.col("p_ac_kw").isNotNull() & F.col("i_dc_a").isNotNull() & F.col("u_dc_v").isNotNull()
           & (F.col("p_ac_kw") > 0) & (F.col("i_dc_a") * F.col("u_dc_v") > 0))
@@ -318,10 +341,12 @@ def plant_availability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ meter, curtailment, fleet
 
 def meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant-meter energy per day from the meter's magnitude."""
     return E.meter_energy(star(spark, data_dir).fact_plant)
 
 
 def meter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverter energy against the plant meter per day, with the loss."""
     s = star(spark, data_dir)
     inv = s.energy("day").groupBy("plant", "day").agg(F.sum("kwh").alias("inverter_kwh"))
     meter = E.meter_energy(s.fact_plant)
@@ -332,14 +357,17 @@ def meter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curtailment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-valued throttling flags per plant row."""
     return E.curtailment_flags(star(spark, data_dir).fact_plant)
 
 
 def curtailment_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours throttled by DV, by EVU and by either, per plant and day."""
     return E.curtailment_hours(star(spark, data_dir).fact_plant)
 
 
 def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant: inverter count, capacity range, distinct sizes and data span."""
     s = star(spark, data_dir)
     caps = s.dim_inverters.groupBy("plant").agg(
         F.count(F.lit(1)).alias("n_inverters"), F.sum("kwp").alias("total_kwp"),
@@ -353,6 +381,7 @@ def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_energy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant energy per month with a period label and epoch milliseconds."""
     month = star(spark, data_dir).energy("month")
     per_plant = month.groupBy("plant", "month").agg(F.sum("kwh").alias("kwh"))
     return per_plant.select("plant", format_period("month").alias("period"),

@@ -24,6 +24,7 @@ STALE_MIN_SLOTS = 12  # one hour of 5-minute slots
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema over the raw inputs in ``data_dir``."""
     return Star.from_dir(spark, data_dir)
 
 
@@ -128,16 +129,19 @@ def curtailment_slots(fact_plant: DataFrame) -> DataFrame:
 
 
 def episodes_from_slots(slots: DataFrame) -> DataFrame:
+    """Curtailment episodes from distinct curtailed slots."""
     r = runs(slots, ["plant"], measures={"min_allowed_pct": ("min", "allowed")})
     return r.select("plant", "start_ts", "end_ts", F.col("n_slots").cast("int").alias("n_slots"),
                     (F.col("n_slots") / 12.0).alias("hours"), "min_allowed_pct")
 
 
 def curtailment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of throttled plant slots with length and least power allowed."""
     return episodes_from_slots(curtailment_slots(star(spark, data_dir).fact_plant))
 
 
 def nameplate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverters whose nameplate sub-arrays disagree or are several."""
     rec = conform.nameplate_records(star(spark, data_dir).workbook_cells)
     agg = rec.groupBy("plant", "inverter_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_subarrays"),
@@ -155,6 +159,7 @@ def _at_time(day: str, time: str) -> F.Column:
 
 
 def unified_tickets_frame(s: Star) -> DataFrame:
+    """Recent and legacy tickets as one table (for a given star schema)."""
     recent = s.tickets_recent.select(
         "plant", F.lit("recent").alias("source"), normalize_id("component").alias("inverter_id"), "component",
         F.col("startdate").alias("start_ts"), F.col("enddate").alias("end_ts"),
@@ -168,6 +173,7 @@ def unified_tickets_frame(s: Star) -> DataFrame:
 
 
 def unified_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent and legacy tickets as one table with inverter id, times and category."""
     return unified_tickets_frame(star(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ SLOT_HOURS = 5 / 60.0
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema over the raw inputs in ``data_dir``."""
     return Star.from_dir(spark, data_dir)
 
 
@@ -23,14 +24,17 @@ def _daily_revenue(s: Star) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy priced with the weekly tariff in force; unpriced days kept."""
     return _daily_revenue(star(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly euros with priced and unpriced energy."""
     return TF.monthly_revenue(_daily_revenue(star(spark, data_dir)))
 
 
 def tariff_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverters with energy on days no tariff covers."""
     gaps = _daily_revenue(star(spark, data_dir)).where(F.col("tariff_ct_kwh").isNull())
     return gaps.groupBy("plant", "inverter_id").agg(
         F.count(F.lit(1)).alias("unpriced_days"), F.min("day").alias("first_day"),

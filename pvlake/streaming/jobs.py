@@ -36,6 +36,7 @@ def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[str,
 
 
 def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``source`` with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,6 +62,7 @@ def run_fault_event_stream(spark: SparkSession, source: str, monitoring: DataFra
 
 
 def stream_fault_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the fault-event table current from arriving error-export files."""
     monitoring = read_table(spark, data_dir, MONITORING)
     return run_fault_event_stream(spark, f"{data_dir.rstrip('/')}/{ERRORS}*.parquet", monitoring)
 
@@ -84,6 +86,7 @@ def daily_energy_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def run_daily_energy_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Consume ``source`` and return daily energy from the partial-sum log."""
     out, ck = stream_locations(spark, "daily_energy", source)
     schema = spark.read.parquet(source).schema
 
@@ -96,12 +99,14 @@ def run_daily_energy_stream(spark: SparkSession, source: str, files_per_batch: i
 
 
 def stream_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep daily energy current from arriving telemetry files."""
     return run_daily_energy_stream(spark, f"{data_dir.rstrip('/')}/{MONITORING}*.parquet")
 
 
 # ------------------------------------------------------------------ curtailment episodes
 
 def run_curtailment_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Consume ``source`` and return the stored curtailment episodes."""
     out, ck = stream_locations(spark, "curtailment", source)
     slot_log, episodes = f"{out}/slots", f"{out}/episodes"
     schema = spark.read.parquet(source).schema
@@ -126,4 +131,5 @@ def run_curtailment_stream(spark: SparkSession, source: str, files_per_batch: in
 
 
 def stream_curtailment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep curtailment episodes current from arriving telemetry files."""
     return run_curtailment_stream(spark, f"{data_dir.rstrip('/')}/{MONITORING}*.parquet")
