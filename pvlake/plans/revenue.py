@@ -67,5 +67,6 @@ def monthly_plant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as a table partitioned by month and return the stored rows."""
     report = monthly_plant_report_frame(star(spark, data_dir))
     path = table_path(spark, "monthly_plant_report")
-    report.write.mode("overwrite").partitionBy("month").parquet(path)
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("month").parquet(path))
     return spark.read.schema(report.schema).parquet(path).select(*report.columns)

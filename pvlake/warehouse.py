@@ -42,7 +42,8 @@ def store_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name``, replacing any earlier version; return the stored rows."""
     parts, order = LAYOUT.get(name, ([], []))
     out = df.sortWithinPartitions(*order) if order else df
-    writer = out.write.mode("overwrite").format("parquet")
+    # A full replace, whatever the session's partitionOverwriteMode says.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
     path = table_path(spark, name)
