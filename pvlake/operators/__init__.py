@@ -1,0 +1 @@
+"""Building blocks: star schema, energy and PR metrics, fault rules, runs, tariffs, charts."""

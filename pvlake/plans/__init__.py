@@ -1,0 +1 @@
+"""Named jobs: each takes (spark, data_dir) and returns a lazy DataFrame."""

@@ -1,0 +1 @@
+"""Inputs: wide exports, workbook cells and xlsx workbooks."""
