@@ -1,0 +1,82 @@
+-- Chance of a serious fault in the next 7 days from the fleet's history.
+WITH
+pw AS (
+    SELECT plant, timestamp, COLUMNS('^inv_.*_p_ac_kw$') FROM monitoring_wide
+),
+fact_power AS (
+    SELECT plant, strptime(timestamp, '%Y.%m.%d %H:%M') AS ts, CASE WHEN len(regexp_extract_all(col, '\d+')) >= 3 THEN 'INV ' || lpad(regexp_extract_all(col, '\d+')[1], CAST(greatest(length(regexp_extract_all(col, '\d+')[1]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[2], CAST(greatest(length(regexp_extract_all(col, '\d+')[2]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[3], CAST(greatest(length(regexp_extract_all(col, '\d+')[3]), 3) AS INTEGER), '0') END AS inverter_id, p_ac_kw
+    FROM pw UNPIVOT INCLUDE NULLS (p_ac_kw FOR col IN (COLUMNS('^inv_.*_p_ac_kw$')))
+),
+ec AS (
+    SELECT plant, timestamp, COLUMNS('^inv_.*_error$') FROM errorcodes_wide
+),
+power_ids AS (
+    SELECT DISTINCT CASE WHEN len(regexp_extract_all(col, '\d+')) >= 3 THEN 'INV ' || lpad(regexp_extract_all(col, '\d+')[1], CAST(greatest(length(regexp_extract_all(col, '\d+')[1]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[2], CAST(greatest(length(regexp_extract_all(col, '\d+')[2]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[3], CAST(greatest(length(regexp_extract_all(col, '\d+')[3]), 3) AS INTEGER), '0') END AS inverter_id
+    FROM (SELECT * FROM (SELECT COLUMNS('^inv_.*_p_ac_kw$') FROM monitoring_wide LIMIT 1)
+          UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS('^inv_.*_p_ac_kw$'))))
+),
+fault_events AS (
+    SELECT plant, strptime(timestamp, '%Y.%m.%d %H:%M') AS ts, CASE WHEN len(regexp_extract_all(col, '\d+')) >= 3 THEN 'INV ' || lpad(regexp_extract_all(col, '\d+')[1], CAST(greatest(length(regexp_extract_all(col, '\d+')[1]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[2], CAST(greatest(length(regexp_extract_all(col, '\d+')[2]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[3], CAST(greatest(length(regexp_extract_all(col, '\d+')[3]), 3) AS INTEGER), '0') END AS inverter_id, CAST(round_even(code, 0) AS BIGINT) AS error_code
+    FROM ec UNPIVOT (code FOR col IN (COLUMNS('^inv_.*_error$')))
+    WHERE code <> 0 AND CASE WHEN len(regexp_extract_all(col, '\d+')) >= 3 THEN 'INV ' || lpad(regexp_extract_all(col, '\d+')[1], CAST(greatest(length(regexp_extract_all(col, '\d+')[1]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[2], CAST(greatest(length(regexp_extract_all(col, '\d+')[2]), 2) AS INTEGER), '0') || '.' || lpad(regexp_extract_all(col, '\d+')[3], CAST(greatest(length(regexp_extract_all(col, '\d+')[3]), 3) AS INTEGER), '0') END IN (SELECT inverter_id FROM power_ids)
+),
+dc AS (
+    SELECT * FROM dictionary_cells WHERE sheet_pos = 0
+),
+dc_head AS (SELECT workbook, sheet, col_idx, value AS name FROM dc WHERE row_idx = 0),
+dim_error_desc AS (
+    SELECT max(CASE WHEN d.col_idx = 0 THEN d.value END) AS component,
+           max(CASE WHEN h.name = 'Hex' THEN d.value END) AS hex,
+           CAST(round_even(max(CASE WHEN h.name = 'Dezimal' THEN CASE WHEN regexp_full_match(d.value, '\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*') THEN TRY_CAST(trim(d.value) AS DOUBLE) END END), 0) AS BIGINT) AS error_code,
+           max(CASE WHEN h.name = 'Code' THEN d.value END) AS description
+    FROM dc d LEFT JOIN dc_head h USING (workbook, sheet, col_idx)
+    WHERE d.row_idx > 0
+    GROUP BY d.workbook, d.sheet, d.row_idx
+),
+listing AS (
+    SELECT error_code, arg_min(hex, (hex, description)) AS hex, arg_min(description, (hex, description)) AS description
+    FROM dim_error_desc WHERE error_code IS NOT NULL GROUP BY error_code
+),
+classified AS (
+    SELECT f.plant, f.ts, f.inverter_id, f.error_code, l.hex, l.description,
+           CASE
+        WHEN l.hex IN ('0A0013', '0A010C', '0A0114', '0A0115', '0A0117', '0A0106') THEN 'critical'
+        WHEN l.hex IN ('0A0102', '0A0105', '0A0103', '0A0104', '0A200D', '0A0011', '0A0018', '0A0019', '0A011B') THEN 'warning'
+        WHEN l.hex IN ('0A000D', '0A000E', '0A0012') THEN 'info'
+        WHEN contains(lower(l.description), 'hochsetzsteller') THEN 'warning'
+        WHEN contains(lower(l.description), 'asymmetrie im zwischenkreis') THEN 'warning'
+        WHEN contains(lower(l.description), lower('Fehler quittiert, obwohl nicht zulässig')) THEN 'warning'
+        WHEN contains(lower(l.description), 'starting/standby') THEN 'info'
+        WHEN contains(lower(l.description), 'reservierte fehler meldung') THEN 'info'
+    END AS severity
+    FROM fault_events f LEFT JOIN listing l USING (error_code)
+),
+serious AS (
+    SELECT plant, inverter_id, CAST(ts AS DATE) AS day, count(*) * 5 / 60.0 AS h
+    FROM classified WHERE severity IN ('critical', 'warning') GROUP BY ALL
+),
+days AS (SELECT DISTINCT plant, inverter_id, CAST(ts AS DATE) AS day FROM fact_power),
+daily AS (
+    SELECT d.plant, d.inverter_id, d.day, coalesce(s.h, 0.0) AS h, d.day - DATE '1970-01-01' AS dnum
+    FROM days d LEFT JOIN serious s USING (plant, inverter_id, day)
+),
+feats AS (
+    SELECT plant, inverter_id, day, dnum,
+           sum(h) OVER (PARTITION BY plant, inverter_id ORDER BY dnum RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS recent_hours,
+           sum(h) OVER (PARTITION BY plant, inverter_id ORDER BY dnum RANGE BETWEEN 1 FOLLOWING AND 7 FOLLOWING) AS next_hours,
+           max(dnum) OVER (PARTITION BY plant) AS last
+    FROM daily
+),
+b AS (
+    SELECT *, CASE WHEN recent_hours = 0 THEN 'none' WHEN recent_hours < 1 THEN 'under_1h'
+                   WHEN recent_hours < 8 THEN '1_to_8h' ELSE 'over_8h' END AS bucket
+    FROM feats
+),
+rates AS (
+    SELECT bucket, count(*) AS n_history, avg(CASE WHEN next_hours IS NULL THEN NULL WHEN next_hours > 0 THEN 1.0 ELSE 0.0 END) AS probability
+    FROM b WHERE dnum <= last - 7 GROUP BY bucket
+)
+SELECT b.plant, b.inverter_id, b.day AS as_of, b.recent_hours, b.bucket,
+       coalesce(r.probability, 0.0) AS probability, coalesce(r.n_history, 0) AS n_history,
+       coalesce(r.probability, 0.0) >= 0.5 AS predicted_fault
+FROM b LEFT JOIN rates r USING (bucket) WHERE b.dnum = b.last
