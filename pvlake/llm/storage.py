@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pvlake.session import checkpoint_root
 
@@ -39,3 +40,8 @@ def join_measured(left: DataFrame, right: DataFrame, on: str | list[str], how: s
 
 def read_table(spark, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def with_fields(schema: StructType, fields: str) -> StructType:
+    """``schema`` followed by these fields, given as in SQL."""
+    return StructType([*schema.fields, *StructType.fromDDL(fields).fields])

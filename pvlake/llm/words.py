@@ -52,17 +52,17 @@ def window_hashes(offsets: np.ndarray, hashes: np.ndarray, size: int = SHINGLE_W
     A text of one to ``size - 1`` words has a single window that holds all of
     them; a text without words has none.
     """
-    n = np.diff(offsets)
-    windows = np.where(n >= size, n - size + 1, np.minimum(n, 1))
-    ends = np.concatenate(([0], np.cumsum(windows)))
-    owner = np.repeat(np.arange(len(n)), windows)
-    start = np.arange(ends[-1]) - ends[owner] + offsets[owner]
-    padded = np.concatenate((hashes, np.zeros(size, np.uint64)))
-    left = offsets[owner + 1] - start
-    out = np.zeros(ends[-1], np.uint64)
+    n, total = np.diff(offsets), len(hashes)
+    keys = mix64(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    sums = np.zeros(total, np.uint64)
     for k in range(size):
-        out = mix64(out + np.where(k < left, padded[start + k], np.uint64(0)) + np.uint64(k + 1))
-    return ends, out
+        sums[:total - k] += hashes[k:] * keys[k]
+    starts = np.repeat(offsets[1:], n) - np.arange(total) >= size
+    for i in np.flatnonzero((n > 0) & (n < size)):
+        starts[offsets[i]] = True
+        sums[offsets[i]] = (hashes[offsets[i]:offsets[i + 1]] * keys[:n[i]]).sum()
+    windows = np.where(n >= size, n - size + 1, np.minimum(n, 1))
+    return np.concatenate(([0], np.cumsum(windows))), mix64(sums[starts])
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
