@@ -11,28 +11,32 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import read_table, stored, with_fields
-from pvlake.llm.words import split_words
+from pvlake.llm.words import coded_words
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 1024
 SEQUENCES_PER_TASK = 8192
 END = 0
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_500_000
+_BATCH = 4000
 
 
 class WordTokens:
     """Token ids of words, remembered in one flat array.
 
-    The vocabulary must treat white space only as a separator, so that a text's
-    ids are those of its words in a row.
+    The vocabulary must ignore case, treat white space only as a separator and
+    split letters from punctuation.  A text's ids are then those of its words in
+    a row, and a word's final comma or full stop can be looked up on its own.
     """
 
     def __init__(self, path: str):
@@ -44,36 +48,54 @@ class WordTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = np.array([END], np.uint32), np.array([0, 1], np.int64)
-        self.count = 1  # entry 0 is the end of a document
+        self.known: dict[str, int] = {"": 1}
+        # Entry 0 is the end of a document, entry 1 is empty.
+        self.ids, self.starts = np.array([END], np.uint32), np.array([0, 1, 1], np.int64)
 
     def entries(self, words: list[str]) -> np.ndarray:
         """The cache entry of each of these distinct words."""
-        if len(self.known) + len(words) > max(_CACHED_WORDS, len(words)):
+        if len(self.known) + len(words) > max(_CACHED_WORDS, len(words) + 10):
             self.clear()
         new = [w for w in words if w not in self.known]
-        for lo in range(0, len(new), 50_000):
-            coded = [e.ids for e in self.tokenizer.encode_batch(new[lo:lo + 50_000], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
-            self.ids = np.concatenate((self.ids, np.fromiter((i for ids in coded for i in ids), np.uint32, lengths.sum())))
-        self.known.update(zip(new, range(self.count, self.count + len(new))))
-        self.count += len(new)
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new))))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, lengths.sum())))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of the texts, each followed by the end token; a null text has that token only."""
-        offsets, codes, vocabulary = split_words(texts)
-        entries = np.zeros(len(codes) + len(texts), np.int64)
-        ends = offsets[1:] + np.arange(len(texts))
-        word = np.ones(len(entries), bool)
-        word[ends] = False
-        entries[word] = self.entries(vocabulary)[codes]
-        lengths = np.diff(self.starts)[entries]
-        after = np.concatenate(([0], np.cumsum(lengths)))
-        take = np.repeat(self.starts[entries] - after[:-1], lengths) + np.arange(after[-1])
-        return after[np.concatenate(([0], ends + 1))], self.ids[take]
+        offsets, codes, vocabulary = coded_words(texts)
+        # A capital I with a dot has no single small letter; such words keep their case.
+        low = pc.if_else(pc.match_substring(vocabulary, "\u0130"), vocabulary, pc.utf8_lower(vocabulary))
+        marked = pc.match_substring_regex(low, r"^\pL+[.,]$")
+        roots = pc.if_else(marked, pc.utf8_slice_codeunits(low, 0, -1), low).dictionary_encode()
+        mark = pc.if_else(marked, pc.utf8_slice_codeunits(low, -1), "").dictionary_encode()
+        found = self.entries([*mark.dictionary.to_pylist(), *roots.dictionary.to_pylist()])
+        marks = found[np.asarray(mark.indices)]
+        # The ids of the batch's distinct words in a row, with the end token as one more word.
+        ids, starts = self._joined(np.append(np.column_stack((found[len(mark.dictionary):][np.asarray(roots.indices)], marks)), [[0, 1]], axis=0).ravel())
+        starts = starts[::2].astype(np.int32)
+        words, ends = np.full(len(codes) + len(texts), len(vocabulary), np.int32), offsets[1:] + np.arange(len(texts))
+        inner = np.ones(len(words), bool)
+        inner[ends] = False
+        words[inner] = codes
+        take, after = _spread(starts, words)
+        return after[np.concatenate(([0], ends + 1))], ids[take]
+
+    def _joined(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        take, after = _spread(self.starts, entries)
+        return self.ids[take], after
+
+
+def _spread(starts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of all that these entries hold, one entry after the other, and where each begins there."""
+    lengths = np.diff(starts)[entries]
+    after = np.zeros(len(entries) + 1, np.int64)
+    np.cumsum(lengths, out=after[1:])
+    shift = (starts[entries] - after[:-1]).astype(np.int64)
+    return np.repeat(shift, lengths) + np.arange(after[-1]), after
 
 
 _coders: dict[str, WordTokens] = {}
@@ -94,8 +116,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, tex
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coders.get(vocabulary) or _coders.setdefault(vocabulary, WordTokens(vocabulary))
         for whole in batches:
-            for lo in range(0, whole.num_rows, 2000):
-                batch = whole.slice(lo, 2000)
+            for lo in range(0, whole.num_rows, _BATCH):
+                batch = whole.slice(lo, _BATCH)
                 offsets, ids = coder.encode(batch.column(batch.num_columns - 1))
                 n = np.diff(offsets)
                 pieces = -(-n // capacity)

@@ -23,7 +23,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(offsets, codes, vocabulary): text i has words ``vocabulary[c] for c in codes[offsets[i]:offsets[i + 1]]``.
 
     A null text has no words.
@@ -33,13 +33,19 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     ends = np.asarray(lists.offsets).astype(np.int64)
     flat = lists.values.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
-    codes, vocabulary = np.asarray(flat.indices), flat.dictionary.to_pylist()
-    ends = ends - ends[0]
-    if "" in (found := set(vocabulary)) and found:  # white space at either end of a text
-        full = codes != vocabulary.index("")
+    codes, ends = np.asarray(flat.indices), ends - ends[0]
+    empty = pc.index(flat.dictionary, "").as_py()
+    if empty >= 0:  # white space at either end of a text
+        full = codes != empty
         ends = np.concatenate(([0], np.cumsum(full)))[ends]
         codes = codes[full]
-    return ends, codes, vocabulary
+    return ends, codes, flat.dictionary
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """As :func:`coded_words`, with the vocabulary as Python strings."""
+    offsets, codes, vocabulary = coded_words(texts)
+    return offsets, codes, vocabulary.to_pylist()
 
 
 def hash_words(vocabulary: list[str]) -> np.ndarray:
