@@ -10,51 +10,104 @@ steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.llm.storage import join_measured, read_table, stored
+from pvlake.llm.storage import join_measured, read_table, stored, with_fields
+from pvlake.llm.words import coded_words, hash_words
 
 DOMAINS = ["good", "poor", "toxic"]
 #: Shares of tokens to aim at.  The total is what keeps the good domain at its size.
 TARGETS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
 #: The classifier learns from at most so many labelled documents, picked by a hash of their keys.
-SAMPLE = 20_000
+SAMPLE = 6_000
 FEATURES = 1 << 15
-STEPS, TOLERANCE = 40, 1e-3
+ROUNDS = 60
+STEPS, TOLERANCE = 16, 1e-3
+
 
+def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words, offsets, features): how many words each text has, and its distinct words as hashed features.
 
-def _words(text: str) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[\\x20\\x09-\\x0D.,]+"), lambda w: w != "")
+    Letter case and a final comma or full stop make no difference.
+    """
+    offsets, codes, vocabulary = coded_words(texts)
+    plain = pc.utf8_rtrim(pc.utf8_lower(vocabulary), characters=".,").to_pylist()
+    hashed = (hash_words(plain) % np.uint64(FEATURES)).astype(np.int64)
+    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    pairs = np.unique(owner * FEATURES + hashed[codes])
+    return np.diff(offsets), np.searchsorted(pairs, np.arange(len(texts) + 1) * FEATURES), pairs % FEATURES
+
+
+def _chances(weights: np.ndarray, offsets: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Softmax of the summed weights of each text's features; the last row of ``weights`` is the bias."""
+    sums = np.zeros((len(offsets) - 1, weights.shape[1]))
+    full = np.flatnonzero(np.diff(offsets))
+    if len(full):
+        for k in range(weights.shape[1]):
+            sums[full, k] = np.add.reduceat(np.ascontiguousarray(weights[:, k])[features], offsets[full])
+    sums += weights[-1]
+    sums = np.exp(sums - sums.max(axis=1, keepdims=True))
+    return sums / sums.sum(axis=1, keepdims=True)
+
+
+def fitted_weights(offsets: np.ndarray, features: np.ndarray, domain: np.ndarray) -> np.ndarray:
+    """Multinomial logistic regression with a small ridge, by gradient steps scaled for each weight."""
+    n, kinds = len(domain), len(DOMAINS)
+    weights, squares = np.zeros((FEATURES + 1, kinds)), np.full((FEATURES + 1, kinds), 1e-8)
+    truth = np.eye(kinds)[domain]
+    for step in range(ROUNDS):
+        miss = (_chances(weights, offsets, features) - truth) / n
+        slope = np.column_stack([np.bincount(features, np.repeat(miss[:, k], np.diff(offsets)), FEATURES + 1) for k in range(kinds)])
+        slope[-1] = miss.sum(axis=0)
+        slope += 1e-5 * weights
+        squares += slope ** 2
+        weights -= 0.3 * slope / np.sqrt(squares)
+    return weights
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> DataFrame:
-    """``docs`` with ``tokens`` (its words) and ``posteriors``, an array in the order of ``DOMAINS``.
+    """``docs`` without its text, with ``tokens`` (its words) and ``posteriors``, an array in the order of ``DOMAINS``.
 
     Labels (``key``, quality, toxic) make a document toxic if any says so, else
-    poor if any says quality 0, else good.  If fewer than two domains have
-    labelled documents, all documents count as good.
+    poor if any says quality 0, else good.  Without labelled documents all count
+    as good.
     """
-    domain = F.when(F.max("toxic") > 0, 2.0).when(F.min("quality") < 1, 1.0).otherwise(0.0)
-    chosen = stored(labels.where(F.col(key).isNotNull()).groupBy(key).agg(domain.alias("_domain"))
+    domain = F.when(F.max("toxic") > 0, 2).when(F.min("quality") < 1, 1).otherwise(0)
+    chosen = stored(labels.where(F.col(key).isNotNull()).groupBy(key).agg(domain.alias("domain"))
                     .orderBy(F.xxhash64(key), key).limit(sample))
-    learn = stored(join_measured(docs.select(key, _words(text).alias("_words")), chosen, key))
-    kinds = learn.select("_domain").distinct().count()
-    worded = docs.withColumns({"_words": _words(text)}).withColumn("tokens", F.size("_words").cast("long"))
-    if kinds < 2:
-        return worded.withColumn("posteriors", F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0))).drop("_words")
-    model = Pipeline(stages=[
-        HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(featuresCol="_features", labelCol="_domain", probabilityCol="_probability", rawPredictionCol="_raw",
-                           predictionCol="_prediction", family="multinomial", regParam=1e-3, maxIter=40, standardization=False)]).fit(learn)
-    scored = model.transform(worded).withColumn("_chances", vector_to_array("_probability"))
-    posteriors = F.array(*[F.coalesce(F.get("_chances", F.lit(i)), F.lit(0.0)) for i in range(len(DOMAINS))])
-    return scored.withColumn("posteriors", posteriors).drop("_words", "_features", "_raw", "_probability", "_prediction", "_chances")
+
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, offsets, features = word_features(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([features[a:b].astype(np.int32).tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())],
+                                             names=["domain", "features"])
+
+    learn = (join_measured(docs.select(key, text), chosen, key).dropDuplicates([key]).select("domain", text)
+             .mapInArrow(featured, "domain int, features binary").toPandas())  # ``sample`` rows at most
+    weights = None
+    if len(learn):
+        sets = [np.frombuffer(f, np.int32) for f in learn["features"]]
+        weights = fitted_weights(np.concatenate(([0], np.cumsum(list(map(len, sets))))), np.concatenate(sets), learn["domain"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    rows = docs.select(*[c for c in docs.columns if c not in (text, "tokens", "posteriors")], text)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for low in range(0, whole.num_rows, 4000):
+                batch = whole.slice(low, 4000)
+                tokens, offsets, features = word_features(batch.column(batch.num_columns - 1))
+                chances = np.eye(len(DOMAINS))[np.zeros(len(tokens), int)] if shared.value is None else _chances(shared.value, offsets, features)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1, dtype=np.int32) * len(DOMAINS)), pa.array(chances.ravel()))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tokens), lists],
+                                                 names=[*batch.schema.names[:-1], "tokens", "posteriors"])
+
+    return rows.mapInArrow(score, with_fields(rows.drop(text).schema, "tokens bigint, posteriors array<double>"))
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -66,6 +119,22 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(moves, F.lit(1.0), lambda rate, u: F.greatest(F.lit(0.0), rate - along(u)))
 
 
+def _expected_tokens(scored: DataFrame, steps: list[list[float]]) -> np.ndarray:
+    """Each domain's expected tokens at the rates after these steps."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(DOMAINS))
+        for batch in batches:
+            chances = batch.column(1).flatten().to_numpy().reshape(-1, len(DOMAINS))
+            rate = np.ones(len(chances))
+            for step in steps:
+                rate = np.maximum(0.0, rate - chances @ np.array(step))
+            total += (rate * batch.column(0).to_numpy()) @ chances
+        yield pa.RecordBatch.from_arrays([pa.array([t]) for t in total], names=DOMAINS)
+
+    sums = scored.select("tokens", "posteriors").mapInArrow(add, ", ".join(f"{d} double" for d in DOMAINS))
+    return np.array(sums.agg(*[F.sum(d) for d in DOMAINS]).first())
+
+
 def mixing_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """``scored`` with ``rate``: how often each document should appear, on average.
 
@@ -85,13 +154,15 @@ def mixing_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> Data
     root = np.sqrt(weight)
     pace = 1 / np.linalg.eigvalsh(root[:, None] * curve * root)[-1]
     steps: list[list[float]] = []
+    last = np.inf
     for _ in range(STEPS):
         misfit = now - goal
-        if np.abs(misfit).max() <= TOLERANCE * goal.sum():
-            break
+        size = float((weight * misfit ** 2).sum())
+        if np.abs(misfit).max() <= TOLERANCE * goal.sum() or size > 0.98 * last:
+            break  # reached, or as close as posteriors that are never quite 0 allow
+        last = size
         steps.append((pace * weight * misfit).tolist())
-        now = np.array(scored.withColumn("_tokens", F.col("tokens") * _rate(steps)).agg(
-            *[F.sum(F.col("_tokens") * share(i)) for i in range(n)]).first())
+        now = _expected_tokens(scored, steps)
     return scored.withColumn("rate", _rate(steps))
 
 
@@ -104,7 +175,7 @@ def with_copies(rated: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFra
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's domain posteriors, its rate in the mix, and its number of copies."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    scored = stored(domain_posteriors(docs, read_table(spark, data_dir, "labels")).drop("text"))
+    scored = stored(domain_posteriors(docs, read_table(spark, data_dir, "labels")))
     return with_copies(mixing_rates(scored)).select(
         "doc_id", "source", "tokens", *[F.get("posteriors", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(DOMAINS)], "rate", "copies")
 
@@ -113,6 +184,6 @@ def mixed(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` in their target mix: each row as often as its copies say, with its own columns only."""
     names = docs.columns
     whole = docs.select(F.struct(*names).alias("_doc"), key, "text")
-    scored = stored(domain_posteriors(whole, labels).drop("text"))
+    scored = stored(domain_posteriors(whole, labels))
     return (with_copies(mixing_rates(scored)).where("copies > 0")
             .select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*"))
