@@ -22,7 +22,8 @@ from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
 from pvlake.operators.runs import runs
 from pvlake.operators.star import Star
-from pvlake.session import checkpoint_root, table_path
+from pvlake.session import checkpoint_root
+from pvlake.warehouse import store_table
 
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000          # rank error at most n / 10000
@@ -149,9 +150,7 @@ def fit_expected_power(pairs: DataFrame) -> DataFrame:
 def expected_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store each inverter's expected-power coefficients; return the model table."""
     model = fit_expected_power(training_pairs(star(spark, data_dir)))
-    path = table_path(spark, "expected_power_model")
-    model.write.mode("overwrite").parquet(path)
-    return spark.read.schema(model.schema).parquet(path)
+    return store_table(spark, model, "expected_power_model")
 
 
 UNDERPERFORMANCE_RATIO = 0.85

@@ -247,7 +247,8 @@ def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                .agg(F.sum(F.when(F.col("_named"), F.col("kwh"))).alias("kwh"),
                     F.sum("kwh").alias("all_kwh")))
     out = per_day.join(plant_kwp, "plant", "left").join(sun, ["plant", "day"], "left")
-    pr = safe_ratio(safe_ratio("kwh", "plant_kwp"), F.col("sun_kwh_m2"))
+    # PR is unknown where any of its three inputs is missing or 0.
+    pr = F.when(F.col("kwh") != 0, safe_ratio(safe_ratio("kwh", "plant_kwp"), F.col("sun_kwh_m2")))
     return out.select("plant", "day", "kwh", "all_kwh", "plant_kwp", "sun_kwh_m2", pr.alias("plant_pr"))
 
 

@@ -17,7 +17,8 @@ from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
 from pvlake.operators.runs import runs
 from pvlake.operators.star import Star
-from pvlake.session import checkpoint_root, table_path
+from pvlake.session import checkpoint_root
+from pvlake.warehouse import store_table
 from pvlake.sources.wide import is_power_header, qcol
 
 STALE_MIN_SLOTS = 12  # one hour of 5-minute slots
@@ -79,10 +80,8 @@ def quality_frames(monitoring: DataFrame, materialize: bool = False) -> tuple[Da
 def monitoring_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the telemetry export; store the report and quarantine conflicting slots."""
     report, quarantine = quality_frames(star(spark, data_dir).monitoring, materialize=True)
-    quarantine.write.mode("overwrite").parquet(table_path(spark, "monitoring_quarantine"))
-    path = table_path(spark, "monitoring_quality_report")
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.schema(report.schema).parquet(path)
+    store_table(spark, quarantine, "monitoring_quarantine")
+    return store_table(spark, report, "monitoring_quality_report")
 
 
 def slot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +210,8 @@ def ticket_fault_match(spark: SparkSession, data_dir: str) -> DataFrame:
     def months(lo, hi):
         return F.explode(F.sequence(month_date(lo), month_date(hi), F.expr("INTERVAL 1 MONTH")))
 
-    t = tickets.select("*", t_end.alias("_t_end")).withColumn("month", months("start_ts", "_t_end"))
+    # A ticket that ends before it starts spans no time and meets no incident; its row stays.
+    t = tickets.select("*", t_end.alias("_t_end")).where(F.col("_t_end") >= F.col("start_ts")).withColumn("month", months("start_ts", "_t_end"))
     i = inc.select("plant", "inverter_id", F.col("start_ts").alias("i_start"), F.col("end_ts").alias("i_end"),
                    "hours").withColumn("month", months("i_start", "i_end"))
     pairs = (t.join(i, ["plant", "inverter_id", "month"])

@@ -9,7 +9,7 @@ from pvlake.functions.columns import month_date
 from pvlake.operators import energy as E
 from pvlake.operators import tariffs as TF
 from pvlake.operators.star import Star
-from pvlake.session import table_path
+from pvlake.warehouse import store_table
 
 SLOT_HOURS = 5 / 60.0
 
@@ -66,7 +66,4 @@ def monthly_plant_report_frame(s: Star) -> DataFrame:
 def monthly_plant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as a table partitioned by month and return the stored rows."""
     report = monthly_plant_report_frame(star(spark, data_dir))
-    path = table_path(spark, "monthly_plant_report")
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("month").parquet(path))
-    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
+    return store_table(spark, report, "monthly_plant_report", partitions=["month"])

@@ -23,16 +23,20 @@ from pyspark.sql import functions as F
 from pvlake.operators import conform
 from pvlake.operators import energy as E
 from pvlake.plans.quality import curtailment_slots, episodes_from_slots
-from pvlake.session import checkpoint_root, path_key, warehouse_root
+from pvlake.session import path_key, warehouse_root
 from pvlake.sources.wide import ERRORS, MONITORING, read_table
 
 EPISODE_COLUMNS = ["plant", "start_ts", "end_ts", "n_slots", "hours", "min_allowed_pct"]
 
 
 def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of a stream job reading ``source``."""
+    """(output folder, progress folder) of a stream job reading ``source``.
+
+    Both are fixed places in the warehouse, so that a new session goes on where
+    the last one stopped.
+    """
     key = f"{name}-{path_key(source)}"
-    return f"{warehouse_root(spark)}/streams/{key}", f"{checkpoint_root(spark).rstrip('/')}/streams/{key}"
+    return f"{warehouse_root(spark)}/streams/{key}", f"{warehouse_root(spark)}/stream_progress/{key}"
 
 
 def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Storing the star schema and serving it to SQL.
 
-Tables are Parquet folders under :func:`pvlake.session.warehouse_root`.  Each
-load replaces a table as a whole (``mode("overwrite")``) through Spark's
-commit protocol, so a load that is stopped and started again ends with the
-same rows as one clean run.  Facts are partitioned by plant, so per-plant
+Tables are Parquet folders under :func:`pvlake.session.warehouse_root`, with a
+subfolder for each version.  A load writes all tables under a new version and
+publishes them together when the last one is complete, so a load that was
+stopped stays invisible and readers of an older version are not disturbed.  Facts are partitioned by plant, so per-plant
 reads prune whole folders.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 import re
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,33 +36,64 @@ LAYOUT: dict[str, tuple[list[str], list[str]]] = {
     "fault_events": (["plant"], []),
 }
 
+PUBLISHED = "published_versions"
+
+
 class LoadStopped(RuntimeError):
     """Raised when a load is stopped on purpose after some tables."""
 
 
-def store_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing any earlier version; return the stored rows."""
-    parts, order = LAYOUT.get(name, ([], []))
+def new_version() -> str:
+    """A name for one load; names sort by time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def store_table(spark: SparkSession, df: DataFrame, name: str, version: str | None = None,
+                partitions: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and return the stored rows.
+
+    A version is never changed afterwards, so the returned rows stay readable
+    whatever is loaded later or at the same time.  Given a ``version``, the
+    caller publishes it (see :func:`publish_version`); else this does.
+    """
+    parts, order = LAYOUT.get(name, (partitions or [], []))
     out = df.sortWithinPartitions(*order) if order else df
-    # A full replace, whatever the session's partitionOverwriteMode says.
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+    writer = out.write.format("parquet")
     if parts:
         writer = writer.partitionBy(*parts)
-    path = table_path(spark, name)
-    writer.save(path)
-    return read_stored(spark, name, df.schema)
+    made = version or new_version()
+    writer.save(_version_path(spark, name, made))
+    if version is None:
+        publish_version(spark, [name], made)
+    return _read_version(spark, name, made, df.schema)
 
 
-def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
-    """A stored table with its declared column order and types."""
-    schema = schema if schema is not None else SCHEMAS.get(name)
-    reader = spark.read.format("parquet")
+def publish_version(spark: SparkSession, names: list[str], version: str) -> None:
+    """Make a version of these tables the current one, all at once, by a single committed write."""
+    (spark.createDataFrame([(name, version) for name in names], "table_name string, version string")
+     .coalesce(1).write.mode("append").parquet(table_path(spark, PUBLISHED)))
+
+
+def _version_path(spark: SparkSession, name: str, version: str) -> str:
+    return f"{table_path(spark, name)}/version-{version}"
+
+
+def _read_version(spark: SparkSession, name: str, version: str, schema) -> DataFrame:
+    path = _version_path(spark, name, version)
     if schema is None:
-        return reader.load(table_path(spark, name))
-    df = reader.schema(schema).load(table_path(spark, name))
+        return spark.read.parquet(path)
     names = schema.fieldNames() if hasattr(schema, "fieldNames") else [
         f.strip().split(" ")[0] for f in schema.split(",")]
-    return df.select(*names)
+    return spark.read.schema(schema).parquet(path).select(*names)
+
+
+def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
+    """The current version of a stored table, with its declared column order and types."""
+    published = spark.read.schema("table_name string, version string").parquet(table_path(spark, PUBLISHED))
+    version = published.where(F.col("table_name") == name).agg(F.max("version")).first()[0]
+    if version is None:
+        raise LookupError(f"table {name} was never loaded")
+    return _read_version(spark, name, version, schema if schema is not None else SCHEMAS.get(name))
 
 
 def stored_star(spark: SparkSession) -> Star:
@@ -111,14 +144,16 @@ def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = Non
     source = Star.from_dir(spark, data_dir)
     for workbook in missing_date_headers(source):
         log.warning("tariff workbook without a date row, skipped: %s", workbook)
+    version = new_version()
     if stop_after is not None:
         for name in TABLES[:stop_after]:
-            store_table(spark, source.table(name), name)
+            store_table(spark, source.table(name), name, version)
         raise LoadStopped(f"load stopped after {stop_after} tables")
     plans = {name: source.table(name) for name in TABLES}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(store_table, spark, df, name) for name, df in plans.items()}
+        futures = {name: pool.submit(store_table, spark, df, name, version) for name, df in plans.items()}
         stored = {name: f.result() for name, f in futures.items()}
+    publish_version(spark, TABLES, version)
     publish_views(Star.from_tables(spark, stored))
     return stored
 

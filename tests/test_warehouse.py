@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -54,3 +55,18 @@ def test_preview_json_limits(spark, n, shown, truncated):
         assert rows[0].row_no == 1 and rows[0].total_rows == n and rows[0].truncated is truncated
         record = json.loads(rows[0].record)
         assert record == {"id": 0, "note": None, "ts": "2020-01-02T03:04:05"}
+
+
+def test_stored_rows_outlive_later_and_simultaneous_loads(spark, sf001):
+    first = W.load_tables(spark, sf001)["dim_inverters"]
+    want = first.count()
+    with ThreadPoolExecutor(2) as pool:
+        both = list(pool.map(lambda _: W.load_tables(spark, sf001)["dim_inverters"], range(2)))
+    assert [df.count() for df in (first, *both)] == [want] * 3
+
+
+def test_stopped_load_stays_invisible(spark):
+    table = spark.range(3).toDF("error_code")
+    W.store_table(spark, table, "trial")
+    W.store_table(spark, table.limit(1), "trial", version=W.new_version())
+    assert W.read_stored(spark, "trial").count() == 3
