@@ -28,7 +28,7 @@ from pvlake.llm.words import hash_words, split_words
 CLASSES, SIZE = 1024, 24
 END, OTHER = 0, 1
 #: Counts of so many words travel with every task; those of rarer words are joined.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 EPOCHS, STEPS, BATCH, NOISE, RATE = 3, 200, 1024, 100, 0.05
 TRIGRAMS_PER_TASK = 1_000_000
 _END_KEY = int(hash_words([""]).view(np.int64)[0])  # no word is empty
@@ -74,7 +74,12 @@ class Vocabulary:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Classes for the likeliest words of a stored table (key, n)."""
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
+    # The lowest count from which on there are at most FREQUENT words, on a logarithmic scale of few steps.
+    step = F.floor(16 * F.log2("n"))
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
+    fits = sizes["step"][sizes["count"].cumsum() <= FREQUENT]
+    top = counts.where(step >= int(fits.min())) if len(fits) else counts.limit(0)
+    top = top.toPandas().sort_values(["n", "key"], ascending=[False, True])
     ends = int(top["n"][top["key"] == _END_KEY].sum())
     top = top[top["key"] != _END_KEY]
     classes = np.full(len(top), OTHER)
@@ -256,7 +261,7 @@ def score_texts(docs: DataFrame, train: str = "train", text: str = "text") -> Da
     return scored.join(rare, "_id", "left").select(
         "row.*", "n_tokens", (F.col("n_known") + found).alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
         (F.col("known_sum") + more - F.col("n_tokens") * float(smooth)).alias("base_score"),
-        (F.col("score") + more - F.size("rare") * float(spread)).alias("score"))
+        (F.col("score") + more).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,9 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     """``docs`` without its text, with ``tokens`` (its words) and ``posteriors``, an array in the order of ``DOMAINS``.
 
     Labels (``key``, quality, toxic) make a document toxic if any says so, else
-    poor if any says quality 0, else good.  Without labelled documents all count
-    as good.
+    poor if any says quality 0, else good.  The labelled documents should be a
+    fair sample, as posteriors take over how common each domain is among them.
+    Without labelled documents all count as good.
     """
     domain = F.when(F.max("toxic") > 0, 2).when(F.min("quality") < 1, 1).otherwise(0)
     chosen = stored(labels.where(F.col(key).isNotNull()).groupBy(key).agg(domain.alias("domain"))

@@ -144,7 +144,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their own columns only."""
     names = docs.columns
-    slim = stored(quality_signals(docs.select("doc_id", "lang", "text")).drop("text"))
-    cutoffs = stored(controlled_cutoffs(slim, labels))
-    judged = apply_cutoffs(quality_signals(docs.select(F.struct(*names).alias("_doc"), "lang", "text")), cutoffs)
+    # Stored with their signals, so that the filter below reads results and does not work them out again.
+    signals = stored(quality_signals(docs.select(F.struct(*names).alias("_doc"), "doc_id", "lang", "text")).drop("text"))
+    judged = apply_cutoffs(signals, stored(controlled_cutoffs(signals, labels)))
     return judged.where("kept").select("_doc.*")

@@ -147,7 +147,7 @@ def test_top_matches_match_brute_force(spark):
 def test_mix_meets_its_targets(spark):
     good, bad = text(400).split(), ["awful"] * 3
     docs = [(i, " ".join(RANDOM.sample(good, 60) + (bad if i % 4 == 0 else []))) for i in range(400)]
-    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(0, 400, 2)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(0, 400, 3)], "doc_id long, quality int, toxic int")
     out = mixing.mixed(table(spark, docs), labels)
     kept = [r.doc_id for r in out.collect()]
     assert out.columns == SCHEMA.replace(" string", "").replace(" long", "").split(", ")
