@@ -28,7 +28,9 @@ TARGETS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
 SAMPLE = 6_000
 FEATURES = 1 << 15
 ROUNDS = 60
-STEPS, TOLERANCE = 16, 1e-3
+#: Standard deviations from chance below which a word tells nothing about a domain.
+DOUBT = 3.0
+STEPS, TOLERANCE, SCARCE = 16, 1e-3, 1e-2
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,17 +59,30 @@ def _chances(weights: np.ndarray, offsets: np.ndarray, features: np.ndarray) ->
 
 
 def fitted_weights(offsets: np.ndarray, features: np.ndarray, domain: np.ndarray) -> np.ndarray:
-    """Multinomial logistic regression with a small ridge, by gradient steps scaled for each weight."""
+    """Multinomial logistic regression with a small ridge, by gradient steps scaled for each weight.
+
+    A feature's steps for a domain shrink with the doubt that it tells the domain
+    at all: those whose count there is within ``DOUBT`` standard deviations of
+    what chance gives stay at 0, so the many words that tell nothing cannot drown
+    the few that do.
+    """
     n, kinds = len(domain), len(DOMAINS)
     weights, squares = np.zeros((FEATURES + 1, kinds)), np.full((FEATURES + 1, kinds), 1e-8)
     truth = np.eye(kinds)[domain]
+    common = truth.mean(axis=0)
+    found = np.column_stack([np.bincount(features, np.repeat(truth[:, k], np.diff(offsets)), FEATURES + 1) for k in range(kinds)])
+    texts = found.sum(axis=1, keepdims=True)
+    variance = texts * (1 - texts / n) * common * (1 - common)
+    trust = np.maximum(0.0, 1 - DOUBT ** 2 * variance / np.maximum((found - texts * common) ** 2, 1e-9))
+    trust[variance <= 0] = 0.0
+    trust[-1] = 1.0
     for step in range(ROUNDS):
         miss = (_chances(weights, offsets, features) - truth) / n
         slope = np.column_stack([np.bincount(features, np.repeat(miss[:, k], np.diff(offsets)), FEATURES + 1) for k in range(kinds)])
         slope[-1] = miss.sum(axis=0)
         slope += 1e-5 * weights
         squares += slope ** 2
-        weights -= 0.3 * slope / np.sqrt(squares)
+        weights -= 0.3 * trust * slope / np.sqrt(squares)
     return weights
 
 
@@ -141,7 +156,8 @@ def mixing_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> Data
 
     ``scored`` is a stored table with tokens and posteriors.  The fit minimises
     the squared misfits of the domains' expected tokens, each relative to its
-    domain's weight in the corpus.
+    domain's weight in the corpus.  A domain the corpus hardly has cannot reach
+    its target and must not pull up all others, so ``SCARCE`` bounds that weight.
     """
     n = len(DOMAINS)
     share = lambda i: F.get("posteriors", F.lit(i))
@@ -151,7 +167,7 @@ def mixing_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> Data
     if not now[0]:
         return scored.withColumn("rate", F.lit(1.0))
     goal = np.array([targets[d] for d in DOMAINS]) * now[0] / targets[DOMAINS[0]]
-    weight = 1 / np.maximum(np.diag(curve), 1e-9 * now.sum())
+    weight = 1 / np.maximum(np.diag(curve), SCARCE * now.sum())
     root = np.sqrt(weight)
     pace = 1 / np.linalg.eigvalsh(root[:, None] * curve * root)[-1]
     steps: list[list[float]] = []
