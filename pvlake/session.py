@@ -30,11 +30,15 @@ WAREHOUSE_KEY = "spark.pvlake.warehouse.dir"
 
 def get_session(app: str = "pvlake", master: str | None = None,
                 conf: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session, creating one with :data:`DEFAULT_CONF` if needed."""
+    """Return the active session, creating one with :data:`DEFAULT_CONF` if needed.
+
+    A session that is already active keeps its own settings but for those in ``conf``.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    defaults = {} if SparkSession.getActiveSession() else DEFAULT_CONF
+    for key, value in {**defaults, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -101,6 +101,23 @@ def excel_datetime(serial: float, date1904: bool = False) -> str:
     return (origin + timedelta(seconds=round(serial * 86400))).strftime("%Y-%m-%d %H:%M:%S")
 
 
+def iso_datetime(text: str) -> str:
+    """``yyyy-MM-dd HH:mm:ss`` of an ISO 8601 cell value; a date alone means midnight."""
+    return datetime.fromisoformat(text.strip()).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _placed_cells(sheet: ET.Element):
+    """(row, column, cell) from 0; rows and cells without a reference follow the one before."""
+    row = -1
+    for line in sheet.iter(f"{_MAIN}row"):
+        row = int(line.get("r")) - 1 if line.get("r") else row + 1
+        col = -1
+        for cell in line.findall(f"{_MAIN}c"):
+            ref = _REF.match(cell.get("r", ""))
+            col = column_index(ref.group(1)) if ref else col + 1
+            yield row, col, cell
+
+
 def parse_workbook(data: bytes, name: str) -> list[tuple]:
     """All non-empty cells of one xlsx file as CELL_SCHEMA tuples."""
     rows = []
@@ -110,11 +127,7 @@ def parse_workbook(data: bytes, name: str) -> list[tuple]:
         sheets, date1904 = _sheets(zf)
         for pos, (sheet, part) in enumerate(sheets):
             root = ET.fromstring(zf.read(part))
-            for c in root.iter(f"{_MAIN}c"):
-                m = _REF.match(c.get("r", ""))
-                if not m:
-                    continue
-                col, row = column_index(m.group(1)), int(m.group(2)) - 1
+            for row, col, c in _placed_cells(root):
                 t = c.get("t", "n")
                 v = c.find(f"{_MAIN}v")
                 text = v.text if v is not None else None
@@ -129,7 +142,7 @@ def parse_workbook(data: bytes, name: str) -> list[tuple]:
                 elif t == "e":
                     kind, value = "e", text
                 elif t == "d":
-                    kind, value = "d", None if text is None else text.replace("T", " ")[:19]
+                    kind, value = "d", None if text is None else iso_datetime(text)
                 elif text is not None and int(c.get("s", "0")) in dates:
                     kind, value = "d", excel_datetime(float(text), date1904)
                 else:
@@ -142,10 +155,9 @@ def parse_workbook(data: bytes, name: str) -> list[tuple]:
 
 def _parse_batches(batches):
     for pdf in batches:
-        out = []
         for name, content in zip(pdf["workbook"], pdf["content"]):
-            out.extend(parse_workbook(bytes(content), name))
-        yield pd.DataFrame(out, columns=["workbook", "sheet", "sheet_pos", "row_idx", "col_idx", "kind", "value"])
+            yield pd.DataFrame(parse_workbook(bytes(content), name),
+                               columns=["workbook", "sheet", "sheet_pos", "row_idx", "col_idx", "kind", "value"])
 
 
 def read_workbook_cells(spark: SparkSession, root: str, glob: str = "*.xlsx") -> DataFrame:

@@ -167,6 +167,11 @@ def load_all(spark: SparkSession, data_dir: str, stop_after: int | None = None)
 
 _FORBIDDEN = re.compile(r"^\s*(insert|update|delete|merge|drop|create|alter|truncate|refresh|cache|uncache|"
                         r"set|reset|add|load|msck|use|grant|revoke|analyze)\b", re.IGNORECASE)
+# Functions that call any Java method, and the clause that can name them in a string.
+_CALLS_JAVA = re.compile(r"\b(?:(?:try_)?reflect|(?:try_)?java_method|identifier)`?\s*\(", re.IGNORECASE)
+# Raw strings, strings and comments: text that Spark does not read as SQL.
+_QUIET = re.compile(r"""\br'[^']*'|\br"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/""",
+                    re.IGNORECASE | re.DOTALL)
 
 
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
@@ -175,14 +180,16 @@ def run_sql(spark: SparkSession, text: str) -> DataFrame:
     The text is first analysed as a sub-query (``SELECT * FROM (...)``): only
     a query passes, so commands such as DROP or a CTE that inserts are
     refused before anything runs.  The original text is then run, which keeps
-    its ``ORDER BY``.  This guards against accidents; it is not a security
-    boundary.
+    its ``ORDER BY``.  Functions that call Java methods are refused too.  This
+    guards against accidents; it is not a security boundary.
     """
-    body = text.strip().rstrip(";")
-    if ";" in body or _FORBIDDEN.match(body):
+    bare = _QUIET.sub(lambda m: " " * len(m.group()), text)
+    end = len(bare.rstrip().rstrip(";"))
+    body, bare = text[:end], bare[:end]
+    if ";" in bare or _FORBIDDEN.match(bare) or _CALLS_JAVA.search(bare):
         raise PermissionError("only a single read-only query is allowed")
     try:
-        spark.sql(f"SELECT * FROM ({body}) AS q")
+        spark.sql(f"SELECT * FROM (\n{body}\n) AS q")
     except (AnalysisException, Exception) as exc:
         raise PermissionError(f"not a read-only query: {exc}") from exc
     return spark.sql(body)

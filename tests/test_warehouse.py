@@ -32,6 +32,8 @@ def test_load_twice_equals_once_and_restart(spark, sf001):
     "WITH x AS (SELECT 1) INSERT INTO fact_plant SELECT * FROM fact_plant",
     "SELECT 1; DROP TABLE fact_power",
     "CREATE TABLE t AS SELECT 1",
+    "SELECT reflect('java.lang.System', 'setProperty', 'a', 'b')",
+    "SELECT r'\\', `java_method`('java.lang.System', 'setProperty', 'a', 'b')",
 ])
 def test_run_sql_refuses_changes(spark, sf001, text):
     W.load_all(spark, sf001)
@@ -45,6 +47,11 @@ def test_run_sql_reads_views(spark, sf001):
     assert out.columns == ["inverter_id", "avg_pr"] and out.count() == 3
 
 
+@pytest.mark.parametrize("text", ["SELECT 'a;b' AS x", "SELECT 'a;b' AS x; -- done; over", "SELECT 'a;b' AS x -- last"])
+def test_run_sql_takes_semicolons_in_text_and_comments(spark, text):
+    assert W.run_sql(spark, text).first().x == "a;b"
+
+
 @pytest.mark.parametrize("n, shown, truncated", [(0, 0, None), (200, 200, False), (201, 200, True)])
 def test_preview_json_limits(spark, n, shown, truncated):
     df = spark.range(n).selectExpr("id", "CAST(NULL AS STRING) AS note",
