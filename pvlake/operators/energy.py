@@ -72,6 +72,8 @@ def energy_from_wide(monitoring: DataFrame, grain: str | None,
         name, fn = GRAINS[grain]
         keys.append(fn(parse_ts("timestamp")).alias(name))
         names.append(name)
+    else:  # no period needs the time, yet text that is no time must fail the job here too
+        monitoring = monitoring.where(F.col("timestamp").isNull() | parse_ts("timestamp").isNotNull())
     sums = [F.sum(qcol(i.p_ac_column)).alias(f"_e{n}") for n, i in enumerate(inverters)]
     agg = monitoring.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_slots"), *sums)
     long = agg.unpivot(names + ["n_slots"], [F.col(f"_e{n}").alias(i.inverter_id) for n, i in enumerate(inverters)],

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from pvlake.operators import energy as E
+from tests.builders import wide
 
 PLANT_SCHEMA = ("plant string, ts timestamp_ntz, irradiation_wm2 double, altitude_deg double, "
                 "dv_pct double, evu_pct double, plant_pac_kw double")
@@ -82,3 +83,12 @@ def test_daylight_yield_counts_repeated_slots(spark):
     dims = spark.createDataFrame([("P", "I", 1.0)], "plant string, inverter_id string, kwp double")
     row = E.daylight_specific_yield(power, plant, dims).first()
     assert row.daylight_kwh == 4 * 6.0 / 12       # 2 x 2 pairs
+
+
+def test_lifetime_energy_fails_on_text_that_is_no_time(spark):
+    rows = [("P", "2020.06.01 10:00", 12.0), ("P", None, 12.0)]
+    good = E.energy_from_wide(wide(spark, ["inv_01_02_003_p_ac_kw"], rows), None).select("kwh").collect()
+    assert [r.kwh for r in good] == [2.0]
+    bad = wide(spark, ["inv_01_02_003_p_ac_kw"], [*rows, ("P", "yesterday", 1.0)])   # made up for the test
+    with pytest.raises(Exception, match="yesterday"):
+        E.energy_from_wide(bad, None).select("kwh").collect()
