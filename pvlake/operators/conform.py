@@ -12,6 +12,8 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +121,10 @@ def fault_events(errors: DataFrame, monitoring: DataFrame) -> DataFrame:
     if not inverters:
         return errors.sparkSession.createDataFrame(
             [], "plant string, ts timestamp_ntz, inverter_id string, error_code bigint, op_state bigint")
-    timed = errors.withColumn("ts", parse_ts("timestamp"))
+    # Few rows report any fault, so the rest go before each row fans out; text that is no time still fails the job.
+    faulted = reduce(or_, [qcol(i.error_column) != 0 for i in inverters])
+    unread = F.col("timestamp").isNotNull() & parse_ts("timestamp").isNull()
+    timed = errors.where(faulted | unread).withColumn("ts", parse_ts("timestamp"))
     sources = {i.inverter_id: [i.error_column, i.state_column] for i in inverters}
     long = unpivot_columns(timed.select("plant", "ts", *[qcol(c) for cols in sources.values() for c in cols if c]),
                            ["plant", "ts"], sources, ["code", "state"], "inverter_id")

@@ -24,7 +24,7 @@ from pvlake.functions.columns import (
     safe_ratio,
     zero_if_null,
 )
-from pvlake.sources.wide import discover, qcol
+from pvlake.sources.wide import discover, qcol, resolve_channels
 
 SLOTS_PER_HOUR = 12
 SUNNY_DAY_KWH_M2 = 0.5
@@ -55,7 +55,7 @@ def energy(fact_power: DataFrame, grain: str | None) -> DataFrame:
 
 
 def energy_from_wide(monitoring: DataFrame, grain: str | None,
-                     inverter_ids: list[str] | None = None) -> DataFrame:
+                     inverter_ids: list[str] | None = None, sun: bool = False) -> DataFrame:
     """:func:`energy` computed on the wide export before melting.
 
     Each inverter column is summed per (plant[, period]) over the wide rows
@@ -63,6 +63,8 @@ def energy_from_wide(monitoring: DataFrame, grain: str | None,
     row per slot instead of one per slot and inverter (65 times fewer), and
     the period is derived once per slot.  Sums, NULL handling and slot counts
     are those of the melted form: a wide row yields one fact row per inverter.
+    With ``sun``, ``sun_kwh_m2`` is the plant's insolation in the period, as
+    :func:`insolation` gives it, summed in the same pass over the same rows.
     """
     inverters = [i for i in discover(monitoring.columns) if i.p_ac_column
                  and (inverter_ids is None or i.inverter_id in inverter_ids)]
@@ -75,10 +77,20 @@ def energy_from_wide(monitoring: DataFrame, grain: str | None,
     else:  # no period needs the time, yet text that is no time must fail the job here too
         monitoring = monitoring.where(F.col("timestamp").isNull() | parse_ts("timestamp").isNotNull())
     sums = [F.sum(qcol(i.p_ac_column)).alias(f"_e{n}") for n, i in enumerate(inverters)]
-    agg = monitoring.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_slots"), *sums)
-    long = agg.unpivot(names + ["n_slots"], [F.col(f"_e{n}").alias(i.inverter_id) for n, i in enumerate(inverters)],
+    shared = [F.count(F.lit(1)).alias("n_slots")]
+    if sun:
+        shared.append((F.sum(_plant_channel(monitoring, "irradiation_wm2")) / SLOTS_PER_HOUR / 1000).alias("sun_kwh_m2"))
+    agg = monitoring.groupBy(*keys).agg(*shared, *sums)
+    kept = ["n_slots", "sun_kwh_m2"][:len(shared)]
+    long = agg.unpivot(names + kept, [F.col(f"_e{n}").alias(i.inverter_id) for n, i in enumerate(inverters)],
                        "inverter_id", "p_sum")
-    return long.select("plant", "inverter_id", *names[1:], (F.col("p_sum") / SLOTS_PER_HOUR).alias("kwh"), "n_slots")
+    return long.select("plant", "inverter_id", *names[1:], (F.col("p_sum") / SLOTS_PER_HOUR).alias("kwh"), *kept)
+
+
+def _plant_channel(monitoring: DataFrame, alias: str):
+    """The export's column for a plant channel, NULL if it has none."""
+    source = {a: s for a, s, _ in resolve_channels(monitoring.columns)}[alias]
+    return (qcol(source) if source else F.lit(None)).cast("double")
 
 
 def insolation(fact_plant: DataFrame, grain: str) -> DataFrame:
@@ -89,6 +101,21 @@ def insolation(fact_plant: DataFrame, grain: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_slots"))
 
 
+def with_sun(period_energy: DataFrame, fact_plant: DataFrame, grain: str) -> DataFrame:
+    """(plant, inverter_id, period, kwh_raw, sun_raw); ``sun_raw`` is NULL without plant rows.
+
+    Energy from the wide export brings its insolation along; else it is joined.
+    """
+    _, period = _period(grain)
+    if "sun_kwh_m2" not in period_energy.columns:
+        sun = insolation(fact_plant, grain).select("plant", period, "sun_kwh_m2", F.lit(True).alias("has_plant_rows"))
+        period_energy = period_energy.join(sun, ["plant", period], "left")
+    else:
+        period_energy = period_energy.withColumn("has_plant_rows", F.col("plant").isNotNull() & F.col(period).isNotNull())
+    return period_energy.select("plant", "inverter_id", period, F.col("kwh").alias("kwh_raw"),
+                                F.when(F.col("has_plant_rows"), F.col("sun_kwh_m2")).alias("sun_raw"), "has_plant_rows")
+
+
 def performance_ratio(fact_power: DataFrame, fact_plant: DataFrame, dim_inverters: DataFrame,
                       grain: str = "month", sun_places: int = 1, sunny_only: bool = False,
                       period_energy: DataFrame | None = None) -> DataFrame:
@@ -102,12 +129,10 @@ def performance_ratio(fact_power: DataFrame, fact_plant: DataFrame, dim_inverter
     _, period = _period(grain)
     if period_energy is None:
         period_energy = energy(fact_power, grain)
-    kwh = period_energy.select("plant", "inverter_id", period, F.col("kwh").alias("kwh_raw"))
-    sun = insolation(fact_plant, grain).select("plant", period, F.col("sun_kwh_m2").alias("sun_raw"))
+    rows = with_sun(period_energy, fact_plant, grain).where("has_plant_rows")
     if sunny_only:
-        sun = sun.where(F.col("sun_raw") > SUNNY_DAY_KWH_M2)
-    caps = dim_inverters.select("plant", "inverter_id", "kwp")
-    joined = kwh.join(sun, ["plant", period]).join(caps, ["plant", "inverter_id"])
+        rows = rows.where(F.col("sun_raw") > SUNNY_DAY_KWH_M2)
+    joined = rows.join(dim_inverters.select("plant", "inverter_id", "kwp"), ["plant", "inverter_id"])
     return joined.select(
         "plant", "inverter_id", period,
         round_half_away("kwh_raw", 1).alias("kwh"),
@@ -155,7 +180,7 @@ def inverter_summary(fact_power: DataFrame, fact_plant: DataFrame, fault_events:
     """One row per nameplate: capacity, lifetime kWh, specific yield, average PR, fault hours.
 
     Lifetime energy and average monthly PR come from one pass: monthly energy
-    is left-joined to the plant's monthly insolation and the nameplate, so
+    meets the plant's monthly insolation, where there is any, and the nameplate, so
     every month adds to the lifetime sum while only months that have a PR
     (insolation and capacity present, as in :func:`monthly_pr`) enter the
     average.  The telemetry is therefore aggregated once, not once per figure.
@@ -163,11 +188,9 @@ def inverter_summary(fact_power: DataFrame, fact_plant: DataFrame, fault_events:
     lo, hi = PLAUSIBLE_PR
     if month_energy is None:
         month_energy = energy(fact_power, "month")
-    month = month_energy.select("plant", "inverter_id", "month", F.col("kwh").alias("kwh_raw"))
-    sun = insolation(fact_plant, "month").select("plant", "month", F.col("sun_kwh_m2").alias("sun_raw"))
     caps = dim_inverters.select("plant", "inverter_id", "kwp")
     pr = round_half_away(safe_ratio(safe_ratio("kwh_raw", "kwp"), F.col("sun_raw")), 3)
-    rows = (month.join(sun, ["plant", "month"], "left").join(caps, ["plant", "inverter_id"], "left")
+    rows = (with_sun(month_energy, fact_plant, "month").join(caps, ["plant", "inverter_id"], "left")
             .select("plant", "inverter_id", "kwh_raw", pr.alias("pr")))
     plausible = F.col("pr").isNotNull() & F.col("pr").between(lo, hi)
     per_inverter = rows.groupBy("plant", "inverter_id").agg(
@@ -199,11 +222,11 @@ def align_power_plant(fact_power: DataFrame, fact_plant: DataFrame,
             .select("plant", "ts", "inverter_id", "p_ac_kw", *plant_cols))
 
 
-def _wide_power(monitoring: DataFrame):
-    """(plant, ts, _p0.._pN) of the wide export and the inverter ids of the _p columns."""
+def _wide_power(monitoring: DataFrame, *others):
+    """(plant, ts, _p0.._pN, others) of the wide export and the inverter ids of the _p columns."""
     inverters = [i for i in discover(monitoring.columns) if i.p_ac_column]
     cols = [qcol(i.p_ac_column).alias(f"_p{n}") for n, i in enumerate(inverters)]
-    return monitoring.select("plant", parse_ts("timestamp").alias("ts"), *cols), [i.inverter_id for i in inverters]
+    return monitoring.select("plant", parse_ts("timestamp").alias("ts"), *cols, *others), [i.inverter_id for i in inverters]
 
 
 def align_from_wide(monitoring: DataFrame, fact_plant: DataFrame,
@@ -223,11 +246,17 @@ def align_from_wide(monitoring: DataFrame, fact_plant: DataFrame,
     return long.select("plant", "ts", "inverter_id", "p_ac_kw", *plant_cols)
 
 
-def daylight_energy_from_wide(monitoring: DataFrame, fact_plant: DataFrame) -> DataFrame:
-    """Daylight kWh per (plant, inverter_id) over power/plant pairs, summed on wide rows."""
-    wide, ids = _wide_power(monitoring)
-    sunlit = daylight(fact_plant).groupBy("plant", "ts").agg(F.count(F.lit(1)).alias("mult"))
-    sums = (wide.join(sunlit, ["plant", "ts"]).groupBy("plant")
+def daylight_energy_from_wide(monitoring: DataFrame) -> DataFrame:
+    """Daylight kWh per (plant, inverter_id) over power/plant pairs, summed on wide rows.
+
+    The export holds both sides of each pair, so a slot's pairs sum to its power
+    times its number of daylight rows, and no join is needed.
+    """
+    wide, ids = _wide_power(monitoring, _plant_channel(monitoring, "altitude_deg").alias("altitude_deg"))
+    slots = (wide.where(F.col("plant").isNotNull() & F.col("ts").isNotNull()).groupBy("plant", "ts")
+             .agg(F.count_if(F.col("altitude_deg") > 0).alias("mult"),
+                  *[F.sum(f"_p{n}").alias(f"_p{n}") for n in range(len(ids))]))
+    sums = (slots.where("mult > 0").groupBy("plant")
             .agg(*[F.sum(F.col(f"_p{n}") * F.col("mult")).alias(f"_p{n}") for n in range(len(ids))]))
     long = sums.unpivot(["plant"], [F.col(f"_p{n}").alias(i) for n, i in enumerate(ids)], "inverter_id", "p")
     return long.select("plant", "inverter_id", (F.col("p") / SLOTS_PER_HOUR).alias("daylight_kwh"))

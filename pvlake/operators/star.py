@@ -94,15 +94,16 @@ class Star:
             return self._stored["fact_power"].select("plant", "ts", "inverter_id", "p_ac_kw")
         return conform.fact_power(self.monitoring, channels=("p_ac_kw",))
 
-    def energy(self, grain: str | None) -> DataFrame:
+    def energy(self, grain: str | None, sun: bool = False) -> DataFrame:
         """kWh and slot count per (plant, inverter_id[, period]), see :func:`energy.energy`.
 
         From raw inputs it is aggregated on the wide rows before melting;
-        from stored tables it aggregates ``fact_power``.
+        from stored tables it aggregates ``fact_power``.  With ``sun``, the wide
+        rows also give the plant's insolation (see :func:`energy.with_sun`).
         """
         if "fact_power" in self._stored:
             return E.energy(self.power, grain)
-        return E.energy_from_wide(self.monitoring, grain)
+        return E.energy_from_wide(self.monitoring, grain, sun=sun)
 
     def aligned(self) -> DataFrame:
         """Each AC reading with every plant row of its slot (see ``align_power_plant``)."""
@@ -112,18 +113,18 @@ class Star:
 
     def daylight_specific_yield(self) -> DataFrame:
         daylight_kwh = None if "fact_power" in self._stored else E.daylight_energy_from_wide(
-            self.monitoring, self.fact_plant)
+            self.monitoring)
         return E.daylight_specific_yield(self.power, self.fact_plant, self.dim_inverters, daylight_kwh)
 
     def monthly_pr(self) -> DataFrame:
-        return E.monthly_pr(self.power, self.fact_plant, self.dim_inverters, self.energy("month"))
+        return E.monthly_pr(self.power, self.fact_plant, self.dim_inverters, self.energy("month", sun=True))
 
     def daily_pr(self) -> DataFrame:
-        return E.daily_pr(self.power, self.fact_plant, self.dim_inverters, self.energy("day_ts"))
+        return E.daily_pr(self.power, self.fact_plant, self.dim_inverters, self.energy("day_ts", sun=True))
 
     def inverter_summary(self) -> DataFrame:
         return E.inverter_summary(self.power, self.fact_plant, self.fault_events, self.dim_inverters,
-                                  self.energy("month"))
+                                  self.energy("month", sun=True))
 
     @cached_property
     def fact_plant(self) -> DataFrame:

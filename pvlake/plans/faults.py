@@ -10,6 +10,7 @@ from pvlake.functions.columns import (
     hex_to_code,
     lenient_number,
     month_date,
+    parse_ts,
     round_half_away,
 )
 from pvlake.operators import energy as E
@@ -17,9 +18,11 @@ from pvlake.operators import faults as FL
 from pvlake.operators.charts import chart_series
 from pvlake.operators.star import Star
 from pvlake.plans.performance import DEFAULT_INVERTER, DEFAULT_PLANT
+from pvlake.session import checkpoint_root
 from pvlake.sources import cells as C
 
 SLOT_HOURS = FL.SLOT_HOURS
+BROADCAST_PLANTS = 1_000_000
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
@@ -77,6 +80,19 @@ def fault_triage(spark: SparkSession, data_dir: str, plant: str = DEFAULT_PLANT,
     return out.orderBy(F.col("fault_hours").desc(), "error_code")
 
 
+def fault_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to do about each code that an inverter reported, with its severity, hours and last time seen.
+
+    Codes that no rule covers keep a NULL severity and action.
+    """
+    s = star(spark, data_dir)
+    seen = s.fault_events.groupBy("plant", "inverter_id", "error_code").agg(
+        (F.count(F.lit(1)) * SLOT_HOURS).alias("fault_hours"), F.max("ts").alias("last_seen"))
+    told = FL.one_listing_per_code(FL.classify_codes(s.dim_error_desc), ["hex", "description", "severity", "action"])
+    return seen.join(told, "error_code", "left").select(
+        "plant", "inverter_id", "error_code", "hex", "description", "severity", "action", "fault_hours", "last_seen")
+
+
 def top_faults_by_hours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Codes by fault hours; a code listed twice counts its rows twice (every listing joins)."""
     s = star(spark, data_dir)
@@ -166,8 +182,8 @@ def fault_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per inverter-day: energy, insolation, daylight hours curtailed and faulted, and a verdict."""
     s = star(spark, data_dir)
-    day = s.energy("day").select("plant", "inverter_id", "day", "kwh")
-    sun = E.insolation(s.fact_plant, "day").select("plant", "day", "sun_kwh_m2")
+    day = (E.with_sun(s.energy("day", sun=True), s.fact_plant, "day")
+           .select("plant", "inverter_id", "day", F.col("kwh_raw").alias("kwh"), F.col("sun_raw").alias("sun_kwh_m2")))
     daylight = s.fact_plant.where(F.col("altitude_deg") > 0)
     curtailed = (daylight.groupBy("plant", day_of("ts").alias("day"))
                  .agg((F.count_if(E.is_curtailed()) / 12.0).alias("curtailed_hours")))
@@ -175,8 +191,7 @@ def diagnose_production(spark: SparkSession, data_dir: str) -> DataFrame:
     faulted = (s.fault_events.join(daylight_slots, ["plant", "ts"], "left_semi")
                .groupBy("plant", "inverter_id", day_of("ts").alias("day"))
                .agg((F.count(F.lit(1)) / 12.0).alias("faulted_hours")))
-    out = (day.join(sun, ["plant", "day"], "left")
-           .join(curtailed, ["plant", "day"], "left")
+    out = (day.join(curtailed, ["plant", "day"], "left")
            .join(faulted, ["plant", "inverter_id", "day"], "left"))
     ch = F.coalesce("curtailed_hours", F.lit(0.0))
     fh = F.coalesce("faulted_hours", F.lit(0.0))
@@ -186,19 +201,26 @@ def diagnose_production(spark: SparkSession, data_dir: str) -> DataFrame:
                       ch.alias("curtailed_hours"), fh.alias("faulted_hours"), verdict.alias("verdict"))
 
 
+def _last_days(s: Star, days: int) -> Star:
+    """``s`` with only the export rows of each plant's last ``days`` days."""
+    checkpoint_root(s.spark)
+    last = (s.fact_plant.groupBy(F.col("plant").alias("_plant")).agg(F.to_date(F.max("ts")).alias("_last"))).checkpoint()
+    if last.count() <= BROADCAST_PLANTS:  # one narrow row per plant
+        last = F.broadcast(last)
+    day = F.to_date(parse_ts("timestamp"))
+    recent = (F.col("plant") == F.col("_plant")) & (day <= F.col("_last")) & (day > F.date_sub("_last", days))
+    return Star(s.spark, s.monitoring.join(last, recent, "left_semi"), s.errors.join(last, recent, "left_semi"),
+                s.workbook_cells, s.dictionary_cells)
+
+
 def dispatch_list(spark: SparkSession, data_dir: str, days: int = 7, poor_pr: float = 0.65) -> DataFrame:
     """Inverters with critical or warning faults, or mean daily PR below 0.65, in each plant's last 7 days."""
-    s = star(spark, data_dir)
-    as_of = s.fact_plant.groupBy("plant").agg(F.to_date(F.max("ts")).alias("as_of"))
-    in_window = (F.to_date("ts") <= F.col("as_of")) & (F.to_date("ts") > F.date_sub("as_of", days))
-    classified = FL.classify_faults(s.fault_events, s.dim_error_desc)
-    faults = (classified.join(as_of, "plant").where(in_window)
+    s = _last_days(star(spark, data_dir), days)
+    faults = (FL.classify_faults(s.fault_events, s.dim_error_desc)
               .groupBy("plant", "inverter_id")
               .agg((F.count_if(F.col("severity") == "critical") * SLOT_HOURS).alias("critical_hours"),
                    (F.count_if(F.col("severity") == "warning") * SLOT_HOURS).alias("warning_hours")))
-    dpr = s.daily_pr().withColumnRenamed("day", "ts")
-    pr = (dpr.join(as_of, "plant").where(in_window)
-          .groupBy("plant", "inverter_id").agg(F.avg("pr").alias("mean_pr")))
+    pr = s.daily_pr().groupBy("plant", "inverter_id").agg(F.avg("pr").alias("mean_pr"))
     out = faults.join(pr, ["plant", "inverter_id"], "full").select(
         "plant", "inverter_id",
         F.coalesce("critical_hours", F.lit(0.0)).alias("critical_hours"),

@@ -17,6 +17,7 @@ from pvlake.operators import conform
 from pvlake.operators.star import Star
 from pvlake.session import checkpoint_root, path_key, table_path
 from pvlake.sources.wide import MONITORING, read_table
+from pvlake.warehouse import new_version
 
 MONTHLY_PR_COLUMNS = ["plant", "inverter_id", "month", "kwh", "kwp", "sun_kwh_m2", "pr"]
 SPLIT_TS = "2021-01-01 00:00:00"
@@ -61,26 +62,30 @@ class MonthlyPrStore:
         # Re-running a batch replaces its own log folder, so it never counts twice.
         energy.write.mode("overwrite").parquet(f"{self.energy_log}/batch={batch_id}")
         sun.write.mode("overwrite").parquet(f"{self.sun_log}/batch={batch_id}")
-        touched = sun.select("plant", "month").unionByName(energy.select("plant", "month")).distinct()
-        all_e = self.spark.read.parquet(self.energy_log).join(touched, ["plant", "month"], "left_semi")
-        all_g = self.spark.read.parquet(self.sun_log).join(touched, ["plant", "month"], "left_semi")
+        # Both sums have a row for each month of the batch; the log's sums are far fewer than readings.
+        touched = self.spark.read.parquet(f"{self.sun_log}/batch={batch_id}").select("month").distinct()
+        all_e = self.spark.read.parquet(self.energy_log).join(touched, "month", "left_semi")
+        all_g = self.spark.read.parquet(self.sun_log).join(touched, "month", "left_semi")
         checkpoint_root(self.spark)
         fresh = _pr_from_sums(all_e, all_g, dim_inverters).checkpoint()
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("plant", "month").parquet(self.table))
+         .partitionBy("month").parquet(self.table))
 
     def read(self) -> DataFrame:
-        schema = ("inverter_id string, kwh double, kwp double, sun_kwh_m2 double, pr double, "
-                  "plant string, month timestamp_ntz")
+        schema = ("plant string, inverter_id string, kwh double, kwp double, sun_kwh_m2 double, pr double, "
+                  "month timestamp_ntz")
         return self.spark.read.schema(schema).parquet(self.table).select(*MONTHLY_PR_COLUMNS)
 
 
 def refresh_monthly_pr_incremental(spark: SparkSession, data_dir: str, split: str = SPLIT_TS) -> DataFrame:
-    """Store monthly PR from rows before ``split``, then merge the later rows as a second batch."""
+    """Store monthly PR from rows before ``split``, then merge the later rows as a second batch.
+
+    Each call stores a new version, so nothing of an earlier input stays.
+    """
     s = Star.from_dir(spark, data_dir)
     ts = parse_ts("timestamp")
     cut = F.lit(split).cast("timestamp_ntz")
-    store = MonthlyPrStore(spark, f"monthly_pr_incremental-{path_key(data_dir)}")
+    store = MonthlyPrStore(spark, f"monthly_pr_incremental-{path_key(data_dir)}/version-{new_version()}")
     store.merge("initial", s.monitoring.where(ts < cut), s.dim_inverters)
     store.merge("second", s.monitoring.where(~(ts < cut)), s.dim_inverters)
     return store.read()

@@ -118,21 +118,22 @@ def clean_ticket_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ query surface
+# These read the latest stored load of the inputs and load them only if there is none.
 
 def _loaded(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    tables = W.load_tables(spark, data_dir)
+    tables = W.current_tables(spark, data_dir)
     views = W.publish_views(Star.from_tables(spark, tables))
     return tables, views
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, then audit the tables: rows, duplicate grain keys, total kWp, tariff range."""
+    """Audit the stored tables: rows, duplicate grain keys, total kWp, tariff range."""
     tables, _ = _loaded(spark, data_dir)
     return W.load_audit(tables)
 
 
 def describe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, then list every table and view with its columns, types and row count."""
+    """List every stored table and view with its columns, types and row count."""
     tables, views = _loaded(spark, data_dir)
     return W.describe_catalog(tables, views)
 
@@ -148,11 +149,19 @@ LIMIT 5
 
 
 def run_readonly_sql(spark: SparkSession, data_dir: str, text: str = WORST_BY_PR_SQL) -> DataFrame:
-    """Load, then run read-only SQL over the tables and views."""
+    """Run read-only SQL over the stored tables and their views."""
     _loaded(spark, data_dir)
     return W.run_sql(spark, text)
 
 
+MONTHS_BY_PR_SQL = "SELECT * FROM v_inverter_month_pr ORDER BY pr DESC NULLS LAST, plant, inverter_id, month"
+
+
+def preview_sql(spark: SparkSession, data_dir: str, text: str = MONTHS_BY_PR_SQL) -> DataFrame:
+    """First 200 rows of any read-only SQL result as JSON records, with its total and a cut flag."""
+    return W.preview_json(run_readonly_sql(spark, data_dir, text))
+
+
 def preview_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 200 monthly-PR rows as JSON records with the total and a cut flag."""
     s = star(spark, data_dir)

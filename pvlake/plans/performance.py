@@ -238,15 +238,14 @@ def month_over_month_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant-level daily energy, capacity, insolation and PR."""
     s = star(spark, data_dir)
-    day = s.energy("day")
+    day = E.with_sun(s.energy("day", sun=True), s.fact_plant, "day")
     plates = s.dim_inverters.select("plant", "inverter_id", F.lit(True).alias("_named"))
     plant_kwp = s.dim_inverters.groupBy("plant").agg(F.sum("kwp").alias("plant_kwp"))
-    sun = E.insolation(s.fact_plant, "day").select("plant", "day", "sun_kwh_m2")
     per_day = (day.join(plates, ["plant", "inverter_id"], "left")
                .groupBy("plant", "day")
-               .agg(F.sum(F.when(F.col("_named"), F.col("kwh"))).alias("kwh"),
-                    F.sum("kwh").alias("all_kwh")))
-    out = per_day.join(plant_kwp, "plant", "left").join(sun, ["plant", "day"], "left")
+               .agg(F.sum(F.when(F.col("_named"), F.col("kwh_raw"))).alias("kwh"),
+                    F.sum("kwh_raw").alias("all_kwh"), F.max("sun_raw").alias("sun_kwh_m2")))
+    out = per_day.join(plant_kwp, "plant", "left")
     # PR is unknown where any of its three inputs is missing or 0.
     pr = F.when(F.col("kwh") != 0, safe_ratio(safe_ratio("kwh", "plant_kwp"), F.col("sun_kwh_m2")))
     return out.select("plant", "day", "kwh", "all_kwh", "plant_kwp", "sun_kwh_m2", pr.alias("plant_pr"))

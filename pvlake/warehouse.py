@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pvlake.operators.star import SCHEMAS, TABLES, Star
-from pvlake.session import table_path
+from pvlake.session import path_key, table_path
 from pvlake.sources.cells import detect_date_header
+from pvlake.sources.wide import DICTIONARY_CELLS, ERRORS, MONITORING, WORKBOOK_CELLS
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ LAYOUT: dict[str, tuple[list[str], list[str]]] = {
 }
 
 PUBLISHED = "published_versions"
+PUBLISHED_SCHEMA = "table_name string, version string, inputs string"
 
 
 class LoadStopped(RuntimeError):
@@ -68,9 +70,12 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, version: str | No
     return _read_version(spark, name, made, df.schema)
 
 
-def publish_version(spark: SparkSession, names: list[str], version: str) -> None:
-    """Make a version of these tables the current one, all at once, by a single committed write."""
-    (spark.createDataFrame([(name, version) for name in names], "table_name string, version string")
+def publish_version(spark: SparkSession, names: list[str], version: str, inputs: str | None = None) -> None:
+    """Make a version of these tables the current one, all at once, by a single committed write.
+
+    ``inputs`` is the state of the raw inputs that a whole load read, see :func:`input_state`.
+    """
+    (spark.createDataFrame([(name, version, inputs) for name in names], PUBLISHED_SCHEMA)
      .coalesce(1).write.mode("append").parquet(table_path(spark, PUBLISHED)))
 
 
@@ -89,13 +94,35 @@ def _read_version(spark: SparkSession, name: str, version: str, schema) -> DataF
 
 def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
     """The current version of a stored table, with its declared column order and types."""
-    published = spark.read.schema("table_name string, version string").parquet(table_path(spark, PUBLISHED))
+    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path(spark, PUBLISHED))
     version = published.where(F.col("table_name") == name).agg(F.max("version")).first()[0]
     if version is None:
         raise LookupError(f"table {name} was never loaded")
     return _read_version(spark, name, version, schema if schema is not None else SCHEMAS.get(name))
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes whenever a file of the raw inputs comes, goes or is rewritten."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in (MONITORING, ERRORS, WORKBOOK_CELLS, DICTIONARY_CELLS)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime")  # the files' content is not read
+    n, marks = files.agg(F.count(F.lit(1)), F.bit_xor(mark)).first()
+    return f"{path_key(data_dir)}-{n}-{marks}"
+
+
+def current_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The latest stored load of these inputs as they are now; they are loaded if there is none."""
+    state = input_state(spark, data_dir)
+    try:
+        version = (spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path(spark, PUBLISHED))
+                   .where(F.col("inputs") == state).agg(F.max("version")).first()[0])
+    except AnalysisException:  # nothing was ever stored
+        version = None
+    if version is None:
+        return load_tables(spark, data_dir)
+    return {name: _read_version(spark, name, version, SCHEMAS[name]) for name in TABLES}
+
+
 def stored_star(spark: SparkSession) -> Star:
     """The stored tables as a :class:`Star` (fails if a table was never loaded)."""
     return Star.from_tables(spark, {t: read_stored(spark, t) for t in TABLES})
@@ -141,6 +168,7 @@ def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = Non
     once (Spark runs the jobs side by side); ``stop_after`` stops on purpose
     after that many tables, one at a time (restart tests).
     """
+    inputs = input_state(spark, data_dir)
     source = Star.from_dir(spark, data_dir)
     for workbook in missing_date_headers(source):
         log.warning("tariff workbook without a date row, skipped: %s", workbook)
@@ -153,7 +181,7 @@ def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = Non
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(store_table, spark, df, name, version) for name, df in plans.items()}
         stored = {name: f.result() for name, f in futures.items()}
-    publish_version(spark, TABLES, version)
+    publish_version(spark, TABLES, version, inputs)
     publish_views(Star.from_tables(spark, stored))
     return stored
 
@@ -195,19 +223,22 @@ def run_sql(spark: SparkSession, text: str) -> DataFrame:
     return spark.sql(body)
 
 
-def preview_json(result: DataFrame, order_by: list[str], limit: int = 200) -> DataFrame:
+def preview_json(result: DataFrame, order_by: list[str] | None = None, limit: int = 200) -> DataFrame:
     """First ``limit`` rows in order as JSON records, with the total and a cut flag.
 
+    Without ``order_by`` the rows keep the order that ``result`` itself has.
+
     Only ``limit`` rows are ever sorted together (top-k per partition, then
     merged); the total is a scalar sub-query over the whole result.
     """
     total = result.select(F.count(F.lit(1))).scalar()
-    head = result.orderBy(*order_by).limit(limit)
+    head = (result.orderBy(*order_by) if order_by else result).limit(limit)
     record = F.to_json(F.struct(*[F.col(c) for c in result.columns]),
                        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
                         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"})
-    w = Window.orderBy(*order_by)
-    return head.select(F.row_number().over(w).cast("int").alias("row_no"), record.alias("record"),
+    placed = head.select(record.alias("record"), F.monotonically_increasing_id().alias("_place"))
+    w = Window.orderBy("_place")
+    return placed.select(F.row_number().over(w).cast("int").alias("row_no"), "record",
                        total.cast("long").alias("total_rows"), (total > limit).alias("truncated"))
 
 

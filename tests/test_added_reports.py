@@ -6,7 +6,7 @@ import math
 import statistics
 
 from pvlake.operators.star import Star
-from pvlake.plans import analytics, performance, quality
+from pvlake.plans import analytics, faults, performance, quality
 from tests.test_runs_tariffs import brute_runs
 
 
@@ -38,3 +38,12 @@ def test_ticket_resolution_counts_and_means(spark, sf01):
         if closed:
             assert math.isclose(r.mean_hours, statistics.fmean(closed), rel_tol=1e-9)
             assert r.median_hours in closed and r.max_hours == max(closed)
+
+
+def test_fault_actions_cover_every_reported_fault(spark, sf001):
+    rows = faults.fault_actions(spark, sf001).collect()
+    reported = faults.classify_faults(spark, sf001)
+    assert abs(sum(r.fault_hours for r in rows) * 12 - reported.count()) < 1e-6
+    assert len(rows) == reported.select("plant", "inverter_id", "error_code").distinct().count()
+    assert all((r.severity is None) == (r.action is None) for r in rows)
+    assert all("DC insulation" in r.action for r in rows if r.hex == "0A0013")

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from pvlake.operators import energy as E
+from pvlake.operators.star import Star
 from tests.builders import wide
 
 PLANT_SCHEMA = ("plant string, ts timestamp_ntz, irradiation_wm2 double, altitude_deg double, "
@@ -92,3 +93,11 @@ def test_lifetime_energy_fails_on_text_that_is_no_time(spark):
     bad = wide(spark, ["inv_01_02_003_p_ac_kw"], [*rows, ("P", "yesterday", 1.0)])   # made up for the test
     with pytest.raises(Exception, match="yesterday"):
         E.energy_from_wide(bad, None).select("kwh").collect()
+
+
+def test_monthly_and_daily_pr_read_the_telemetry_once(spark, sf001, capsys):
+    star = Star.from_dir(spark, sf001)
+    for report in (star.monthly_pr(), star.daily_pr()):
+        report.explain()
+        scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "timestamp#" in line]
+        assert len(scans) == 1

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -77,3 +79,22 @@ def test_stopped_load_stays_invisible(spark):
     W.store_table(spark, table, "trial")
     W.store_table(spark, table.limit(1), "trial", version=W.new_version())
     assert W.read_stored(spark, "trial").count() == 3
+
+
+def test_stored_load_serves_until_its_inputs_change(spark, sf001, tmp_path, monkeypatch):
+    data_dir = shutil.copytree(sf001, tmp_path / "inputs")
+    want = {name: df.count() for name, df in W.current_tables(spark, str(data_dir)).items()}
+
+    def loaded_again(*_):
+        raise RuntimeError("loaded again")
+
+    monkeypatch.setattr(W, "load_tables", loaded_again)
+    assert {name: df.count() for name, df in W.current_tables(spark, str(data_dir)).items()} == want
+    os.utime(data_dir / "dictionary_cells.parquet", (1, 1))
+    with pytest.raises(RuntimeError, match="loaded again"):
+        W.current_tables(spark, str(data_dir))
+
+
+def test_preview_keeps_the_order_of_the_result(spark):
+    rows = W.preview_json(spark.range(5).orderBy("id", ascending=False), limit=2).collect()
+    assert [(r.row_no, json.loads(r.record)["id"], r.total_rows, r.truncated) for r in rows] == [(1, 4, 5, True), (2, 3, 5, True)]
