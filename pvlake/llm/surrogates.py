@@ -63,8 +63,8 @@ PATTERNS = {  # earlier kinds win where two overlap
     "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)", re.A),
 }
 _GENDER_OF_TITLE = {t: g for g, ts in TITLES.items() for t in ts}
-_HINTS = {*_GENDER_OF_TITLE, *GENDER}
-_HINT = re.compile(r"@|\d")
+# Every match of a pattern holds a word in which this is found.
+_HINT = re.compile(rf"@|\d|\b(?:{'|'.join([*_GENDER_OF_TITLE, *GENDER])})\b")
 
 
 def script_of(word: str) -> str:
@@ -215,7 +215,7 @@ def entities_of(docs: DataFrame, text: str = "text") -> DataFrame:
             texts = batch.column(2)
             # A word decides whether its text is searched, so each distinct word is looked at once.
             offsets, codes, vocabulary = split_words(texts)
-            hint = np.fromiter((bool(_HINT.search(w)) or w.strip(".,;:()\"'") in _HINTS for w in vocabulary), bool, len(vocabulary))
+            hint = np.fromiter((_HINT.search(w) is not None for w in vocabulary), bool, len(vocabulary))
             hinted = np.concatenate(([0], np.cumsum(hint[codes])))
             rows, found = [], []
             for i in np.flatnonzero(hinted[offsets[1:]] > hinted[offsets[:-1]]):

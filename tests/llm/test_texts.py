@@ -107,6 +107,13 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert out[1].text is None and out[2].text == ""
 
 
+def test_names_are_found_next_to_any_punctuation(spark):
+    # People made up for the test.
+    rows = [(i, t) for i, t in enumerate(["“Mr. Smith left", "[Mrs Smith]", "so—Mr Smith", "Dr.\xa0Smith", "‘James Smith’", "«Frau Smith»"])]
+    out = surrogates.replace_personal_data(table(spark, rows), b"k").collect()
+    assert len(out) == len(rows) and not [r.text for r in out if "Smith" in r.text]
+
+
 def test_names_never_share_a_surrogate(spark):
     names = spark.createDataFrame([("ip", f"1.2.3.{i}") for i in range(10)], "kind string, name string")
     made = [r.surrogate for r in surrogates.distinct_surrogates(names, b"k").collect()]
