@@ -67,6 +67,10 @@ _GENDER_OF_TITLE = {t: g for g, ts in TITLES.items() for t in ts}
 _HINT = re.compile(rf"@|\d|\b(?:{'|'.join([*_GENDER_OF_TITLE, *GENDER])})\b")
 
 
+# Country codes have one digit, two, or else three.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
+
+
 def script_of(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 
@@ -123,10 +127,19 @@ def identity(kind: str, value: str) -> str:
     if kind == "email":
         return value.lower()
     if kind in ("card", "phone", "iban", "ssn"):
-        return re.sub(r"[^0-9A-Za-z]", "", value)
+        return "+" * (kind == "phone" and value[0] == "+") + re.sub(r"[^0-9A-Za-z]", "", value)
     return value
 
 
+def named_entities(text: str | None) -> list[dict]:
+    """:func:`find_entities` with each one's identity as ``name``; that of a given name is the whole person's, "James Smith"."""
+    out = [dict(start=a, end=b, kind=k, value=v, name=identity(k, v)) for a, b, k, v in find_entities(text)]
+    for one, following in zip(out, out[1:]):
+        if one["kind"].startswith("given") and following["kind"].startswith("surname"):
+            one["name"] += f" {following['value']}"
+    return out
+
+
 class _Draw:
     """Keyed pseudo-random choices for one entity and attempt."""
 
@@ -157,7 +170,7 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
     """The replacement for the entity ``name`` (as :func:`identity` gives it); each ``attempt`` gives another.
 
     From the eighth attempt on the format widens by a character, so that kinds
-    with few values do not run out.
+    with few values do not run out; given names become double names from the third on.
     """
     draw, wide = _Draw(key, kind, name, attempt), attempt // 8
     if kind == "email":
@@ -178,26 +191,24 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
     if kind == "iban":
         return _iban_checked(name[:4] + draw.like(name[4:] + "0" * wide))
     if kind in ("phone", "ssn"):
-        return draw.like(name + "0" * wide)
+        code = _COUNTRY.match(name)[0] if name[0] == "+" else ""
+        return code + draw.like(name[len(code):] + "0" * wide)
     part, gender = kind.split(":")
     script = script_of(name)
     side = gender if gender in "mf" else "mf"[draw.below(2)]
-    if part == "given" and not wide:
-        names = [n for n in GIVEN[script, side] if n != name]
-        return names[draw.below(len(names))]
+    if part == "given":
+        own = re.split("[- ]", name)
+        names = [n for n in GIVEN[script, side] if n not in own]
+        return "-".join(names[draw.below(len(names))] for _ in range(1 + attempt // 3))
     made = "".join(SYLLABLES[script][draw.below(len(SYLLABLES[script]))] for _ in range(3 + wide)) + ENDINGS[script][side == "f"]
     return made.capitalize()
 
 
 def fitted(kind: str, made: str, value: str) -> str:
-    """The surrogate in the dress of one mention: its punctuation, country code and capitals."""
+    """The surrogate in the dress of one mention: its punctuation and capitals."""
     if kind in ("card", "phone", "iban", "ssn"):
-        rest = iter(made)
-        out = "".join(next(rest, "") if c.isalnum() else c for c in value) + "".join(rest)
-        if kind == "phone" and value[0] == "+":
-            code = re.match(r"\+\d+", value)[0] if re.match(r"\+\d{1,3}\D", value) else value[:2]
-            out = code + out[len(code):]
-        return out
+        rest = iter(made.lstrip("+"))
+        return "".join(next(rest, "") if c.isalnum() else c for c in value) + "".join(rest)
     return made.upper() if len(value) > 1 and value.isupper() and ":" in kind else made
 
 
@@ -219,10 +230,10 @@ def entities_of(docs: DataFrame, text: str = "text") -> DataFrame:
             hinted = np.concatenate(([0], np.cumsum(hint[codes])))
             rows, found = [], []
             for i in np.flatnonzero(hinted[offsets[1:]] > hinted[offsets[:-1]]):
-                entities = find_entities(texts[i].as_py())
+                entities = named_entities(texts[i].as_py())
                 if entities:
                     rows.append(i)
-                    found.append([dict(start=a, end=b, kind=k, value=v, name=identity(k, v)) for a, b, k, v in entities])
+                    found.append(entities)
             yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(rows, pa.int64())) for c in (0, 1)] + [pa.array(found, kind)],
                                              names=["_key", "_key2", "entities"])
 
@@ -234,8 +245,10 @@ def distinct_surrogates(entities: DataFrame, key: bytes, rounds: int = 64) -> Da
     """(kind, name, surrogate) for a table of distinct (kind, name).
 
     No two names of a kind share a surrogate, and none is another entity's
-    original.  Names that clash draw again, round by round; the first name in
-    order keeps what it has, and settled names are never changed.
+    original.  Given names are few, so theirs differ among people of one surname
+    only, whose own surrogate tells them from all others.  Names that clash draw
+    again, round by round; the first name in order keeps what it has, and settled
+    names are never changed.
     """
     def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -243,17 +256,16 @@ def distinct_surrogates(entities: DataFrame, key: bytes, rounds: int = 64) -> Da
             yield frame
 
     # Names compete across genders: a surrogate must not name both a man and a woman of the originals.
-    family = F.split("kind", ":")[0]
+    family = F.concat(F.split("kind", ":")[0], F.regexp_extract("name", " .*", 0))
     originals = entities.select(family.alias("_family"), F.col("name").alias("surrogate")).distinct()
     settled, open_ = None, entities.withColumn("attempt", F.lit(0))
     for _ in range(rounds):
         drawn = stored(open_.select("kind", "name", "attempt").mapInPandas(draw, "kind string, name string, attempt int, surrogate string")
                        .withColumn("_family", family))
         first = F.row_number().over(Window.partitionBy("_family", "surrogate").orderBy("name", "kind")) == 1
-        # Given names are few by nature: their surrogates may repeat, surnames tell people apart.
-        judged = drawn.withColumn("_first", first | (F.col("_family") == "given"))
+        judged = drawn.withColumn("_first", first)
         taken = originals if settled is None else originals.unionByName(settled.select("_family", "surrogate"))
-        taken = taken.where("_family <> 'given'").distinct().withColumn("_taken", F.lit(True))
+        taken = taken.distinct().withColumn("_taken", F.lit(True))
         judged = stored(judged.join(taken, ["_family", "surrogate"], "left")
                         .withColumn("_ok", F.col("_first") & F.col("_taken").isNull()).drop("_first", "_taken"))
         good = judged.where("_ok").select("kind", "name", "surrogate", "_family")

@@ -120,6 +120,15 @@ def test_names_never_share_a_surrogate(spark):
     assert len(set(made)) == 10 and not set(made) & {f"1.2.3.{i}" for i in range(10)}
 
 
+def test_people_and_phones_stay_distinct(spark):
+    # People and phone numbers made up for the test.
+    given = [a + b for a in ("Al", "Be", "Cor", "Da", "El") for b in ("an", "bert", "co", "din", "fons")]
+    rows = [(i, f"Mr {name} Smith") for i, name in enumerate(given)] + [(30 + i, f"+420 {i:04d} 1") for i in range(1500)]
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(table(spark, rows), b"k").collect()}
+    assert len(set(out.values())) == len(rows)
+    assert len({out[i].split()[2] for i in range(25)}) == 1 and all(out[30 + i].startswith("+420 ") for i in range(1500))
+
+
 def test_guess_costs_order_made_up_passwords():
     cost = secrets.guess_cost
     assert cost("password") < cost("summer2021") < cost("aB3$kq9!vT") and cost("qwertyuiop") < 4 and cost("a" * 5000) < 8
