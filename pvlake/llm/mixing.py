@@ -1,21 +1,21 @@
 """Rates at which to repeat or drop documents so that a corpus's domains reach target shares.
 
 A document belongs to every domain to some degree: a classifier that learns from
-labelled documents gives its posteriors.  Nonnegative rates are then fitted by
-projected gradient steps so that the expected tokens of each domain match the
-targets.  A step needs one sum over the corpus per domain, and a document's rate
-follows from its posteriors and the list of steps, so no rates are kept between
-steps.
+labelled documents gives its posteriors.  Nonnegative rates are then fitted, as
+close to 1 as possible, so that the expected tokens of each domain match the
+targets.  A document's rate follows from its posteriors and one pull per domain,
+so the fit is a search for a few numbers, by Newton steps of one pass each.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import join_measured, read_table, stored, with_fields
@@ -30,7 +30,11 @@ FEATURES = 1 << 15
 ROUNDS = 60
 #: Standard deviations from chance below which a word tells nothing about a domain.
 DOUBT = 3.0
-STEPS, TOLERANCE, SCARCE = 16, 1e-3, 1e-2
+#: Misfit that is let be, as a share of a domain's own tokens.
+TOLERANCE = 1e-3
+#: How far a domain may pull the rate of its documents down or up.  At 2, those that more likely than not belong
+#: to an unwanted domain go; a domain that the corpus hardly has repeats its documents ten times at most.
+DOWN, UP = 2.0, 9.0
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,61 +130,77 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     return rows.mapInArrow(score, with_fields(rows.drop(text).schema, "tokens bigint, posteriors array<double>"))
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """The rate after these steps from 1, none of them going below 0."""
-    if not steps:
-        return F.lit(1.0)
-    moves = F.array(*[F.array(*map(F.lit, map(float, s))) for s in steps])
-    along = lambda u: sum(F.get("posteriors", F.lit(i)) * F.get(u, F.lit(i)) for i in range(len(DOMAINS)))
-    return F.aggregate(moves, F.lit(1.0), lambda rate, u: F.greatest(F.lit(0.0), rate - along(u)))
-
+def _sums(scored: DataFrame, tries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of pulls: tokens by squared rate, each domain's expected tokens, and how these fall with each pull."""
+    n = len(DOMAINS)
 
-def _expected_tokens(scored: DataFrame, steps: list[list[float]]) -> np.ndarray:
-    """Each domain's expected tokens at the rates after these steps."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(DOMAINS))
+        total = np.zeros((len(tries), 1 + n + n * n))
         for batch in batches:
-            chances = batch.column(1).flatten().to_numpy().reshape(-1, len(DOMAINS))
-            rate = np.ones(len(chances))
-            for step in steps:
-                rate = np.maximum(0.0, rate - chances @ np.array(step))
-            total += (rate * batch.column(0).to_numpy()) @ chances
-        yield pa.RecordBatch.from_arrays([pa.array([t]) for t in total], names=DOMAINS)
-
-    sums = scored.select("tokens", "posteriors").mapInArrow(add, ", ".join(f"{d} double" for d in DOMAINS))
-    return np.array(sums.agg(*[F.sum(d) for d in DOMAINS]).first())
-
-
-def mixing_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """``scored`` with ``rate``: how often each document should appear, on average.
-
-    ``scored`` is a stored table with tokens and posteriors.  The fit minimises
-    the squared misfits of the domains' expected tokens, each relative to its
-    domain's weight in the corpus.  A domain the corpus hardly has cannot reach
-    its target and must not pull up all others, so ``SCARCE`` bounds that weight.
+            tokens, chances = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(-1, n)
+            for sums, pulls in zip(total, tries):
+                rate = np.maximum(0.0, 1 - chances @ pulls)
+                sums[0] += tokens @ rate ** 2
+                sums[1:1 + n] += (tokens * rate) @ chances
+                sums[1 + n:] += ((chances * (tokens * (rate > 0))[:, None]).T @ chances).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], names=["place", "part"])
+
+    found = scored.select("tokens", "posteriors").mapInArrow(add, "place int, part double").groupBy("place").agg(F.sum("part")).collect()
+    out = np.zeros(len(tries) * (1 + n + n * n))
+    for place, value in found:
+        out[place] = value
+    out = out.reshape(len(tries), -1)
+    return out[:, 0], out[:, 1:1 + n], out[:, 1 + n:].reshape(-1, n, n)
+
+
+def _newton_step(pulls: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """Where the quadratic model is least within the bounds: for some set of pulls at a bound, the others solve it."""
+    best, least = pulls, 0.0
+    for held in itertools.product((None, -UP, DOWN), repeat=len(pulls)):
+        free = np.array([h is None for h in held])
+        move = np.array([0.0 if h is None else h for h in held]) - np.where(free, 0.0, pulls)
+        if free.any():
+            move[free] = np.linalg.lstsq(curve[np.ix_(free, free)], -(slope + curve @ move)[free], rcond=1e-12)[0]
+        to = np.clip(pulls + move, -UP, DOWN)
+        value = slope @ (to - pulls) + (to - pulls) @ curve @ (to - pulls) / 2
+        if value < least:
+            best, least = to, value
+    return best
+
+
+def domain_pulls(scored: DataFrame, targets: dict[str, float] = TARGETS) -> np.ndarray:
+    """The pull of each domain, with which a document's rate is 1 less its posteriors times the pulls, or 0.
+
+    These rates are the closest to 1, by squares weighted by tokens, that meet the
+    targets.  Where a target is out of reach, as posteriors are never quite 0,
+    its domain's pull ends at its bound.  How common a domain is makes no
+    difference to what becomes of its documents.
     """
-    n = len(DOMAINS)
-    share = lambda i: F.get("posteriors", F.lit(i))
-    products = [F.sum(F.col("tokens") * share(i) * share(j)) for i in range(n) for j in range(n)]
-    row = scored.agg(*products, *[F.sum(F.col("tokens") * share(i)) for i in range(n)]).first()
-    curve, now = np.array([x or 0.0 for x in row[:n * n]]).reshape(n, n), np.array([x or 0.0 for x in row[n * n:]])
+    pulls = np.zeros((1, len(DOMAINS)))
+    squares, now, curve = (x[0] for x in _sums(scored, pulls))
+    pulls = pulls[0]
     if not now[0]:
-        return scored.withColumn("rate", F.lit(1.0))
-    goal = np.array([targets[d] for d in DOMAINS]) * now[0] / targets[DOMAINS[0]]
-    weight = 1 / np.maximum(np.diag(curve), SCARCE * now.sum())
-    root = np.sqrt(weight)
-    pace = 1 / np.linalg.eigvalsh(root[:, None] * curve * root)[-1]
-    steps: list[list[float]] = []
-    last = np.inf
-    for _ in range(STEPS):
+        return pulls
+    own, goal = now, np.array([targets[d] for d in DOMAINS]) * now[0] / targets[DOMAINS[0]]
+    cost = squares / 2
+    while True:
         misfit = now - goal
-        size = float((weight * misfit ** 2).sum())
-        if np.abs(misfit).max() <= TOLERANCE * goal.sum() or size > 0.98 * last:
-            break  # reached, or as close as posteriors that are never quite 0 allow
-        last = size
-        steps.append((pace * weight * misfit).tolist())
-        now = _expected_tokens(scored, steps)
-    return scored.withColumn("rate", _rate(steps))
+        settled = (np.abs(misfit) <= TOLERANCE * own) | ((misfit > 0) & (pulls >= DOWN)) | ((misfit < 0) & (pulls <= -UP))
+        if settled.all():
+            return pulls
+        tries = pulls + np.outer(0.5 ** np.arange(6), _newton_step(pulls, -misfit, curve) - pulls)
+        squares, sums, curves = _sums(scored, tries)
+        costs = squares / 2 + tries @ goal
+        best = int(np.argmin(costs))
+        if not costs[best] < cost:
+            return pulls  # as close as numbers of this precision get
+        pulls, cost, now, curve = tries[best], costs[best], sums[best], curves[best]
+
+
+def mixing_rates(scored: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+    """``scored``, a stored table with tokens and posteriors, with ``rate``: how often each document should appear, on average."""
+    pulled = sum(F.get("posteriors", F.lit(i)) * float(p) for i, p in enumerate(domain_pulls(scored, targets)))
+    return scored.withColumn("rate", F.greatest(F.lit(0.0), 1 - pulled))
 
 
 def with_copies(rated: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:

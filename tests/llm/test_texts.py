@@ -171,6 +171,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed(table(spark, ODD), labels.limit(0)).count() == len(ODD)
 
 
+def test_rare_toxic_documents_go_as_common_ones_do(spark):
+    for toxic in (1, 2, 100):
+        rows = [(1000, [0.0, 0.0, 1.0])] * toxic + [(1000, [0.0, 1.0, 0.0])] * 60 + [(1000, [1.0, 0.0, 0.0])] * 940
+        rates = {tuple(r.posteriors): r.rate for r in mixing.mixing_rates(spark.createDataFrame(rows, "tokens long, posteriors array<double>")).collect()}
+        assert rates[0.0, 0.0, 1.0] < 0.01 and isclose(rates[1.0, 0.0, 0.0], 1, abs_tol=0.01)
+        assert isclose(60 * rates[0.0, 1.0, 0.0], 940 * 3 / 97, rel_tol=0.01)
+
+
 def test_words_split_on_ascii_white_space_only():
     offsets, codes, vocabulary = words.split_words(pa.array([" a\x0bb\xa0c ", None, "", "a"]))
     assert offsets.tolist() == [0, 2, 2, 2, 3] and [vocabulary[c] for c in codes] == ["a", "b\xa0c", "a"]
