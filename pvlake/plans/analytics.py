@@ -21,6 +21,7 @@ from pvlake.operators import conform
 from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
 from pvlake.operators.runs import runs
+from pvlake.operators.slots import loss_breakdown, slot_gaps, training_sums
 from pvlake.operators.star import Star
 from pvlake.session import checkpoint_root
 from pvlake.warehouse import store_table
@@ -116,26 +117,8 @@ def pr_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ models
 
-def training_pairs(s: Star) -> DataFrame:
-    """Clean daylight pairs: not curtailed, not faulted, all inputs present."""
-    pairs = s.aligned()
-    curtailed = (F.col("dv_pct") < 100) | (F.col("evu_pct") < 100)
-    clean = pairs.where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
-                        & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()
-                        & (curtailed == F.lit(False)))
-    return clean.join(s.fault_events.select("plant", "inverter_id", "ts"), ["plant", "inverter_id", "ts"], "left_anti")
-
-
-def fit_expected_power(pairs: DataFrame) -> DataFrame:
-    """Least squares without intercept, p = a·G + b·G·(T − 25), solved from per-inverter sums."""
-    g = F.col("irradiation_wm2") / 1000
-    x2 = g * (F.col("temp_module_c") - 25)
-    y = F.col("p_ac_kw")
-    sums = pairs.groupBy("plant", "inverter_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(g * g).alias("s11"), F.sum(g * x2).alias("s12"), F.sum(x2 * x2).alias("s22"),
-        F.sum(g * y).alias("s1y"), F.sum(x2 * y).alias("s2y"),
-        F.sum(y * y).alias("syy"), F.sum(y).alias("sy"))
+def fit_expected_power(sums: DataFrame) -> DataFrame:
+    """Least squares without intercept, p = a·G + b·G·(T − 25), solved from :func:`pvlake.operators.slots.training_sums`."""
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     a = safe_ratio(F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12"), det)
     b = safe_ratio(F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12"), det)
@@ -149,10 +132,22 @@ def fit_expected_power(pairs: DataFrame) -> DataFrame:
 
 def expected_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store each inverter's expected-power coefficients; return the model table."""
-    model = fit_expected_power(training_pairs(star(spark, data_dir)))
+    model = fit_expected_power(training_sums(star(spark, data_dir)))
     return store_table(spark, model, "expected_power_model")
 
 
+def production_gaps(s: Star) -> DataFrame:
+    """Expected and measured power of every daylight slot and inverter, with the cause of the gap between them."""
+    checkpoint_root(s.spark)
+    # One small row per inverter; the fit reads the whole export and should not run again with every use.
+    return slot_gaps(s, fit_expected_power(training_sums(s)).checkpoint())
+
+
+def production_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected and measured energy per inverter and month, and what the gap between them is due to."""
+    return loss_breakdown(production_gaps(star(spark, data_dir)))
+
+
 UNDERPERFORMANCE_RATIO = 0.85
 
 
@@ -165,7 +160,7 @@ def underperformance_days(spark: SparkSession, data_dir: str, threshold: float =
     Days whose ratio is below ``threshold`` are flagged.
     """
     s = star(spark, data_dir)
-    model = fit_expected_power(training_pairs(s)).select("plant", "inverter_id", "a", "b")
+    model = fit_expected_power(training_sums(s)).select("plant", "inverter_id", "a", "b")
     pairs = (s.aligned()
              .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
                     & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()))

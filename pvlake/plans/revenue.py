@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.functions.columns import month_date
+from pvlake.functions.columns import day_of, month_date
 from pvlake.operators import energy as E
 from pvlake.operators import tariffs as TF
+from pvlake.operators.runs import runs
 from pvlake.operators.star import Star
+from pvlake.plans.analytics import production_gaps
 from pvlake.warehouse import store_table
 
 SLOT_HOURS = 5 / 60.0
@@ -67,3 +69,34 @@ def monthly_plant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report as a table partitioned by month and return the stored rows."""
     report = monthly_plant_report_frame(star(spark, data_dir))
     return store_table(spark, report, "monthly_plant_report", partitions=["month"])
+
+
+# ------------------------------------------------------------------ curtailment claims
+
+def episode_losses(s: Star, gaps: DataFrame) -> DataFrame:
+    """Energy and euros that each curtailment episode cost, with who ordered it.
+
+    ``gaps`` are the slots' gaps by cause.  Losses are priced per inverter and day,
+    summed per plant slot, and added up along the episode's run of slots.
+    """
+    lost = gaps.where(F.col("cause") == "curtailment").select(
+        "plant", "inverter_id", "ts", day_of("ts").alias("day"), ((F.col("expected") - F.col("measured")) / E.SLOTS_PER_HOUR).alias("kwh"))
+    priced = lost.join(TF.tariff_days(s.dim_tariff), ["plant", "inverter_id", "day"], "left")
+    per_slot = priced.groupBy("plant", "ts").agg(
+        F.sum("kwh").alias("lost"), F.sum(F.col("kwh") * F.col("tariff_ct_kwh") / 100).alias("eur"),
+        F.sum(F.when(F.col("tariff_ct_kwh").isNull(), F.col("kwh"))).alias("unpriced"))
+    slots = (s.fact_plant.where(E.is_curtailed()).groupBy("plant", "ts")
+             .agg(F.max(F.coalesce(F.col("dv_pct") < 100, F.lit(False))).alias("dv"),
+                  F.max(F.coalesce(F.col("evu_pct") < 100, F.lit(False))).alias("evu"))
+             .join(per_slot, ["plant", "ts"], "left"))
+    episodes = runs(slots, ["plant"], measures={"dv": ("max", "dv"), "evu": ("max", "evu"), "lost": ("sum", "lost"),
+                                                "eur": ("sum", "eur"), "unpriced": ("sum", "unpriced")})
+    ordered_by = F.when(F.col("dv") & F.col("evu"), "both").when(F.col("dv"), "direct marketer").otherwise("grid operator")
+    return episodes.select("plant", "start_ts", "end_ts", ordered_by.alias("ordered_by"), F.coalesce("lost", F.lit(0.0)).alias("lost_kwh"),
+                           F.col("eur").alias("compensation_eur"), F.coalesce("unpriced", F.lit(0.0)).alias("unpriced_kwh"))
+
+
+def curtailment_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each curtailment episode cost in energy and euros, as the basis for compensation claims."""
+    s = star(spark, data_dir)
+    return episode_losses(s, production_gaps(s))

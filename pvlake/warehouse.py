@@ -3,8 +3,12 @@
 Tables are Parquet folders under :func:`pvlake.session.warehouse_root`, with a
 subfolder for each version.  A load writes all tables under a new version and
 publishes them together when the last one is complete, so a load that was
-stopped stays invisible and readers of an older version are not disturbed.  Facts are partitioned by plant, so per-plant
-reads prune whole folders.
+stopped stays invisible and readers of an older version are not disturbed.
+What is published stands in a log: each publication is one small file in a folder
+of its own, so jobs that publish at the same time never touch each other's files.
+A load can grow by parts (see :mod:`pvlake.deliveries`); a table then consists of
+the versions of all its parts.  Facts are partitioned by plant, so per-plant reads
+prune whole folders.
 """
 
 from __future__ import annotations
@@ -37,8 +41,11 @@ LAYOUT: dict[str, tuple[list[str], list[str]]] = {
     "fault_events": (["plant"], []),
 }
 
-PUBLISHED = "published_versions"
-PUBLISHED_SCHEMA = "table_name string, version string, inputs string"
+PUBLISHED = "published"
+# ``load`` is the load that a version belongs to.  A load that grows has one version for each ``part``;
+# the newest one counts.  ``step`` names what was done, with the rows and times that came in.
+PUBLISHED_SCHEMA = ("table_name string, version string, inputs string, load string, part string, step string, "
+                    "n_rows bigint, first_ts timestamp_ntz, last_ts timestamp_ntz")
 
 
 class LoadStopped(RuntimeError):
@@ -75,30 +82,54 @@ def publish_version(spark: SparkSession, names: list[str], version: str, inputs:
 
     ``inputs`` is the state of the raw inputs that a whole load read, see :func:`input_state`.
     """
-    (spark.createDataFrame([(name, version, inputs) for name in names], PUBLISHED_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(table_path(spark, PUBLISHED)))
+    publish(spark, [{"table_name": name, "version": version, "inputs": inputs, "load": version} for name in names])
+
+
+def publish(spark: SparkSession, entries: list[dict]) -> None:
+    """Add these entries to the log of publications; they appear together, in one file."""
+    fields = [f.strip().split(" ")[0] for f in PUBLISHED_SCHEMA.split(",")]
+    rows = [tuple(entry.get(f) for f in fields) for entry in entries]
+    (spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1)
+     .write.parquet(f"{table_path(spark, PUBLISHED)}/entry-{new_version()}"))
+
+
+def published(spark: SparkSession) -> DataFrame:
+    """The log of publications, empty if nothing was ever stored."""
+    try:
+        return (spark.read.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true").parquet(table_path(spark, PUBLISHED))
+                .withColumn("load", F.coalesce("load", "version")))
+    except AnalysisException:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+
+
+def current_versions(spark: SparkSession, name: str) -> tuple[str | None, list[str]]:
+    """(load, versions) that make up the table now: the newest version of each part of its newest load."""
+    entries = published(spark).where(F.col("table_name") == name)
+    rows = (entries.groupBy("load", "part").agg(F.max("version").alias("version"))
+            .where(F.col("load") == entries.select(F.max("load")).scalar()).collect())  # one row per part
+    return (rows[0].load if rows else None), sorted(r.version for r in rows)
 
 
 def _version_path(spark: SparkSession, name: str, version: str) -> str:
-    return f"{table_path(spark, name)}/version-{version}"
+    return f"{table_path(spark, name)}/version={version}"
 
 
-def _read_version(spark: SparkSession, name: str, version: str, schema) -> DataFrame:
-    path = _version_path(spark, name, version)
+def _read_version(spark: SparkSession, name: str, version: str | list[str], schema) -> DataFrame:
+    paths = [_version_path(spark, name, v) for v in ([version] if isinstance(version, str) else version)]
+    reader = spark.read.option("basePath", table_path(spark, name))  # several versions make one scan
     if schema is None:
-        return spark.read.parquet(path)
+        return reader.parquet(*paths).drop("version")
     names = schema.fieldNames() if hasattr(schema, "fieldNames") else [
         f.strip().split(" ")[0] for f in schema.split(",")]
-    return spark.read.schema(schema).parquet(path).select(*names)
+    return reader.schema(schema).parquet(*paths).select(*names)
 
 
 def read_stored(spark: SparkSession, name: str, schema=None) -> DataFrame:
     """The current version of a stored table, with its declared column order and types."""
-    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path(spark, PUBLISHED))
-    version = published.where(F.col("table_name") == name).agg(F.max("version")).first()[0]
-    if version is None:
+    _, versions = current_versions(spark, name)
+    if not versions:
         raise LookupError(f"table {name} was never loaded")
-    return _read_version(spark, name, version, schema if schema is not None else SCHEMAS.get(name))
+    return _read_version(spark, name, versions, schema if schema is not None else SCHEMAS.get(name))
 
 
 def input_state(spark: SparkSession, data_dir: str) -> str:
@@ -112,12 +143,7 @@ def input_state(spark: SparkSession, data_dir: str) -> str:
 
 def current_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The latest stored load of these inputs as they are now; they are loaded if there is none."""
-    state = input_state(spark, data_dir)
-    try:
-        version = (spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path(spark, PUBLISHED))
-                   .where(F.col("inputs") == state).agg(F.max("version")).first()[0])
-    except AnalysisException:  # nothing was ever stored
-        version = None
+    version = published(spark).where(F.col("inputs") == input_state(spark, data_dir)).agg(F.max("version")).first()[0]
     if version is None:
         return load_tables(spark, data_dir)
     return {name: _read_version(spark, name, version, SCHEMAS[name]) for name in TABLES}

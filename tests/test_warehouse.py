@@ -11,6 +11,7 @@ import pytest
 
 from pvlake import warehouse as W
 from pvlake.operators.star import TABLES
+from pvlake.plans import loading
 
 
 def counts(df):
@@ -74,6 +75,13 @@ def test_stored_rows_outlive_later_and_simultaneous_loads(spark, sf001):
     assert [df.count() for df in (first, *both)] == [want] * 3
 
 
+def test_jobs_can_store_tables_at_the_same_time(spark, sf001):
+    jobs = [loading.build_dim_tariff, loading.build_dim_inverters, loading.build_fault_events, loading.build_fact_plant] * 2
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        counts = list(pool.map(lambda job: job(spark, sf001).count(), jobs))
+    assert counts[:4] == counts[4:] and min(counts) > 0
+
+
 def test_stopped_load_stays_invisible(spark):
     table = spark.range(3).toDF("error_code")
     W.store_table(spark, table, "trial")

@@ -39,7 +39,7 @@ def test_wide_energy_matches_melted(odd_star, grain):
 
 def test_daylight_energy_matches_pairs(odd_star):
     fast = {(r.plant, r.inverter_id): r.daylight_kwh
-            for r in E.daylight_energy_from_wide(odd_star.monitoring, odd_star.fact_plant).collect()}
+            for r in E.daylight_energy_from_wide(odd_star.monitoring).collect()}
     pairs = E.align_power_plant(odd_star.power, odd_star.fact_plant).where("altitude_deg > 0")
     plain = {(r.plant, r.inverter_id): r.k for r in pairs.groupBy("plant", "inverter_id")
              .agg((F.sum("p_ac_kw") / 12).alias("k")).collect()}
