@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import read_table, with_fields
+from pvlake.llm.words import text_parts
 
 SEED = 42
 #: Percentage of documents that are rearranged, and of those that start with the suffix.
@@ -32,7 +33,6 @@ _SENTINEL = re.compile(rb"<[PSM]>")
 ARRANGEMENTS = {"psm": ((0, 2, 1), (PREFIX, SUFFIX, MIDDLE)), "spm": ((2, 0, 1), (SUFFIX, PREFIX, MIDDLE))}
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
-_BATCH_BYTES = 8 << 20
 
 Piece = tuple[memoryview, int, int]
 
@@ -90,18 +90,6 @@ def written(pieces: list[Piece]) -> bytes:
     return b"".join(buffer[a:b] for buffer, a, b in pieces)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The batches in parts whose texts take about 8 MB at most, a longer text alone."""
-    for batch in batches:
-        if batch.num_rows:
-            offsets, _ = text_buffer(batch.column(column))
-            low = 0
-            while low < batch.num_rows:
-                high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + _BATCH_BYTES, side="right")) - 1)
-                yield batch.slice(low, high - low)
-                low = high
-
-
 def fill_in_middle(docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = SEED,
                    rearranged: int = REARRANGED, suffix_first: int = SUFFIX_FIRST) -> DataFrame:
     """One row per document: its key, units, form, prefix_chars, middle_chars, output and output_sha256.
@@ -113,7 +101,7 @@ def fill_in_middle(docs: DataFrame, key: str = "doc_id", text: str = "text", see
     No other column is read, so their names do not matter.
     """
     def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in text_parts(batches, 1):
             offsets, data = text_buffer(batch.column(1))
             firsts, ends = unit_ends(offsets, data)
             view = memoryview(data)
@@ -149,7 +137,7 @@ def fill_in_middle(docs: DataFrame, key: str = "doc_id", text: str = "text", see
 def restore_texts(arranged_rows: DataFrame, output: str = "output", form: str = "form", keep: tuple[str, ...] = ()) -> DataFrame:
     """The columns in ``keep``, then text and text_sha256: the original texts, rebuilt from output and form alone."""
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in text_parts(batches, 1):
             offsets, data = text_buffer(batch.column(1))
             view = memoryview(data)
             pieces = [restored(view[a:b], f) for f, a, b in zip(batch.column(0).to_pylist(), offsets.tolist(), offsets[1:].tolist())]

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.components import components
-from pvlake.llm.fill_in_middle import slices, text_buffer
+from pvlake.llm.fill_in_middle import text_buffer
 from pvlake.llm.storage import join_measured, read_table, stored
+from pvlake.llm.words import text_parts
 
 SHINGLE_WORDS = 3
 SEED = 42
@@ -49,7 +50,7 @@ def fingerprint(text: bytes) -> int:
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, fingerprint) of each row, the fingerprint as a signed 64-bit number; a null text has no words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
+        for batch in text_parts(batches, 1):
             offsets, data = text_buffer(batch.column(1))
             whole = data.tobytes()
             found = np.array([fingerprint(whole[a:b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())], np.uint64)

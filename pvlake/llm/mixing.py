@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import join_measured, read_table, stored, with_fields
-from pvlake.llm.words import coded_words, hash_words
+from pvlake.llm.words import coded_words, hash_words, text_parts
 
 DOMAINS = ["good", "poor", "toxic"]
 #: Shares of tokens to aim at.  The total is what keeps the good domain at its size.
@@ -103,7 +103,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
                     .orderBy(F.xxhash64(key), key).limit(sample))
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 1):
             _, offsets, features = word_features(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([features[a:b].astype(np.int32).tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())],
                                              names=["domain", "features"])
@@ -116,16 +116,15 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
         weights = fitted_weights(np.concatenate(([0], np.cumsum(list(map(len, sets))))), np.concatenate(sets), learn["domain"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     rows = docs.select(*[c for c in docs.columns if c not in (text, "tokens", "posteriors")], text)
+    at = len(rows.columns) - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for low in range(0, whole.num_rows, 4000):
-                batch = whole.slice(low, 4000)
-                tokens, offsets, features = word_features(batch.column(batch.num_columns - 1))
-                chances = np.eye(len(DOMAINS))[np.zeros(len(tokens), int)] if shared.value is None else _chances(shared.value, offsets, features)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1, dtype=np.int32) * len(DOMAINS)), pa.array(chances.ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tokens), lists],
-                                                 names=[*batch.schema.names[:-1], "tokens", "posteriors"])
+        for batch in text_parts(batches, at):
+            tokens, offsets, features = word_features(batch.column(at))
+            chances = np.eye(len(DOMAINS))[np.zeros(len(tokens), int)] if shared.value is None else _chances(shared.value, offsets, features)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1, dtype=np.int32) * len(DOMAINS)), pa.array(chances.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tokens), lists],
+                                             names=[*batch.schema.names[:-1], "tokens", "posteriors"])
 
     return rows.mapInArrow(score, with_fields(rows.drop(text).schema, "tokens bigint, posteriors array<double>"))
 
@@ -217,10 +216,16 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", "tokens", *[F.get("posteriors", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(DOMAINS)], "rate", "copies")
 
 
-def mixed(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` in their target mix: each row as often as its copies say, with its own columns only."""
-    names = docs.columns
-    whole = docs.select(F.struct(*names).alias("_doc"), key, "text")
-    scored = stored(domain_posteriors(whole, labels))
-    return (with_copies(mixing_rates(scored)).where("copies > 0")
-            .select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*"))
+def mixed(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` in their target mix: each row as often as its copies say, with its own columns only.
+
+    A row's copies depend on its key and text.  Only these are scored; the rows
+    themselves are then joined with those that do not simply stay.
+    """
+    names = {"_row": F.xxhash64(key), "_text": F.xxhash64(text), "_text2": F.xxhash64(F.lit(1), text)}
+    marks = [c.alias(n) for n, c in names.items()]
+    scored = stored(domain_posteriors(docs.select(key, text, *marks), labels, key, text))
+    changed = stored(with_copies(mixing_rates(scored), key).where("copies <> 1").select(*names, "copies").distinct())
+    rows = join_measured(docs.select(F.struct(*docs.columns).alias("_doc"), *marks), changed, list(names), "left")
+    copies = F.coalesce("copies", F.lit(1))
+    return rows.where(copies > 0).select("_doc", F.explode(F.sequence(F.lit(1), copies))).select("_doc.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pvlake.llm.similarity import minhashes, similar_items
 from pvlake.llm.storage import join_measured, read_table, stored
-from pvlake.llm.words import hash_words, shingle_sets, split_words, window_hashes
+from pvlake.llm.words import hash_words, shingle_sets, split_words, text_parts, window_hashes
 
 TREES, DEPTHS = 12, [5, 4, 3]
 
@@ -19,14 +19,12 @@ TREES, DEPTHS = 12, [5, 4, 3]
 def _signatures(docs: DataFrame, text: str) -> DataFrame:
     """(key, key2, signature) per document, from its five-word shingles; null without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 4000):
-                part = batch.slice(low, 4000)
-                offsets, codes, vocabulary = split_words(part.column(2))
-                offsets, hashes = window_hashes(offsets, hash_words(vocabulary)[codes])
-                values = minhashes(offsets, hashes, TREES, DEPTHS[0])
-                signed = [v.tobytes() if n else None for v, n in zip(values, np.diff(offsets))]
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(signed, pa.binary())], names=["key", "key2", "signature"])
+        for part in text_parts(batches, 2):
+            offsets, codes, vocabulary = split_words(part.column(2))
+            offsets, hashes = window_hashes(offsets, hash_words(vocabulary)[codes])
+            values = minhashes(offsets, hashes, TREES, DEPTHS[0])
+            signed = [v.tobytes() if n else None for v, n in zip(values, np.diff(offsets))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(signed, pa.binary())], names=["key", "key2", "signature"])
 
     return docs.select(F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("key2"), text).mapInArrow(
         sign, "key bigint, key2 bigint, signature binary")
@@ -49,7 +47,7 @@ def near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
 
         def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: set[int] = set()  # a text with many copies is worked on once a task
-            for batch in batches:
+            for batch in text_parts(batches, 1):
                 new = [i for i, item in enumerate(batch.column(0).to_pylist()) if not (item in seen or seen.add(item))]
                 part = batch.take(pa.array(new, pa.int64()))
                 offsets, hashes = shingle_sets(part.column(1))

@@ -133,6 +133,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, tex
                 if keep_ids:
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the process lives on for other tasks
 
     return rows.mapInArrow(cut, schema)
 

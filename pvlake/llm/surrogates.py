@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import read_table, stored
-from pvlake.llm.words import split_words
+from pvlake.llm.words import split_words, text_parts
 
 # Titles by the gender they state.  What follows is a name.
 TITLES = {
@@ -222,7 +222,7 @@ def entities_of(docs: DataFrame, text: str = "text") -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string()), ("name", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 2):
             texts = batch.column(2)
             # A word decides whether its text is searched, so each distinct word is looked at once.
             offsets, codes, vocabulary = split_words(texts)

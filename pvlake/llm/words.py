@@ -7,12 +7,15 @@ each distinct word once per batch, not each occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
 SHINGLE_WORDS = 5
+PART_BYTES = 4 << 20
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -23,6 +26,23 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose texts take about 4 MB at most, a longer text alone.
+
+    Work on a text takes many times its size in memory, so the parts bound what a
+    task needs.  At its end, what Arrow still holds goes back to the system, as the
+    Python process lives on for other tasks.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low, done = 0, 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(ends, done + PART_BYTES, side="right")))
+            yield batch.slice(low, high - low)
+            low, done = high, int(ends[high - 1])
+    pa.default_memory_pool().release_unused()
+
+
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(offsets, codes, vocabulary): text i has words ``vocabulary[c] for c in codes[offsets[i]:offsets[i + 1]]``.
 
