@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import read_table, stored, with_fields
-from pvlake.llm.words import coded_words
+from pvlake.llm.words import coded_words, text_parts
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 1024
 SEQUENCES_PER_TASK = 8192
 END = 0
-_CACHED_WORDS = 1_500_000
-_BATCH = 4000
+_CACHED_WORDS = 400_000  # about 100 MB
 
 
 class WordTokens:
@@ -115,25 +114,22 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coders.get(vocabulary) or _coders.setdefault(vocabulary, WordTokens(vocabulary))
-        for whole in batches:
-            for lo in range(0, whole.num_rows, _BATCH):
-                batch = whole.slice(lo, _BATCH)
-                offsets, ids = coder.encode(batch.column(batch.num_columns - 1))
-                n = np.diff(offsets)
-                pieces = -(-n // capacity)
-                owner = np.repeat(np.arange(len(n)), pieces)
-                piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                start = piece * capacity
-                length = np.minimum(capacity, n[owner] - start)
-                at = offsets[owner] + start
-                raw = memoryview(ids.astype("<u4")).cast("B")
-                crc = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
-                columns = [batch.column(i).take(pa.array(owner)) for i in range(batch.num_columns - 1)]
-                columns += [pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc, pa.int64())]
-                if keep_ids:
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-        pa.default_memory_pool().release_unused()  # the process lives on for other tasks
+        for batch in text_parts(batches, len(others)):
+            offsets, ids = coder.encode(batch.column(batch.num_columns - 1))
+            n = np.diff(offsets)
+            pieces = -(-n // capacity)
+            owner = np.repeat(np.arange(len(n)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(capacity, n[owner] - start)
+            at = offsets[owner] + start
+            raw = memoryview(ids.astype("<u4")).cast("B")
+            crc = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
+            columns = [batch.column(i).take(pa.array(owner)) for i in range(batch.num_columns - 1)]
+            columns += [pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc, pa.int64())]
+            if keep_ids:
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return rows.mapInArrow(cut, schema)
 
