@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from pvlake.functions.columns import day_of, month_date, safe_ratio
 from pvlake.operators import conform
 from pvlake.operators import energy as E
-from pvlake.operators import faults as FL
 from pvlake.operators.runs import runs
 from pvlake.operators.slots import loss_breakdown, slot_gaps, training_sums
 from pvlake.operators.star import Star
@@ -33,7 +32,6 @@ SIGMA_CLIP = 2.5
 MIN_TRAINING_ROWS = 20
 MIN_TREND_MONTHS = 3
 TREND_ORIGIN = "2016-01-01"
-FORECAST_DAYS = 7
 PROFILE_CLUSTERS = 4
 DC_MIN_IRRADIANCE = 200.0           # W/m², below this the DC current says little about strings
 DC_LOW_RATIO = 0.7                  # flag below 70 % of the inverter's typical current per irradiance
@@ -189,46 +187,6 @@ def degradation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where(F.col("n_months") >= MIN_TREND_MONTHS)
 
 
-# ------------------------------------------------------------------ forecast
-
-def fault_forecast(spark: SparkSession, data_dir: str, horizon_days: int = FORECAST_DAYS) -> DataFrame:
-    """Chance of a critical or warning fault in the next 7 days, learnt from the fleet's history.
-
-    For every inverter-day of history, recent serious-fault hours (last 7
-    days) and PR are bucketed and paired with whether a serious fault
-    followed within 7 days.  The empirical rate per bucket is the model; it
-    is applied to each inverter's state on its plant's last day of data.
-    """
-    s = star(spark, data_dir)
-    classified = FL.classify_faults(s.fault_events, s.dim_error_desc)
-    serious = (classified.where(F.col("severity").isin("critical", "warning"))
-               .groupBy("plant", "inverter_id", day_of("ts").alias("day"))
-               .agg((F.count(F.lit(1)) * FL.SLOT_HOURS).alias("h")))
-    days = s.energy("day").select("plant", "inverter_id", "day")
-    daily = days.join(serious, ["plant", "inverter_id", "day"], "left").fillna(0.0, ["h"])
-    dnum = F.datediff("day", F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy("plant", "inverter_id").orderBy(dnum)
-    last = daily.groupBy("plant").agg(F.max(dnum).alias("_last"))
-    feats = daily.select(
-        "plant", "inverter_id", "day",
-        F.sum("h").over(w.rangeBetween(-(horizon_days - 1), 0)).alias("recent_hours"),
-        F.sum("h").over(w.rangeBetween(1, horizon_days)).alias("next_hours"),
-        dnum.alias("_d")).join(last, "plant")
-    bucket = (F.when(F.col("recent_hours") == 0, "none").when(F.col("recent_hours") < 1, "under_1h")
-              .when(F.col("recent_hours") < 8, "1_to_8h").otherwise("over_8h"))
-    feats = feats.withColumn("bucket", bucket)
-    history = feats.where(F.col("_d") <= F.col("_last") - horizon_days)
-    rates = history.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n_history"),
-        F.avg((F.col("next_hours") > 0).cast("double")).alias("probability"))
-    latest = feats.where(F.col("_d") == F.col("_last"))
-    out = latest.join(F.broadcast(rates), "bucket", "left")
-    return out.select("plant", "inverter_id", F.col("day").alias("as_of"), "recent_hours", "bucket",
-                      F.coalesce("probability", F.lit(0.0)).alias("probability"),
-                      F.coalesce("n_history", F.lit(0)).alias("n_history"),
-                      (F.coalesce("probability", F.lit(0.0)) >= 0.5).alias("predicted_fault"))
-
-
 # ------------------------------------------------------------------ clustering
 
 def daily_profiles(fact_power: DataFrame) -> DataFrame:

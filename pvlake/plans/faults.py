@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pvlake.functions.columns import (
     day_of,
+    epoch_seconds,
     hex_to_code,
     lenient_number,
     month_date,
@@ -229,3 +230,70 @@ def dispatch_list(spark: SparkSession, data_dir: str, days: int = 7, poor_pr: fl
                         | (F.col("mean_pr") < poor_pr))
     return flagged.orderBy(F.col("critical_hours").desc(), F.col("warning_hours").desc(),
                            F.col("mean_pr").asc_nulls_last(), "plant", "inverter_id")
+
+
+# ------------------------------------------------------------------ early warnings
+
+LEAD_HOURS = 168
+
+
+def next_critical(incidents: DataFrame, critical: DataFrame, hours: int = LEAD_HOURS) -> DataFrame:
+    """(error_code, critical_code, lead_hours): each incident with each critical code that comes next on its inverter within ``hours``.
+
+    ``critical`` holds the critical codes.  Time is cut into stretches of
+    ``hours``; critical incidents also stand in the stretch before their own, so
+    the next one within reach is always in the incident's own stretch.  One sweep
+    from late to early then carries the latest start seen, without pairing
+    incidents.  Only codes that the inverter ever reports are looked for.
+    """
+    second = F.col("start_s")
+    stretch = F.floor(second / (hours * 3600))
+    rows = incidents.select("plant", "inverter_id", "error_code", epoch_seconds("start_ts").alias("start_s"))
+    own = rows.join(F.broadcast(critical.select("error_code")), "error_code", "left_semi").withColumn("critical_code", F.col("error_code"))
+    asks = rows.join(own.select("plant", "inverter_id", "critical_code").distinct(), ["plant", "inverter_id"]).select(
+        *own.columns, stretch.alias("stretch"), F.lit(None).cast("bigint").alias("next_s"))
+    marks = own.select("*", F.explode(F.array(stretch, stretch - 1)).alias("stretch"), second.alias("next_s"))
+    later = (Window.partitionBy("plant", "inverter_id", "critical_code", "stretch").orderBy(-second)
+             .rangeBetween(Window.unboundedPreceding, -1))
+    swept = asks.unionByName(marks).withColumn("found", F.min("next_s").over(later)).where(F.col("next_s").isNull())
+    return (swept.select("error_code", "critical_code", ((F.col("found") - second) / 3600.0).alias("lead_hours"))
+            .where(F.col("lead_hours") <= hours))
+
+
+def precursors(incidents: DataFrame, critical: DataFrame) -> DataFrame:
+    """How often each code's incidents are followed by each critical code, against those of all other codes."""
+    totals = incidents.groupBy("error_code").agg(F.count(F.lit(1)).alias("n_incidents"))
+    pairs = (next_critical(incidents, critical).where(F.col("error_code") != F.col("critical_code")).groupBy("error_code", "critical_code")
+             .agg(F.count(F.lit(1)).alias("n_followed"), F.avg("lead_hours").alias("mean_lead_hours")))
+    own = totals.select(F.col("error_code").alias("critical_code"), F.col("n_incidents").alias("_own"))
+    others = incidents.select(F.count(F.lit(1))).scalar() - F.col("_own")
+    share = F.col("n_followed") / F.col("n_incidents")
+    usual = F.sum("n_followed").over(Window.partitionBy("critical_code")) / others  # one row per pair of codes
+    return pairs.join(totals, "error_code").join(own, "critical_code").select(
+        "error_code", "critical_code", "n_incidents", "n_followed", share.alias("share"), "mean_lead_hours", (share / usual).alias("lift"))
+
+
+def fault_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault codes that tend to precede critical faults on the same inverter within a week."""
+    s = star(spark, data_dir)
+    listing = FL.one_listing_per_code(FL.classify_codes(s.dim_error_desc), ["hex", "description", "severity"])
+    return precursors(FL.incidents(s.fault_events), listing.where(F.col("severity") == "critical"))
+
+
+NO_ACTION = "No validated action exists for this code; consult the manufacturer's service manual"
+
+
+def fault_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to do about every fault that the inverters reported, most urgent first.
+
+    Codes without a validated rule refer to the service manual; no repair is guessed.
+    """
+    s = star(spark, data_dir)
+    seen = s.fault_events.groupBy("plant", "inverter_id", "error_code").agg(
+        (F.count(F.lit(1)) * 5 / 60.0).alias("fault_hours"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    told = FL.one_listing_per_code(FL.classify_codes(s.dim_error_desc), ["hex", "description", "severity", "action"])
+    urgency = F.when(F.col("severity") == "critical", 0).when(F.col("severity") == "warning", 1).when(F.col("severity") == "info", 2).otherwise(3)
+    return (seen.join(F.broadcast(told), "error_code", "left")
+            .select("plant", "inverter_id", "error_code", "hex", "description", "severity", F.col("severity").isNotNull().alias("validated"),
+                    F.when(F.col("severity").isNotNull(), F.col("action")).otherwise(NO_ACTION).alias("action"), "fault_hours", "first_seen", "last_seen")
+            .orderBy(urgency, F.col("fault_hours").desc(), "plant", "inverter_id", "error_code"))

@@ -168,3 +168,30 @@ def preview_json(spark: SparkSession, data_dir: str) -> DataFrame:
     month = s.monthly_pr()
     return W.preview_json(month, ["plant", "inverter_id", "month"])
 
+
+# Requests as engineers send them: a long listing, one without rows, one with a wrong column, one that would drop a table.
+EXAMPLE_REQUESTS = [
+    "SELECT plant, inverter_id, ts, error_code FROM fault_events ORDER BY plant, inverter_id, ts, error_code",
+    "SELECT plant, inverter_id, n_strings FROM v_inverter_summary WHERE fault_hours < 0",
+    "SELECT no_such_column FROM fact_power",
+    "DROP TABLE fact_plant",
+]
+
+
+def answer_sql_requests(spark: SparkSession, data_dir: str, requests: list[str] | None = None) -> DataFrame:
+    """The first 200 rows of each request as JSON records, answered from the stored tables.
+
+    A request that is invalid, fails while it runs or would change anything gives
+    one row with status ``error`` and does not stop the others; its reason is logged.
+    """
+    _loaded(spark, data_dir)
+    rows = []
+    for number, text in enumerate(EXAMPLE_REQUESTS if requests is None else requests, start=1):
+        try:
+            found = W.preview_json(W.run_sql(spark, text)).collect()  # 200 records at most
+        except Exception as problem:  # whatever a request does wrong stays its own
+            W.log.warning("SQL request %d failed: %s", number, str(problem).partition("\n")[0])
+            rows.append((number, "error", None, None, None, None))
+            continue
+        rows += [(number, "ok", r.row_no, r.record, r.total_rows, r.truncated) for r in found] or [(number, "empty", None, None, 0, False)]
+    return spark.createDataFrame(rows, "request_no int, status string, row_no int, record string, total_rows bigint, truncated boolean")

@@ -8,6 +8,8 @@ into the Parquet scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from pvlake.functions.columns import (
     safe_ratio,
 )
 from pvlake.operators import energy as E
+from pvlake.operators.charts import chart_series
 from pvlake.operators.conform import fact_power as melt_power
 from pvlake.operators.star import Star
 from pvlake.sources.wide import discover, qcol
@@ -387,3 +390,21 @@ def monthly_energy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_plant.select("plant", format_period("month").alias("period"),
                             epoch_ms("month").alias("month_ms"), "kwh")
 
+
+def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of three charts per plant: average PR as bars, monthly PR as lines, daily yield over insolation as a scatter.
+
+    Text, time and number on the x axis have a column each; a chart uses one.
+    """
+    s = star(spark, data_dir)
+    day = s.daily_pr().select("plant", "inverter_id", "sun_kwh_m2", safe_ratio("kwh", "kwp").alias("yield"))
+    charts = [("bar", s.inverter_summary(), "inverter_id", "avg_pr", None, "x_text"),
+              ("line", s.monthly_pr(), "month", "pr", "inverter_id", "x_time"),
+              ("scatter", day, "sun_kwh_m2", "yield", "inverter_id", "x_number")]
+    types = {"x_text": "string", "x_time": "timestamp_ntz", "x_number": "double"}
+    parts = []
+    for kind, rows, x, y, series, axis in charts:
+        points = chart_series(rows, kind, x, y, series, keep=("plant",))
+        parts.append(points.select(F.lit(kind).alias("chart"), "plant", "series",
+                                   *[(F.col("x") if a == axis else F.lit(None)).cast(t).alias(a) for a, t in types.items()], "y"))
+    return reduce(DataFrame.unionByName, parts)

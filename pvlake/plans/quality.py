@@ -16,6 +16,7 @@ from pvlake.operators import conform
 from pvlake.operators import energy as E
 from pvlake.operators import faults as FL
 from pvlake.operators.runs import runs
+from pvlake.operators.series import clean_power_series as clean_series
 from pvlake.operators.star import Star
 from pvlake.session import checkpoint_root
 from pvlake.warehouse import store_table
@@ -210,13 +211,14 @@ def ticket_fault_match(spark: SparkSession, data_dir: str) -> DataFrame:
     def months(lo, hi):
         return F.explode(F.sequence(month_date(lo), month_date(hi), F.expr("INTERVAL 1 MONTH")))
 
-    # A ticket that ends before it starts spans no time and meets no incident; its row stays.
-    t = tickets.select("*", t_end.alias("_t_end")).where(F.col("_t_end") >= F.col("start_ts")).withColumn("month", months("start_ts", "_t_end"))
+    # A ticket whose times are reversed meets the incidents that cover both of them.
+    ends = tickets.select("*", t_end.alias("_t_end")).select("*", F.least("start_ts", "_t_end").alias("_lo"), F.greatest("start_ts", "_t_end").alias("_hi"))
+    t = ends.withColumn("month", months("_lo", "_hi"))
     i = inc.select("plant", "inverter_id", F.col("start_ts").alias("i_start"), F.col("end_ts").alias("i_end"),
                    "hours").withColumn("month", months("i_start", "i_end"))
     pairs = (t.join(i, ["plant", "inverter_id", "month"])
              .where((F.col("start_ts") <= F.col("i_end")) & (F.col("i_start") <= F.col("_t_end"))
-                    & (F.col("month") == F.greatest(month_date("start_ts"), month_date("i_start")))))
+                    & (F.col("month") == F.greatest(month_date("_lo"), month_date("i_start")))))
     matched = pairs.groupBy("plant", "inverter_id", "source", "start_ts", "end_ts").agg(
         F.count(F.lit(1)).alias("n_incidents"), F.sum("hours").alias("fault_hours"))
     keys = ["plant", "inverter_id", "source", "start_ts", "end_ts"]
@@ -228,3 +230,53 @@ def ticket_fault_match(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce("m.fault_hours", F.lit(0.0)).alias("fault_hours"),
                        F.explode(F.array_repeat(F.lit(1), F.col("t.copies").cast("int"))).alias("_c"))
             .drop("_c"))
+
+
+# ------------------------------------------------------------------ repairs
+
+REPAIR_DAYS = 14
+
+
+def repair_effects(tickets: DataFrame, telemetry_days: DataFrame, fault_days: DataFrame, day_pr: DataFrame, days: int = REPAIR_DAYS) -> DataFrame:
+    """Each ticket with days of telemetry, fault hours and mean PR in the ``days`` before its start and after its end.
+
+    The daily tables are keyed by (plant, inverter_id, day): ``telemetry_days``
+    names the days with readings, ``fault_days`` has ``n_faults``, ``day_pr`` has
+    ``pr``.  A ticket expands to the days around it, which meet the daily rows on
+    equal keys, so overlapping tickets do not disturb each other.
+    """
+    keys = tickets.columns
+    alike = tickets.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    start, end = F.to_date("start_ts"), F.to_date("end_ts")
+    spans = {"before": (F.date_sub(start, days), F.date_sub(start, 1)), "after": (F.date_add(end, 1), F.date_add(end, days))}
+    around = alike.select("*", F.explode(F.array(*[F.struct(F.lit(name).alias("span"), F.sequence(*ends).alias("days")) for name, ends in spans.items()])).alias("_s"))
+    around = around.select("*", F.explode("_s.days").alias("day"))
+    near = ["plant", "inverter_id", "day"]
+    joined = (around.join(telemetry_days.select(*near, F.lit(1).alias("_seen")), near, "left")
+              .join(fault_days.select(*near, "n_faults"), near, "left").join(day_pr.select(*near, "pr"), near, "left"))
+
+    def figures(span: str) -> list:
+        inside = F.col("_s.span") == span
+        seen = F.count(F.when(inside, F.col("_seen")))
+        faults = F.coalesce(F.sum(F.when(inside, F.col("n_faults"))), F.lit(0)) * 5 / 60.0
+        return [seen.cast("int").alias(f"days_{span}"), F.when(seen > 0, faults).alias(f"fault_hours_{span}"),
+                F.avg(F.when(inside, F.col("pr"))).alias(f"pr_{span}")]
+
+    found = joined.groupBy(*keys, "_copies").agg(*figures("before"), *figures("after"))
+    return found.select(*keys, *[f"{c}_{span}" for c in ("days", "fault_hours", "pr") for span in spans],
+                        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("col")
+
+
+def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether repairs helped: every closed inverter ticket with fault hours and PR two weeks before and after it."""
+    s = star(spark, data_dir)
+    tickets = unified_tickets_frame(s).where("inverter_id IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL").select(
+        "plant", "inverter_id", "source", "category", "start_ts", "end_ts")
+    faults = s.fault_events.groupBy("plant", "inverter_id", day_of("ts").alias("day")).agg(F.count(F.lit(1)).alias("n_faults"))
+    pr = s.daily_pr().select("plant", "inverter_id", F.to_date("day").alias("day"), "pr")
+    return repair_effects(tickets, s.energy("day"), faults, pr)
+
+
+def clean_power_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one regular power series per inverter, each value marked as measured, interpolated or missing."""
+    return store_table(spark, clean_series(star(spark, data_dir).monitoring), "clean_power_series", partitions=["plant"])

@@ -6,10 +6,10 @@ checkpoint folder, so a stopped job restarts where it left off:
 
 * fault events are appended through the file sink, whose commit log makes
   each input row count exactly once;
-* daily energy keeps an additive log of per-batch partial sums written to
-  ``batch_id=<n>`` folders: a replayed batch overwrites its own folder, so
-  the stored totals never double count, and late rows simply add to their
-  day;
+* daily energy is a stored table: each micro-batch adds its sums to the months
+  it touches and publishes their new versions together with its own number, so a
+  replayed batch is recognised and changes nothing, and late rows simply add to
+  their day;
 * curtailment episodes log the curtailed rows the same way and, after each
   batch, recompute the episodes of the plants that batch touched, replacing
   only those plants' partitions of the episode table.
@@ -20,11 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvlake.functions.columns import format_period
 from pvlake.operators import conform
 from pvlake.operators import energy as E
 from pvlake.plans.quality import curtailment_slots, episodes_from_slots
-from pvlake.session import path_key, warehouse_root
+from pvlake.session import checkpoint_root, path_key, table_path, warehouse_root
 from pvlake.sources.wide import ERRORS, MONITORING, read_table
+from pvlake.warehouse import new_version, publish, published
 
 EPISODE_COLUMNS = ["plant", "start_ts", "end_ts", "n_slots", "hours", "min_allowed_pct"]
 
@@ -73,33 +75,57 @@ def stream_fault_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ daily energy
 
-def _partial_daily(batch: DataFrame) -> DataFrame:
-    # Per-batch daily energy, aggregated on the wide rows before melting.
-    return E.energy_from_wide(batch, "day")
+DAILY_ENERGY = "plant string, inverter_id string, day date, kwh double, n_slots bigint"
 
 
-def daily_energy_from_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Daily energy from the additive log: sums of the batches' sums.
+class DailyEnergyTable:
+    """Stored daily energy in parts by month; only the months that a batch touches are written anew."""
 
-    A batch whose readings were all NULL contributes NULL, which the sum
-    skips, so the total is NULL only when every reading was NULL.
-    """
-    log = spark.read.parquet(log_dir)
-    return log.groupBy("plant", "inverter_id", "day").agg(
-        F.sum("kwh").alias("kwh"), F.sum("n_slots").cast("long").alias("n_slots"))
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
 
+    def _entries(self) -> DataFrame:
+        return published(self.spark).where(F.col("table_name") == self.name)
 
-def run_daily_energy_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Consume ``source`` and return daily energy from the partial-sum log."""
-    out, ck = stream_locations(spark, "daily_energy", source)
-    schema = spark.read.parquet(source).schema
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The table, or its rows in these months (``yyyy-MM``)."""
+        newest = self._entries().where(F.col("part").isNotNull()).groupBy("part").agg(F.max("version").alias("version"))
+        root = table_path(self.spark, self.name)
+        paths = [f"{root}/version={r.version}/month={r.part}" for r in newest.collect()  # one row per month
+                 if months is None or r.part in months]
+        if not paths:
+            return self.spark.createDataFrame([], DAILY_ENERGY)
+        names = [c.split(" ")[0] for c in DAILY_ENERGY.split(", ")]
+        return self.spark.read.schema(DAILY_ENERGY).option("basePath", root).parquet(*paths).select(*names)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _partial_daily(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    def add(self, batch_id: int, sums: DataFrame) -> bool:
+        """Add a batch's daily sums, all or none of them; return False if the batch was added before.
+
+        A day whose readings were all NULL so far keeps NULL energy.
+        """
+        if not self._entries().where(F.col("step") == str(batch_id)).isEmpty():
+            return False
+        checkpoint_root(self.spark)
+        sums = sums.checkpoint()  # small next to the readings, and used twice
+        months = [r[0] for r in sums.select(format_period("day")).distinct().collect()]
+        merged = self.read(months).unionByName(sums).groupBy("plant", "inverter_id", "day").agg(
+            F.sum("kwh").alias("kwh"), F.sum("n_slots").cast("long").alias("n_slots"))
+        version = new_version()
+        (merged.withColumn("month", format_period("day")).repartition("month").write
+         .partitionBy("month").parquet(f"{table_path(self.spark, self.name)}/version={version}"))
+        publish(self.spark, [{"table_name": self.name, "version": version, "part": month, "step": str(batch_id)} for month in months or [None]])
+        return True
 
+
+def run_daily_energy_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Consume ``source`` and return the stored daily-energy table."""
+    _, ck = stream_locations(spark, "daily_energy_table", source)
+    table = DailyEnergyTable(spark, f"stream_daily_energy-{path_key(source)}")
+    schema = spark.read.parquet(source).schema
     _run(read_stream(spark, source, schema, files_per_batch).writeStream
-         .foreachBatch(write_batch).option("checkpointLocation", ck))
-    return daily_energy_from_log(spark, out)
+         .foreachBatch(lambda batch, batch_id: table.add(batch_id, E.energy_from_wide(batch, "day")) and None)
+         .option("checkpointLocation", ck))
+    return table.read()
 
 
 def stream_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 from pvlake.operators.charts import chart_series
 from pvlake.operators.conform import fact_power
+from pvlake.operators.star import Star
+from pvlake.plans import performance
 from pvlake.sources.wide import union_exports
 from tests.builders import wide
 
@@ -34,3 +36,13 @@ def test_union_exports_with_different_inverters(spark):
     rows = fact_power(both, channels=("p_ac_kw",)).where("p_ac_kw IS NOT NULL").collect()
     assert sorted((r.plant, r.inverter_id) for r in rows) == [("A", "INV 01.01.001"), ("B", "INV 01.01.002"),
                                                                ("B", "INV 01.01.002")]
+
+
+def test_chart_points_hold_every_row_of_their_sources(spark, sf001):
+    points = performance.chart_points(spark, sf001)
+    counts = {r.chart: r["count"] for r in points.groupBy("chart").count().collect()}
+    star = Star.from_dir(spark, sf001)
+    assert counts == {"bar": star.inverter_summary().count(), "line": star.monthly_pr().count(), "scatter": star.daily_pr().count()}
+    used = {"bar": "x_text", "line": "x_time", "scatter": "x_number"}
+    for r in points.collect():
+        assert all(r[axis] is None for chart, axis in used.items() if chart != r.chart) and (r.series is None) == (r.chart == "bar")

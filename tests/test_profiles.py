@@ -1,4 +1,4 @@
-"""Daily power profiles against pandas; the fault forecast's bookkeeping."""
+"""Daily power profiles against pandas."""
 
 from __future__ import annotations
 
@@ -29,14 +29,3 @@ def test_clusters_cover_every_inverter(spark, sf01):
     rows = analytics.inverter_profile_clusters(spark, sf01).collect()
     n = Star.from_dir(spark, sf01).power.select("plant", "inverter_id").distinct().count()
     assert len(rows) == n and all(0 <= r.cluster < analytics.PROFILE_CLUSTERS for r in rows)
-
-
-def test_forecast_rows_and_buckets(spark, sf01):
-    rows = analytics.fault_forecast(spark, sf01).collect()
-    keys = {(r.plant, r.inverter_id) for r in rows}
-    assert len(keys) == len(rows)
-    for r in rows:
-        assert 0.0 <= r.probability <= 1.0
-        h = r.recent_hours
-        want = "none" if h == 0 else "under_1h" if h < 1 else "1_to_8h" if h < 8 else "over_8h"
-        assert r.bucket == want and r.predicted_fault == (r.probability >= 0.5)
