@@ -66,9 +66,10 @@ class WordTokens:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of the texts, each followed by the end token; a null text has that token only."""
         offsets, codes, vocabulary = coded_words(texts)
-        # A capital I with a dot has no single small letter; such words keep their case.
-        low = pc.if_else(pc.match_substring(vocabulary, "\u0130"), vocabulary, pc.utf8_lower(vocabulary))
-        marked = pc.match_substring_regex(low, r"^\pL+[.,]$")
+        # A capital I with a dot becomes a letter and a mark, at which the tokenizer splits; such words stay as they are.
+        dotted = pc.match_substring(vocabulary, "\u0130")
+        low = pc.if_else(dotted, vocabulary, pc.utf8_lower(vocabulary))
+        marked = pc.and_not(pc.match_substring_regex(low, r"^\pL+[.,]$"), dotted)
         roots = pc.if_else(marked, pc.utf8_slice_codeunits(low, 0, -1), low).dictionary_encode()
         mark = pc.if_else(marked, pc.utf8_slice_codeunits(low, -1), "").dictionary_encode()
         found = self.entries([*mark.dictionary.to_pylist(), *roots.dictionary.to_pylist()])

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pvlake.llm.hard_negatives import whole_vectors
 from pvlake.llm.storage import read_table, stored
 
 TOP = 20
@@ -25,34 +26,13 @@ TILE_ROWS = 1024
 _BLOCK = "block bigint, ids binary, weights binary, size int"
 
 
-def whole_numbers(vectors: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
-    """(rows, values): floor(scale * x) of the vectors that are whole, and which rows those are.
-
-    Null vectors and vectors with a null or non-finite component are left out.
-    All others must have one length.
-    """
-    parts, rows = [], []
-    for i, vector in enumerate(vectors.to_pylist() if vectors.null_count or vectors.values.null_count else []):
-        if vector is not None and None not in vector:
-            rows.append(i)
-            parts.append(vector)
-    if vectors.null_count or vectors.values.null_count:
-        values = np.array(parts, np.float64).reshape(len(parts), -1)
-        rows = np.array(rows, np.int64)
-    else:
-        values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
-        rows = np.arange(len(vectors))
-    fine = np.isfinite(values).all(axis=1) if values.size else np.zeros(len(values), bool)
-    return rows[fine], np.floor(scale * values[fine]).astype(np.int32)
-
-
 def packed_blocks(rows: DataFrame, id_column: str, vector: str, scale: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Blocks of up to ``block_rows`` rows, each with its ids and weights as bytes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            kept, values = whole_numbers(batch.column(1), scale)
+            kept, values = whole_vectors(batch.column(1), scale)
             ids = batch.column(0).to_numpy(zero_copy_only=False)[kept].astype(np.int64)
             cuts = range(0, len(ids), block_rows)
             yield pa.RecordBatch.from_arrays(
@@ -109,7 +89,8 @@ def top_matches(rows: DataFrame, id_column: str = "vec_id", vector: str = "embed
     """(query_id, rank, vec_id, score): the k best matches of each row whose id is divisible by ``every``.
 
     A row is no match of itself; another row with the same id is.  Of rows that
-    repeat a query's id, each asks on its own.  Blocks of queries meet blocks of
+    repeat a query's id, each asks on its own.  Vectors that are null or hold a null
+    or non-finite component take no part.  Blocks of queries meet blocks of
     all rows, so neither side has to fit into one task.
     """
     blocks = stored(packed_blocks(rows, id_column, vector, scale))
@@ -119,7 +100,7 @@ def top_matches(rows: DataFrame, id_column: str = "vec_id", vector: str = "embed
             for block, ids, weights, size in zip(*(c.to_pylist() for c in batch.columns)):
                 ids = np.frombuffer(ids, np.int64)
                 at = np.flatnonzero(ids % every == 0)
-                weights = np.frombuffer(weights, np.int32).reshape(size, -1)[at]
+                weights = np.frombuffer(weights, np.int64).reshape(size, -1)[at]
                 cuts = range(0, len(at), QUERY_ROWS)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block] * len(cuts), pa.int64()), pa.array([at[c:c + QUERY_ROWS].tobytes() for c in cuts], pa.binary()),
@@ -134,8 +115,8 @@ def top_matches(rows: DataFrame, id_column: str = "vec_id", vector: str = "embed
         for batch in batches:
             for block, ids, weights, size, q_block, q_at, q_ids, q_weights, q_size in zip(*(c.to_pylist() for c in batch.columns)):
                 ids, at, asked = np.frombuffer(ids, np.int64), np.frombuffer(q_at, np.int64), np.frombuffer(q_ids, np.int64)
-                scores = accumulate(np.frombuffer(q_weights, np.int32).reshape(q_size, -1),
-                                    np.frombuffer(weights, np.int32).reshape(size, -1)).T.copy()
+                scores = accumulate(np.frombuffer(q_weights, np.int64).reshape(q_size, -1),
+                                    np.frombuffer(weights, np.int64).reshape(size, -1)).T.copy()
                 found = []
                 for q, own in enumerate(scores):
                     mine = best(own, ids, k + (block == q_block))
@@ -147,7 +128,8 @@ def top_matches(rows: DataFrame, id_column: str = "vec_id", vector: str = "embed
                      pa.array(scores[owner, flat].astype(np.int64))], names=["q_block", "q_at", "query_id", "vec_id", "score"])
 
     # The stated queries in blocks against all rows in blocks: every pair of blocks is work that exact search has to do.
-    parts = blocks.crossJoin(queries).repartition(F.col("block"), F.col("q_block"), F.xxhash64("q_at")).mapInArrow(
+    # A task keeps its blocks of rows while the queries' blocks pass, so no vectors are shuffled.
+    parts = blocks.crossJoin(queries).mapInArrow(
         match, "q_block bigint, q_at bigint, query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("q_block", "q_at").orderBy(F.desc("score"), "vec_id"))
     return parts.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -182,3 +182,19 @@ def test_rare_toxic_documents_go_as_common_ones_do(spark):
 def test_words_split_on_ascii_white_space_only():
     offsets, codes, vocabulary = words.split_words(pa.array([" a\x0bb\xa0c ", None, "", "a"]))
     assert offsets.tolist() == [0, 2, 2, 2, 3] and [vocabulary[c] for c in codes] == ["a", "b\xa0c", "a"]
+
+
+def test_search_leaves_out_unusable_vectors(spark):
+    unusable = [(i, None) for i in range(30)] + [(40, [None, 1.0]), (60, [float("inf"), 1.0])]
+    schema = "vec_id long, embedding array<double>"
+    assert vector_search.top_matches(spark.createDataFrame(unusable, schema)).count() == 0
+    rows = spark.createDataFrame([*unusable, (80, [1e6, 0.0]), (81, [1e6, 5.0]), (82, [-1.0, 0.0])], schema)
+    assert [tuple(r) for r in vector_search.top_matches(rows).orderBy("rank").collect()] == [(80, 1, 81, 64_000_000 ** 2), (80, 2, 82, -64 * 64_000_000)]
+
+
+def test_words_with_a_dotted_capital_i_are_tokenised_as_written():
+    coder = packing.WordTokens(packing.vocabulary_file())
+    texts = ["TARİHİ. İ. ab, TARİHİ", "İ, tarihi."]
+    offsets, ids = coder.encode(pa.array(texts))
+    want = [[*e.ids, 0] for e in coder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
