@@ -205,11 +205,10 @@ def daily_profiles(fact_power: DataFrame) -> DataFrame:
 def inverter_profile_clusters(spark: SparkSession, data_dir: str, k: int = PROFILE_CLUSTERS) -> DataFrame:
     """k-means (Spark MLlib) over normalised daily power profiles of every inverter."""
     checkpoint_root(spark)
-    prof = daily_profiles(star(spark, data_dir).power)
+    prof = daily_profiles(star(spark, data_dir).power).checkpoint()  # one row per inverter, read in every iteration
     cols = [f"h{h:02d}" for h in range(24)]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(prof)
-    n = prof.count()
-    model = KMeans(k=max(1, min(k, n)), seed=7, featuresCol="features", predictionCol="cluster").fit(vec)
+    model = KMeans(k=k, seed=7, featuresCol="features", predictionCol="cluster").fit(vec)
     out = model.transform(vec)
     peak_hour = F.array_position(F.array(*[F.col(c) for c in cols]), F.array_max(F.array(*[F.col(c) for c in cols]))) - 1
     return out.select("plant", "inverter_id", F.col("cluster").cast("int").alias("cluster"),
