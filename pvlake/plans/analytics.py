@@ -20,7 +20,7 @@ from pvlake.functions.columns import day_of, month_date, safe_ratio
 from pvlake.operators import conform
 from pvlake.operators import energy as E
 from pvlake.operators.runs import runs
-from pvlake.operators.slots import loss_breakdown, slot_gaps, training_sums
+from pvlake.operators.slots import inverter_slots, loss_breakdown, slot_gaps, training_sums
 from pvlake.operators.star import Star
 from pvlake.session import checkpoint_root
 from pvlake.warehouse import store_table
@@ -159,16 +159,14 @@ def underperformance_days(spark: SparkSession, data_dir: str, threshold: float =
     """
     s = star(spark, data_dir)
     model = fit_expected_power(training_sums(s)).select("plant", "inverter_id", "a", "b")
-    pairs = (s.aligned()
-             .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
-                    & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()))
-    g = F.col("irradiation_wm2") / 1000
-    expected = F.greatest(F.col("a") * g + F.col("b") * g * (F.col("temp_module_c") - 25), F.lit(0.0))
-    daily = (pairs.join(model, ["plant", "inverter_id"])
-             .groupBy("plant", "inverter_id", day_of("ts").alias("day"))
-             .agg(F.count(F.lit(1)).alias("n_slots"),
-                  (F.sum("p_ac_kw") / 12).alias("actual_kwh"),
-                  (F.sum(expected) / 12).alias("expected_kwh")))
+    sunny = (F.col("altitude_deg") > 0) & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()
+    sky = F.when(sunny, F.struct((F.col("irradiation_wm2") / 1000).alias("g"), (F.col("temp_module_c") - 25).alias("t")))
+    slots = inverter_slots(s, {"sky": F.collect_list(sky)}, F.size("sky") > 0, faults=False).where(F.col("n") > 0)  # mostly one row per slot
+    rows = slots.join(model, ["plant", "inverter_id"])
+    expected = F.aggregate("sky", F.lit(0.0), lambda total, row: total + F.greatest(F.col("a") * row.g + F.col("b") * row.g * row.t, F.lit(0.0)))
+    daily = rows.groupBy("plant", "inverter_id", day_of("ts").alias("day")).agg(
+        F.sum(F.size("sky") * F.col("n")).cast("long").alias("n_slots"), (F.sum(F.size("sky") * F.col("p")) / 12).alias("actual_kwh"),
+        (F.sum(expected * F.col("n")) / 12).alias("expected_kwh"))
     ratio = safe_ratio("actual_kwh", "expected_kwh")
     return daily.select("plant", "inverter_id", "day", "n_slots", "actual_kwh", "expected_kwh",
                         ratio.alias("ratio"), (ratio < threshold).alias("underperforming"))

@@ -25,6 +25,7 @@ from pvlake.functions.columns import (
 from pvlake.operators import energy as E
 from pvlake.operators.charts import chart_series
 from pvlake.operators.conform import fact_power as melt_power
+from pvlake.operators.slots import inverter_slots
 from pvlake.operators.star import Star
 from pvlake.sources.wide import discover, qcol
 
@@ -257,16 +258,14 @@ def plant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_corrected_pr(spark: SparkSession, data_dir: str, gamma: float = TEMP_COEFFICIENT) -> DataFrame:
     """Monthly PR corrected to 25 °C module temperature."""
     s = star(spark, data_dir)
-    pairs = (s.aligned()
-             .where((F.col("altitude_deg") > 0) & F.col("p_ac_kw").isNotNull()
-                    & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()))
-    caps = s.dim_inverters.select("plant", "inverter_id", "kwp")
-    expected = (F.col("kwp") * F.col("irradiation_wm2") / 1000
-                * (1 + F.lit(gamma) * (F.col("temp_module_c") - 25)))
-    agg = (pairs.join(caps, ["plant", "inverter_id"])
-           .groupBy("plant", "inverter_id", month_date("ts").alias("month"))
-           .agg(F.count(F.lit(1)).alias("n_slots"), F.sum("p_ac_kw").alias("p"), F.sum(expected).alias("e")))
-    return agg.select("plant", "inverter_id", "month", "n_slots", safe_ratio("p", "e").alias("pr_tc"))
+    sunny = (F.col("altitude_deg") > 0) & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()
+    per_kwp = F.when(sunny, F.col("irradiation_wm2") / 1000 * (1 + F.lit(gamma) * (F.col("temp_module_c") - 25)))
+    slots = inverter_slots(s, {"m": F.count(per_kwp).cast("double"), "e": F.sum(per_kwp)}, F.col("m") > 0, faults=False)
+    # Sums over all pairs of a reading and a plant row of its slot.
+    agg = slots.where(F.col("n") > 0).groupBy("plant", "inverter_id", month_date("ts").alias("month")).agg(
+        F.sum(F.col("m") * F.col("n")).cast("long").alias("n_slots"), F.sum(F.col("m") * F.col("p")).alias("p"), F.sum(F.col("e") * F.col("n")).alias("e"))
+    return agg.join(s.dim_inverters.select("plant", "inverter_id", "kwp"), ["plant", "inverter_id"]).select(
+        "plant", "inverter_id", "month", "n_slots", safe_ratio("p", F.col("e") * F.col("kwp")).alias("pr_tc"))
 
 
 def dc_conversion_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
