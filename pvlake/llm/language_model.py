@@ -1,10 +1,11 @@
 """Scores of whole texts by a log-bilinear language model trained on the corpus.
 
-The model predicts the class of each word from the two before it.  Frequent words
-have classes of their own; the others share one and are told apart by their
-counts, so every token of every text has a normalised probability.  Training is
-noise-contrastive: it runs on the corpus's trigram counts, in tasks that each
-improve the common parameters, which are then averaged.
+The model predicts the class of each word from the two before it, then the word
+by its share of the class.  The likeliest words have classes of their own; the
+others are grouped with words that stand between similar neighbours, in more
+groups the larger the vocabulary.  Every token of every text so has a normalised
+probability.  Training is noise-contrastive: tasks pass over all of the corpus's
+trigrams, weighted by their counts, and the parameters they reach are averaged.
 
 Because the model is bilinear, its scores are sums of two entries of small
 tables, and one product of matrices normalises all pairs of context words.
@@ -13,7 +14,7 @@ tables, and one product of matrices normalises all pairs of context words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,14 +24,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import read_table, stored
-from pvlake.llm.words import hash_words, split_words
+from pvlake.llm.words import hash_words, split_words, text_parts
 
-CLASSES, SIZE = 1024, 24
+SIZE = 24
+#: So many of the likeliest words have a class of their own.
+OWN = 1022
 END, OTHER = 0, 1
-#: Counts of so many words travel with every task; those of rarer words are joined.
+#: Classes and counts of so many words travel with every task; rarer words share a class, and their counts are joined.
 FREQUENT = 1 << 18
-EPOCHS, STEPS, BATCH, NOISE, RATE = 3, 200, 1024, 100, 0.05
-TRIGRAMS_PER_TASK = 1_000_000
+#: Dimensions in which the neighbours of words are compared, on either side.
+PROFILE = 12
+EPOCHS, BATCH, NOISE, RATE = 3, 1024, 64, 0.1
+#: A task with few trigrams passes over them again until it made so many steps.
+LEAST_STEPS = 300
+TRIGRAMS_PER_TASK = 2_000_000
 _END_KEY = int(hash_words([""]).view(np.int64)[0])  # no word is empty
 
 
@@ -60,36 +67,131 @@ class Vocabulary:
     classes: np.ndarray
     tokens: int
     types: int
-    class_counts: np.ndarray
+    ends: int
+
+    @property
+    def n_classes(self) -> int:
+        return int(self.classes.max(initial=OTHER)) + 1
+
+    @property
+    def class_counts(self) -> np.ndarray:
+        """Tokens of each class."""
+        n = np.bincount(self.classes, self.counts, self.n_classes)
+        n[END] = self.ends
+        n[OTHER] += self.tokens - n.sum()
+        return n
+
+    @property
+    def class_sums(self) -> np.ndarray:
+        """The sum of count plus one over each class's words; all unknown words together count as one rare word."""
+        sizes = np.bincount(self.classes, minlength=self.n_classes)
+        sizes[END] = 1
+        sizes[OTHER] += self.types - (self.ends > 0) - len(self.keys) + 1
+        return self.class_counts + sizes
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(classes, counts) of words; a count of -1 says that the word is not among the frequent ones."""
+        """(places, classes) of words; a place of -1 says that the word is not among the frequent ones."""
         if not len(self.keys):
-            return np.full(len(keys), OTHER), np.full(len(keys), -1)
+            return np.full(len(keys), -1), np.full(len(keys), OTHER)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         known = self.keys[at] == keys
-        return np.where(known, self.classes[at], OTHER), np.where(known, self.counts[at], -1)
+        return np.where(known, at, -1), np.where(known, self.classes[at], OTHER)
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Classes for the likeliest words of a stored table (key, n)."""
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    """The frequent words of a stored table (key, n); the likeliest have classes of their own, the others none yet."""
+    is_end = F.col("key") == _END_KEY
+    tokens, types, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(is_end, F.col("n"))), F.lit(0))).first()
     # The lowest count from which on there are at most FREQUENT words, on a logarithmic scale of few steps.
-    step = F.floor(16 * F.log2("n"))
-    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
+    words, step = counts.where(~is_end), F.floor(16 * F.log2("n"))
+    sizes = words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
     fits = sizes["step"][sizes["count"].cumsum() <= FREQUENT]
-    top = counts.where(step >= int(fits.min())) if len(fits) else counts.limit(0)
+    top = words.where(step >= int(fits.min())) if len(fits) else words.limit(0)
     top = top.toPandas().sort_values(["n", "key"], ascending=[False, True])
-    ends = int(top["n"][top["key"] == _END_KEY].sum())
-    top = top[top["key"] != _END_KEY]
     classes = np.full(len(top), OTHER)
-    own = min(len(top), CLASSES - 2)
-    classes[:own] = np.arange(2, own + 2)
-    by_class = np.zeros(CLASSES)
-    by_class[2:own + 2] = top["n"][:own]
-    by_class[END], by_class[OTHER] = ends, tokens - ends - by_class[2:].sum()
+    classes[:OWN] = np.arange(2, len(classes[:OWN]) + 2)
     order = np.argsort(top["key"].to_numpy())
-    return Vocabulary(top["key"].to_numpy()[order], top["n"].to_numpy()[order], classes[order], tokens, types, by_class)
+    return Vocabulary(top["key"].to_numpy()[order], top["n"].to_numpy()[order], classes[order], tokens, types, ends)
+
+
+def neighbour_vectors(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """(left, right): vectors of the classes as the word before and after, from how often each follows each."""
+    shared, size = texts.sparkSession.sparkContext.broadcast(words), words.n_classes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        for batch in text_parts(batches, 0):
+            offsets, codes, keys = _words(batch.column(0))
+            _, _, one, tokens = _contexts(offsets, shared.value.look_up(keys)[1][codes])
+            total += np.bincount(one * size + tokens, minlength=size * size)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["code", "n"])
+
+    pairs = texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(size * size)
+    n[pairs["code"]] = pairs["n"]
+    n = n.reshape(size, size)
+    expected = np.outer(n.sum(axis=1), n.sum(axis=0)) / max(n.sum(), 1)
+    left, weights, right = np.linalg.svd(np.log((n + 1) / (expected + 1)))
+    scale = np.sqrt(weights[:PROFILE])
+    return left[:, :PROFILE] * scale, right[:PROFILE].T * scale
+
+
+def grouped(texts: DataFrame, words: Vocabulary) -> Vocabulary:
+    """``words`` with classes for those that had none: about the square root of their number, by their neighbours."""
+    shared = texts.sparkSession.sparkContext.broadcast((words, *neighbour_vectors(texts, words)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, left, right = shared.value
+        sums = np.zeros((2 * PROFILE, len(words.keys)), np.float32)
+        for batch in text_parts(batches, 0):
+            offsets, codes, keys = _words(batch.column(0))
+            places, classes = words.look_up(keys)
+            ends, _, one, tokens = _contexts(offsets, classes[codes])
+            inner = np.ones(len(tokens), bool)
+            inner[ends] = False
+            at = np.flatnonzero(inner)
+            place = places[codes]
+            unplaced = (place >= 0) & (tokens[at] == OTHER)
+            at, place = at[unplaced], place[unplaced]
+            for vectors, near, low in ((left, one[at], 0), (right, tokens[at + 1], PROFILE)):
+                for k in range(PROFILE):
+                    sums[low + k] += np.bincount(place, vectors[near, k], len(words.keys))
+        found = np.flatnonzero(sums.any(axis=0))
+        for low in range(0, len(found), 20_000):
+            part = found[low:low + 20_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, sums[:, part])], names=["place", *names])
+
+    names = [f"v{k}" for k in range(2 * PROFILE)]
+    rest = np.flatnonzero(words.classes == OTHER)
+    if not len(rest):
+        return words
+    found = (texts.mapInArrow(add, "place bigint, " + ", ".join(f"{c} float" for c in names))
+             .groupBy("place").agg(*[F.sum(c).cast("float").alias(c) for c in names]).toPandas().sort_values("place"))
+    profiles = np.zeros((len(words.keys), 2 * PROFILE), np.float32)
+    profiles[found["place"]] = found[names]
+    classes = words.classes.copy()
+    classes[rest] = words.n_classes + split_groups(profiles[rest] / words.counts[rest, None], words.counts[rest], round(np.log2(len(rest)) / 2))
+    return replace(words, classes=classes)
+
+
+def split_groups(points: np.ndarray, weights: np.ndarray, levels: int) -> np.ndarray:
+    """Numbers of up to 2 ** ``levels`` groups: each is halved by weight along the direction in which it spreads most."""
+    groups = [np.arange(len(points))]
+    for _ in range(levels):
+        halves = []
+        for members in groups:
+            own, weight = points[members], weights[members]
+            centred = own - np.average(own, axis=0, weights=weight)
+            spread = centred @ np.linalg.eigh((centred * weight[:, None]).T @ centred)[1][:, -1]
+            order = np.argsort(spread, kind="stable")
+            half = np.searchsorted(np.cumsum(weight[order]), weight.sum() / 2, side="right")
+            halves += [part for part in (members[order[:half]], members[order[half:]]) if len(part)]
+        groups = halves
+    numbers = np.empty(len(points), np.int64)
+    for number, members in enumerate(groups):
+        numbers[members] = number
+    return numbers
 
 
 def _contexts(offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -110,66 +212,74 @@ def _contexts(offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def trigrams(texts: DataFrame, words: Vocabulary) -> DataFrame:
     """(code, n) of three classes in a row over all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+    shared, size = texts.sparkSession.sparkContext.broadcast(words), words.n_classes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 0):
             offsets, codes, keys = _words(batch.column(0))
-            _, two, one, tokens = _contexts(offsets, shared.value.look_up(keys)[0][codes])
-            found, n = np.unique((two * CLASSES + one) * CLASSES + tokens, return_counts=True)
+            _, two, one, tokens = _contexts(offsets, shared.value.look_up(keys)[1][codes])
+            found, n = np.unique((two * size + one) * size + tokens, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["code", "n"])
 
     return texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-_SHAPES = {"before": (CLASSES, SIZE), "after": (CLASSES, SIZE), "places": (2, SIZE), "bias": (CLASSES,)}
+def _shapes(classes: int) -> dict[str, tuple[int, ...]]:
+    return {"before": (classes, SIZE), "after": (classes, SIZE), "places": (2, SIZE), "bias": (classes,)}
 
 
-def _unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
+def _unpacked(flat: np.ndarray, classes: int) -> dict[str, np.ndarray]:
     out, at = {}, 0
-    for name, shape in _SHAPES.items():
+    for name, shape in _shapes(classes).items():
         size = int(np.prod(shape))
         out[name] = flat[at:at + size].reshape(shape).copy()
         at += size
     return out
 
 
-def improve(flat: np.ndarray, codes: np.ndarray, counts: np.ndarray, noise: np.ndarray, steps: int, rate: float, seed: int) -> np.ndarray:
-    """Noise-contrastive steps with AdaGrad on examples drawn by their counts.
+def improve(flat: np.ndarray, codes: np.ndarray, counts: np.ndarray, noise: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    """Noise-contrastive steps with AdaGrad over all trigrams in random order, each weighing as much as its count.
 
-    Each example is told from NOISE noise words.  With so few classes the noise
-    need not be drawn: every class takes part with its expected number of draws,
-    which leaves less to chance and makes the scores one matrix product.
+    A very frequent trigram is spread over several steps.  The examples of a
+    step are told from the same NOISE drawn words, so that their scores are one
+    product of matrices.
     """
-    p, rng = _unpacked(flat.astype(np.float32)), np.random.default_rng(seed)
-    squares = {name: np.full(shape, 1e-8, np.float32) for name, shape in _SHAPES.items()}
-    upto, draws = np.cumsum(counts) / counts.sum(), (NOISE * noise).astype(np.float32)
-    offset, columns = np.log(draws), np.arange(SIZE)
+    classes, rng = len(noise), np.random.default_rng(seed)
+    p = {name: values.astype(np.float32) for name, values in _unpacked(flat, classes).items()}
+    squares = {name: np.full(values.shape, 1e-8, np.float32) for name, values in p.items()}
+    columns, offset = np.arange(SIZE), np.log(NOISE * noise).astype(np.float32)
+    times = np.ceil(counts / (4 * counts.mean())).astype(np.int64)
+    examples, weights = np.repeat(codes, times), np.repeat(counts / times / counts.mean(), times).astype(np.float32)
+    per_pass = -(-len(examples) // BATCH)
+    passes = -(-LEAST_STEPS // per_pass)
 
     def scattered(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount((rows[:, None] * SIZE + columns).ravel(), values.ravel(), CLASSES * SIZE).reshape(CLASSES, SIZE)
-
-    for step in range(steps):
-        code = codes[np.minimum(np.searchsorted(upto, rng.random(BATCH)), len(codes) - 1)]
-        two, one, word = code // CLASSES ** 2, code // CLASSES % CLASSES, code % CLASSES
+        return np.bincount((rows[:, None] * SIZE + columns).ravel(), values.ravel(), classes * SIZE).reshape(classes, SIZE)
+
+    for step in range(passes * per_pass):
+        if step % per_pass == 0:
+            order = rng.permutation(len(examples))
+        chosen = order[step % per_pass * BATCH:][:BATCH]
+        code, weight = examples[chosen], weights[chosen]
+        two, one, word = code // classes ** 2, code // classes % classes, code % classes
+        drawn = rng.choice(classes, NOISE, p=noise)
         a, b = p["before"][two], p["before"][one]
         context = a * p["places"][0] + b * p["places"][1]
-        score = context @ p["after"].T + (p["bias"] - offset)
-        up = 1 / (1 + np.exp(score[np.arange(BATCH), word]))
-        down = -draws / (1 + np.exp(-score))
-        down[np.arange(BATCH), word] += up
-        pull = down @ p["after"]
+        after, other = p["after"][word], p["after"][drawn]
+        up = weight / (1 + np.exp(np.einsum("ij,ij->i", context, after) + p["bias"][word] - offset[word]))
+        down = -weight[:, None] / (1 + np.exp(-(context @ other.T + (p["bias"][drawn] - offset[drawn]))))
+        pull = up[:, None] * after + down @ other
         slopes = {
-            "before": scattered(two, pull * p["places"][0]) + scattered(one, pull * p["places"][1]),
-            "after": down.T @ context,
+            "before": scattered(np.concatenate((two, one)), np.concatenate((pull * p["places"][0], pull * p["places"][1]))),
+            "after": scattered(np.concatenate((word, drawn)), np.concatenate((up[:, None] * context, down.T @ context))),
             "places": np.stack(((pull * a).sum(axis=0), (pull * b).sum(axis=0))),
-            "bias": down.sum(axis=0),
+            "bias": np.bincount(np.concatenate((word, drawn)), np.concatenate((up, down.sum(axis=0))), classes),
         }
         for name, slope in slopes.items():
-            slope = (slope / BATCH).astype(np.float32)
+            slope = (slope / len(chosen)).astype(np.float32)
             squares[name] += slope ** 2
-            p[name] += rate * (1 - step / steps) * slope / np.sqrt(squares[name])
-    return np.concatenate([p[name].ravel() for name in _SHAPES]).astype(np.float64)
+            p[name] += rate * (1 - step / (passes * per_pass)) * slope / np.sqrt(squares[name])
+    return np.concatenate([p[name].ravel() for name in p]).astype(np.float64)
 
 
 def trained(counts: DataFrame, words: Vocabulary, seed: int = 0) -> np.ndarray:
@@ -177,7 +287,7 @@ def trained(counts: DataFrame, words: Vocabulary, seed: int = 0) -> np.ndarray:
     rng = np.random.default_rng(seed)
     noise = (words.class_counts + 1) / (words.class_counts + 1).sum()
     flat = np.concatenate([np.log(noise) if name == "bias" else np.ones(np.prod(shape)) if name == "places" else rng.normal(0, 0.1, np.prod(shape))
-                           for name, shape in _SHAPES.items()])
+                           for name, shape in _shapes(len(noise)).items()])
     tasks = -(-counts.count() // TRIGRAMS_PER_TASK) or 1
     shares = counts.withColumn("share", F.pmod(F.xxhash64("code"), F.lit(tasks)))
     for epoch in range(EPOCHS):
@@ -185,7 +295,7 @@ def trained(counts: DataFrame, words: Vocabulary, seed: int = 0) -> np.ndarray:
 
         def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
             frame = frame.sort_values("code")
-            new = improve(start, frame["code"].to_numpy(), frame["n"].to_numpy(), noise, STEPS, RATE / 3 ** epoch, seed + epoch * 1_000_003 + int(key[0]))
+            new = improve(start, frame["code"].to_numpy(), frame["n"].to_numpy(), noise, RATE / 3 ** epoch, seed + epoch * 1_000_003 + int(key[0]))
             return pd.DataFrame({"weight": [float(frame["n"].sum())], "flat": [new]})
 
         learnt = shares.groupBy("share").applyInPandas(learn, "weight double, flat array<double>")
@@ -196,12 +306,12 @@ def trained(counts: DataFrame, words: Vocabulary, seed: int = 0) -> np.ndarray:
     return flat
 
 
-def score_tables(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def score_tables(flat: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
     """(two, one) of which ``two[a, c] + one[b, c]`` plus the normaliser is the log10 probability of class c after a, b.
 
     The third table is the normaliser of each context (a, b): one product of matrices.
     """
-    p = _unpacked(flat)
+    p = _unpacked(flat, classes)
     two = (p["before"] * p["places"][0]) @ p["after"].T
     one = (p["before"] * p["places"][1]) @ p["after"].T + p["bias"]
     high_two, high_one = two.max(axis=1, keepdims=True), one.max(axis=1, keepdims=True)
@@ -218,34 +328,31 @@ def score_texts(docs: DataFrame, train: str = "train", text: str = "text") -> Da
     """
     training = docs.where(train).select(text)
     counts = stored(word_counts(training))
-    words = vocabulary(counts)
-    tables = score_tables(trained(stored(trigrams(training, words)), words))
+    words = grouped(training, vocabulary(counts))
+    tables = score_tables(trained(stored(trigrams(training, words)), words), words.n_classes)
     shared = docs.sparkSession.sparkContext.broadcast((words, tables))
-    own = int((words.class_counts[2:] > 0).sum())
-    ends = int(words.class_counts[END])
-    # A word of the shared class has this share of it, times its count plus one.
-    spread = np.log10(words.class_counts[OTHER] + words.types - own - (ends > 0) + 1)
+    ends = words.ends
+    # A word has this share of its class, times its count plus one.
+    spread = np.log10(words.class_sums)
     smooth = np.log10(words.tokens + words.types + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, (two_table, one_table, normaliser) = shared.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_parts(batches, 1):
             offsets, codes, keys = _words(batch.column(1))
-            classes, n = words.look_up(keys)
+            places, classes = words.look_up(keys)
+            n = np.where(places >= 0, words.counts[places], -1) if len(words.counts) else places
             last, two, one, tokens = _contexts(offsets, classes[codes])
             chance = (two_table[two, tokens].astype(np.float64) + one_table[one, tokens] + normaliser[two, one])
             starts = np.concatenate(([0], last[:-1] + 1))
             model = np.add.reduceat(chance, starts)
             per_word = np.where(n >= 0, np.log10(np.maximum(n, 0) + 1.0), 0.0)
             sums = lambda values: np.diff(np.concatenate(([0], np.cumsum(values[codes])))[offsets])
-            shared_class = classes == OTHER
             rare = (n < 0)[codes]
             rare_ends = np.concatenate(([0], np.cumsum(rare)))[offsets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(offsets) + 1), pa.array(sums((n > 0).astype(np.int64)) + (ends > 0)),
-                 pa.array(sums(per_word) + np.log10(ends + 1.0)), pa.array(model + sums(np.where(shared_class, per_word - spread, 0.0))),
+                 pa.array(sums(per_word) + np.log10(ends + 1.0)), pa.array(model + sums(per_word - spread[classes])),
                  pa.ListArray.from_arrays(pa.array(rare_ends.astype(np.int32)), pa.array(keys[codes[rare]]))],
                 names=["row", "n_tokens", "n_known", "known_sum", "score", "rare"])
 
