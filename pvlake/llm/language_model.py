@@ -43,7 +43,7 @@ _END_KEY = int(hash_words([""]).view(np.int64)[0])  # no word is empty
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(offsets, codes, keys): the texts' words with A-Z in lower case; keys are hashes of the distinct ones."""
-    offsets, codes, vocabulary = split_words(pc.ascii_lower(texts.cast(pa.large_string())))
+    offsets, codes, vocabulary = split_words(pc.ascii_lower(texts))
     return offsets, codes, hash_words(vocabulary).view(np.int64)
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+import pyarrow as pa
 
 from pvlake.llm import language_model
 
@@ -37,6 +38,13 @@ def test_base_columns_match_brute_force(spark):
     assert language_model.score_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_parts_of_a_batch_keep_their_words():
+    texts = pa.array([f"É{i} Añ {i}" for i in range(900)])
+    offsets, codes, keys = language_model._words(texts.slice(700, 100))
+    want = language_model.hash_words([w for i in range(700, 800) for w in (f"É{i}", "añ", str(i))])
+    assert (keys[codes] == want.view(np.int64)).all() and len(offsets) == 101
+
+
 def test_probabilities_sum_to_one(spark, monkeypatch):
     monkeypatch.setattr(language_model, "OWN", 40)
     monkeypatch.setattr(language_model, "FREQUENT", 3000)
