@@ -34,7 +34,7 @@ END, OTHER = 0, 1
 FREQUENT = 1 << 18
 #: Dimensions in which the neighbours of words are compared, on either side.
 PROFILE = 12
-EPOCHS, BATCH, NOISE, RATE = 3, 1024, 64, 0.1
+EPOCHS, BATCH, NOISE, RATE = 2, 2048, 64, 0.1
 #: A task with few trigrams passes over them again until it made so many steps.
 LEAST_STEPS = 300
 TRIGRAMS_PER_TASK = 2_000_000
