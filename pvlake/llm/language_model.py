@@ -33,7 +33,7 @@ END, OTHER = 0, 1
 #: Classes and counts of so many words travel with every task; rarer words share a class, and their counts are joined.
 FREQUENT = 1 << 18
 #: Dimensions in which the neighbours of words are compared, on either side.
-PROFILE = 12
+PROFILE = 6
 EPOCHS, BATCH, NOISE, RATE = 2, 2048, 64, 0.1
 #: A task with few trigrams passes over them again until it made so many steps.
 LEAST_STEPS = 300
@@ -132,9 +132,9 @@ def neighbour_vectors(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray,
     n[pairs["code"]] = pairs["n"]
     n = n.reshape(size, size)
     expected = np.outer(n.sum(axis=1), n.sum(axis=0)) / max(n.sum(), 1)
-    left, weights, right = np.linalg.svd(np.log((n + 1) / (expected + 1)))
+    left, weights, right = np.linalg.svd(np.log((n + 1) / (expected + 1)).astype(np.float32))
     scale = np.sqrt(weights[:PROFILE])
-    return left[:, :PROFILE] * scale, right[:PROFILE].T * scale
+    return (left[:, :PROFILE] * scale).astype(np.float32), (right[:PROFILE].T * scale).astype(np.float32)
 
 
 def grouped(texts: DataFrame, words: Vocabulary) -> Vocabulary:
@@ -171,7 +171,7 @@ def grouped(texts: DataFrame, words: Vocabulary) -> Vocabulary:
     profiles = np.zeros((len(words.keys), 2 * PROFILE), np.float32)
     profiles[found["place"]] = found[names]
     classes = words.classes.copy()
-    classes[rest] = words.n_classes + split_groups(profiles[rest] / words.counts[rest, None], words.counts[rest], round(np.log2(len(rest)) / 2))
+    classes[rest] = words.n_classes + split_groups(profiles[rest] / words.counts[rest, None].astype(np.float32), words.counts[rest].astype(np.float32), round(np.log2(len(rest)) / 2))
     return replace(words, classes=classes)
 
 
@@ -182,10 +182,10 @@ def split_groups(points: np.ndarray, weights: np.ndarray, levels: int) -> np.nda
         halves = []
         for members in groups:
             own, weight = points[members], weights[members]
-            centred = own - np.average(own, axis=0, weights=weight)
+            centred = own - weight @ own / weight.sum()
             spread = centred @ np.linalg.eigh((centred * weight[:, None]).T @ centred)[1][:, -1]
             order = np.argsort(spread, kind="stable")
-            half = np.searchsorted(np.cumsum(weight[order]), weight.sum() / 2, side="right")
+            half = np.searchsorted(np.cumsum(weight[order], dtype=np.float64), weight.sum(dtype=np.float64) / 2, side="right")
             halves += [part for part in (members[order[:half]], members[order[half:]]) if len(part)]
         groups = halves
     numbers = np.empty(len(points), np.int64)
