@@ -37,7 +37,7 @@ PROFILE = 6
 EPOCHS, BATCH, NOISE, RATE = 2, 2048, 64, 0.1
 #: A task with few trigrams passes over them again until it made so many steps.
 LEAST_STEPS = 300
-TRIGRAMS_PER_TASK = 2_000_000
+TRIGRAMS_PER_TASK = 1_000_000
 _END_KEY = int(hash_words([""]).view(np.int64)[0])  # no word is empty
 
 
@@ -128,7 +128,8 @@ def neighbour_vectors(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray,
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["code", "n"])
 
     pairs = texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    n = np.zeros(size * size)
+    shared.destroy()
+    n = np.zeros(size * size, np.float32)
     n[pairs["code"]] = pairs["n"]
     n = n.reshape(size, size)
     expected = np.outer(n.sum(axis=1), n.sum(axis=0)) / max(n.sum(), 1)
@@ -139,6 +140,9 @@ def neighbour_vectors(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray,
 
 def grouped(texts: DataFrame, words: Vocabulary) -> Vocabulary:
     """``words`` with classes for those that had none: about the square root of their number, by their neighbours."""
+    rest = np.flatnonzero(words.classes == OTHER)
+    if not len(rest):
+        return words
     shared = texts.sparkSession.sparkContext.broadcast((words, *neighbour_vectors(texts, words)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,13 +167,13 @@ def grouped(texts: DataFrame, words: Vocabulary) -> Vocabulary:
             yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, sums[:, part])], names=["place", *names])
 
     names = [f"v{k}" for k in range(2 * PROFILE)]
-    rest = np.flatnonzero(words.classes == OTHER)
-    if not len(rest):
-        return words
     found = (texts.mapInArrow(add, "place bigint, " + ", ".join(f"{c} float" for c in names))
              .groupBy("place").agg(*[F.sum(c).cast("float").alias(c) for c in names]).toPandas().sort_values("place"))
     profiles = np.zeros((len(words.keys), 2 * PROFILE), np.float32)
     profiles[found["place"]] = found[names]
+    del found
+    shared.destroy()
+    pa.default_memory_pool().release_unused()
     classes = words.classes.copy()
     classes[rest] = words.n_classes + split_groups(profiles[rest] / words.counts[rest, None].astype(np.float32), words.counts[rest].astype(np.float32), round(np.log2(len(rest)) / 2))
     return replace(words, classes=classes)
@@ -294,8 +298,8 @@ def trained(counts: DataFrame, words: Vocabulary, seed: int = 0) -> np.ndarray:
         start = flat
 
         def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-            frame = frame.sort_values("code")
-            new = improve(start, frame["code"].to_numpy(), frame["n"].to_numpy(), noise, RATE / 3 ** epoch, seed + epoch * 1_000_003 + int(key[0]))
+            order = np.argsort(frame["code"].to_numpy())
+            new = improve(start, frame["code"].to_numpy()[order], frame["n"].to_numpy()[order], noise, RATE / 3 ** epoch, seed + epoch * 1_000_003 + int(key[0]))
             return pd.DataFrame({"weight": [float(frame["n"].sum())], "flat": [new]})
 
         learnt = shares.groupBy("share").applyInPandas(learn, "weight double, flat array<double>")
@@ -311,7 +315,7 @@ def score_tables(flat: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray
 
     The third table is the normaliser of each context (a, b): one product of matrices.
     """
-    p = _unpacked(flat, classes)
+    p = _unpacked(flat.astype(np.float32), classes)
     two = (p["before"] * p["places"][0]) @ p["after"].T
     one = (p["before"] * p["places"][1]) @ p["after"].T + p["bias"]
     high_two, high_one = two.max(axis=1, keepdims=True), one.max(axis=1, keepdims=True)
