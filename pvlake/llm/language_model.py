@@ -133,9 +133,14 @@ def neighbour_vectors(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray,
     n[pairs["code"]] = pairs["n"]
     n = n.reshape(size, size)
     expected = np.outer(n.sum(axis=1), n.sum(axis=0)) / max(n.sum(), 1)
-    left, weights, right = np.linalg.svd(np.log((n + 1) / (expected + 1)).astype(np.float32))
-    scale = np.sqrt(weights[:PROFILE])
-    return (left[:, :PROFILE] * scale).astype(np.float32), (right[:PROFILE].T * scale).astype(np.float32)
+    ties = np.log((n + 1) / (expected + 1)).astype(np.float32)
+    # The strongest directions, by repeated products: a whole decomposition takes far more memory.
+    right = np.random.default_rng(0).normal(size=(size, PROFILE)).astype(np.float32)
+    for _ in range(20):
+        left = np.linalg.qr(ties @ right)[0]
+        right = np.linalg.qr(ties.T @ left)[0]
+    turn, weights, back = np.linalg.svd(left.T @ ties @ right)
+    return left @ turn * np.sqrt(weights), right @ back.T * np.sqrt(weights)
 
 
 def grouped(texts: DataFrame, words: Vocabulary) -> Vocabulary:
