@@ -297,3 +297,35 @@ def fault_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("plant", "inverter_id", "error_code", "hex", "description", "severity", F.col("severity").isNotNull().alias("validated"),
                     F.when(F.col("severity").isNotNull(), F.col("action")).otherwise(NO_ACTION).alias("action"), "fault_hours", "first_seen", "last_seen")
             .orderBy(urgency, F.col("fault_hours").desc(), "plant", "inverter_id", "error_code"))
+
+
+#: Hex codes of faults that come from the grid.
+GRID_HEX = ("0A0011", "0A0018", "0A0019", "0A000D", "0A000E", "0A0012")
+
+
+def disturbances(events: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """Fault events of each plant in groups that no pause of over ``gap_minutes`` divides, whatever the inverter or code.
+
+    Each plant's events shrink to one row per slot before they are put in order.
+    """
+    seconds = lambda ts: F.expr(f"timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', {ts})")
+    slots = (events.where("ts IS NOT NULL").groupBy("plant", "ts")
+             .agg(F.collect_set(F.struct("inverter_id", "error_code")).alias("faults"))
+             .withColumn("n", F.size(F.array_distinct("faults.inverter_id"))))
+    order = Window.partitionBy("plant").orderBy("ts")
+    pause = seconds("ts") - F.lag(seconds("ts")).over(order)
+    numbered = (slots.withColumn("new", F.when(pause <= 60 * gap_minutes, 0).otherwise(1))
+                .withColumn("number", F.sum("new").over(order)))
+    month = Window.partitionBy("plant").orderBy(seconds("start_ts")).rangeBetween(-720 * 3600, -1)
+    return (numbered.select("plant", "number", "ts", "n", F.explode("faults").alias("fault")).groupBy("plant", "number")
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+                 F.sort_array(F.collect_set("fault.error_code")).alias("error_codes"),
+                 F.count_distinct("fault.inverter_id").cast("int").alias("n_inverters"), F.max("n").alias("peak_inverters"))
+            .withColumn("previous_30_days", F.count(F.lit(1)).over(month).cast("int")).drop("number"))
+
+
+def grid_disturbances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid faults of a plant's inverters grouped into disturbances, to take up recurring ones with the grid operator."""
+    s = star(spark, data_dir)
+    codes = s.dim_error_desc.where(F.col("hex").isin(*GRID_HEX)).select("error_code").distinct()
+    return disturbances(s.fault_events.join(F.broadcast(codes), "error_code"))
