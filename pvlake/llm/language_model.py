@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.llm.storage import read_table, stored
-from pvlake.llm.words import hash_words, split_words, text_parts
+from pvlake.llm.words import hash_words, mix64, split_words, text_parts
 
 SIZE = 24
 #: So many of the likeliest words have a class of their own.
@@ -38,6 +38,8 @@ EPOCHS, BATCH, NOISE, RATE = 2, 2048, 64, 0.1
 #: A task with few trigrams passes over them again until it made so many steps.
 LEAST_STEPS = 300
 TRIGRAMS_PER_TASK = 1_000_000
+#: Trigrams are counted in buckets that hold those of so many tokens; a training task takes several.
+BUCKET_TOKENS = TRIGRAMS_PER_TASK // 2
 _END_KEY = int(hash_words([""]).view(np.int64)[0])  # no word is empty
 
 
@@ -97,6 +99,9 @@ class Vocabulary:
         known = self.keys[at] == keys
         return np.where(known, at, -1), np.where(known, self.classes[at], OTHER)
 
+    def classes_at(self, places: np.ndarray) -> np.ndarray:
+        return np.append(self.classes, OTHER)[places]
+
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The frequent words of a stored table (key, n); the likeliest have classes of their own, the others none yet."""
@@ -114,6 +119,28 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(top["key"].to_numpy()[order], top["n"].to_numpy()[order], classes[order], tokens, types, ends)
 
 
+def placed(texts: DataFrame, words: Vocabulary) -> DataFrame:
+    """Each text of a one-column table as its words' places in ``words``, in four bytes each; later passes need not split it again."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_parts(batches, 0):
+            offsets, places = _places(batch.column(0), shared.value)
+            rows = [places[low:high].tobytes() for low, high in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["places"])
+
+    return texts.mapInArrow(place, "places binary")
+
+
+def _places(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets, places) of the words of texts, which may have gone through :func:`placed`; -1 stands for a word that is not frequent."""
+    if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type):
+        rows = texts.to_pylist()
+        return np.cumsum([0, *map(len, rows)]) // 4, np.frombuffer(b"".join(rows), np.int32)
+    offsets, codes, keys = _words(texts)
+    return offsets, words.look_up(keys)[0].astype(np.int32)[codes]
+
+
 def neighbour_vectors(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """(left, right): vectors of the classes as the word before and after, from how often each follows each."""
     shared, size = texts.sparkSession.sparkContext.broadcast(words), words.n_classes
@@ -121,8 +148,8 @@ def neighbour_vectors(texts: DataFrame, words: Vocabulary) -> tuple[np.ndarray,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in text_parts(batches, 0):
-            offsets, codes, keys = _words(batch.column(0))
-            _, _, one, tokens = _contexts(offsets, shared.value.look_up(keys)[1][codes])
+            offsets, places = _places(batch.column(0), shared.value)
+            _, _, one, tokens = _contexts(offsets, shared.value.classes_at(places))
             total += np.bincount(one * size + tokens, minlength=size * size)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["code", "n"])
@@ -154,13 +181,11 @@ def grouped(texts: DataFrame, words: Vocabulary) -> Vocabulary:
         words, left, right = shared.value
         sums = np.zeros((2 * PROFILE, len(words.keys)), np.float32)
         for batch in text_parts(batches, 0):
-            offsets, codes, keys = _words(batch.column(0))
-            places, classes = words.look_up(keys)
-            ends, _, one, tokens = _contexts(offsets, classes[codes])
+            offsets, place = _places(batch.column(0), words)
+            ends, _, one, tokens = _contexts(offsets, words.classes_at(place))
             inner = np.ones(len(tokens), bool)
             inner[ends] = False
             at = np.flatnonzero(inner)
-            place = places[codes]
             unplaced = (place >= 0) & (tokens[at] == OTHER)
             at, place = at[unplaced], place[unplaced]
             for vectors, near, low in ((left, one[at], 0), (right, tokens[at + 1], PROFILE)):
@@ -220,17 +245,39 @@ def _contexts(offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def trigrams(texts: DataFrame, words: Vocabulary) -> DataFrame:
-    """(code, n) of three classes in a row over all texts."""
+    """(bucket, size, codes, counts): all trigrams of classes over all texts with their counts, many to a row as packed integers.
+
+    Most trigrams are rare, so a row for each would cost more than the counting.
+    """
     shared, size = texts.sparkSession.sparkContext.broadcast(words), words.n_classes
+    buckets = -(-words.tokens // BUCKET_TOKENS) or 1
+    schema = "bucket bigint, size bigint, codes binary, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches, 0):
-            offsets, codes, keys = _words(batch.column(0))
-            _, two, one, tokens = _contexts(offsets, shared.value.look_up(keys)[1][codes])
+            offsets, places = _places(batch.column(0), shared.value)
+            _, two, one, tokens = _contexts(offsets, shared.value.classes_at(places))
             found, n = np.unique((two * size + one) * size + tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["code", "n"])
+            bucket = (mix64(found.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            found, n, bucket = found[order], n[order], bucket[order]
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            ends = np.append(starts[1:], len(bucket))
+            packed = [pa.array([values[low:high].tobytes() for low, high in zip(starts, ends)], pa.binary()) for values in (found, n)]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(ends - starts), *packed], names=["bucket", "size", "codes", "counts"])
+
+    def add(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        codes, n = _unpacked_counts(frame)
+        order = np.argsort(codes, kind="stable")
+        codes, n = codes[order], n[order]
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
+        return pd.DataFrame({"bucket": [key[0]], "size": [len(starts)], "codes": [codes[starts].tobytes()], "counts": [np.add.reduceat(n, starts).tobytes()]})
+
+    return texts.mapInArrow(count, schema).groupBy("bucket").applyInPandas(add, schema)
+
 
-    return texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+def _unpacked_counts(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(b"".join(frame[name]), np.int64) for name in ("codes", "counts"))
 
 
 def _shapes(classes: int) -> dict[str, tuple[int, ...]]:
@@ -272,11 +319,15 @@ def improve(flat: np.ndarray, codes: np.ndarray, counts: np.ndarray, noise: np.n
         code, weight = examples[chosen], weights[chosen]
         two, one, word = code // classes ** 2, code // classes % classes, code % classes
         drawn = rng.choice(classes, NOISE, p=noise)
-        a, b = p["before"][two], p["before"][one]
+        a, b = p["before"].take(two, 0), p["before"].take(one, 0)
         context = a * p["places"][0] + b * p["places"][1]
-        after, other = p["after"][word], p["after"][drawn]
+        after, other = p["after"].take(word, 0), p["after"].take(drawn, 0)
         up = weight / (1 + np.exp(np.einsum("ij,ij->i", context, after) + p["bias"][word] - offset[word]))
-        down = -weight[:, None] / (1 + np.exp(-(context @ other.T + (p["bias"][drawn] - offset[drawn]))))
+        down = context @ -other.T
+        down -= p["bias"][drawn] - offset[drawn]
+        np.exp(down, out=down)
+        down += 1
+        np.divide(-weight[:, None], down, out=down)
         pull = up[:, None] * after + down @ other
         slopes = {
             "before": scattered(np.concatenate((two, one)), np.concatenate((pull * p["places"][0], pull * p["places"][1]))),
@@ -297,15 +348,15 @@ def trained(counts: DataFrame, words: Vocabulary, seed: int = 0) -> np.ndarray:
     noise = (words.class_counts + 1) / (words.class_counts + 1).sum()
     flat = np.concatenate([np.log(noise) if name == "bias" else np.ones(np.prod(shape)) if name == "places" else rng.normal(0, 0.1, np.prod(shape))
                            for name, shape in _shapes(len(noise)).items()])
-    tasks = -(-counts.count() // TRIGRAMS_PER_TASK) or 1
-    shares = counts.withColumn("share", F.pmod(F.xxhash64("code"), F.lit(tasks)))
+    tasks = -(-(counts.agg(F.sum("size")).first()[0] or 0) // TRIGRAMS_PER_TASK) or 1
+    shares = counts.withColumn("share", F.col("bucket") % tasks)
     for epoch in range(EPOCHS):
         start = flat
 
         def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-            order = np.argsort(frame["code"].to_numpy())
-            new = improve(start, frame["code"].to_numpy()[order], frame["n"].to_numpy()[order], noise, RATE / 3 ** epoch, seed + epoch * 1_000_003 + int(key[0]))
-            return pd.DataFrame({"weight": [float(frame["n"].sum())], "flat": [new]})
+            codes, n = _unpacked_counts(frame.sort_values("bucket"))
+            new = improve(start, codes, n, noise, RATE / 3 ** epoch, seed + epoch * 1_000_003 + int(key[0]))
+            return pd.DataFrame({"weight": [float(n.sum())], "flat": [new]})
 
         learnt = shares.groupBy("share").applyInPandas(learn, "weight double, flat array<double>")
         mean = (learnt.select("weight", F.posexplode("flat")).groupBy("pos")
@@ -337,16 +388,19 @@ def score_texts(docs: DataFrame, train: str = "train", text: str = "text") -> Da
     """
     training = docs.where(train).select(text)
     counts = stored(word_counts(training))
-    words = grouped(training, vocabulary(counts))
-    tables = score_tables(trained(stored(trigrams(training, words)), words), words.n_classes)
-    shared = docs.sparkSession.sparkContext.broadcast((words, tables))
+    words = vocabulary(counts)
+    places = stored(placed(training, words))
+    words = grouped(places, words)
+    shared = docs.sparkSession.sparkContext.broadcast((words, trained(stored(trigrams(places, words)), words)))
     ends = words.ends
     # A word has this share of its class, times its count plus one.
     spread = np.log10(words.class_sums)
     smooth = np.log10(words.tokens + words.types + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (two_table, one_table, normaliser) = shared.value
+        words, flat = shared.value
+        # Each task makes the tables anew: they are a hundred times the size of the parameters.
+        two_table, one_table, normaliser = score_tables(flat, words.n_classes)
         for batch in text_parts(batches, 1):
             offsets, codes, keys = _words(batch.column(1))
             places, classes = words.look_up(keys)

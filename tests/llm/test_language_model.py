@@ -78,3 +78,24 @@ def test_held_out_texts_score_better_than_with_word_pairs(spark, monkeypatch):
     chance = lambda a, b: (max(pairs[a, b] - 0.75, 0) + 0.75 * kinds[a] * (single[b] + 1) / (single.total() + len(single) + 1)) / first[a]
     held = [tokens(t) for _, t, train in rows if not train]
     assert model > 0.1 + np.mean([np.mean([log10(chance(a, b)) for a, b in zip(["", *words], words)]) for words in held])
+
+
+def test_trigrams_come_packed_and_whole(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 4000)
+    texts = spark.createDataFrame([(t,) for _, t, _ in ODD] + [(t,) for t in made_up_texts(150)], "text string").repartition(3)
+    words = language_model.vocabulary(language_model.word_counts(texts).cache())
+    class_of = lambda word: int(words.look_up(language_model.hash_words([word]).view(np.int64))[1][0]) if word else language_model.END
+    want = Counter()
+    for (text,) in texts.collect():
+        row = [language_model.END] * 2 + [class_of(w) for w in tokens(text)]
+        want.update(zip(row, row[1:], row[2:]))
+    size = words.n_classes
+    for column in (texts, language_model.placed(texts, words)):
+        rows = language_model.trigrams(column, words).collect()
+        assert 1 < len(rows) < len(want) / 100
+        got = {}
+        for r in rows:
+            codes, n = np.frombuffer(r["codes"], np.int64), np.frombuffer(r["counts"], np.int64)
+            assert len(codes) == r["size"]
+            got.update({(c // size ** 2, c // size % size, c % size): k for c, k in zip(codes.tolist(), n.tolist())})
+        assert got == want and sum(r["size"] for r in rows) == len(want)
