@@ -115,7 +115,16 @@ def pr_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ models
 
-def fit_expected_power(sums: DataFrame) -> DataFrame:
+def fit_expected_power(readings: DataFrame) -> DataFrame:
+    """Expected-power coefficients per inverter from single readings with their irradiance and module temperature."""
+    g, p = F.col("irradiation_wm2") / 1000, F.col("p_ac_kw")
+    x = g * (F.col("temp_module_c") - 25)
+    products = {"s11": g * g, "s12": g * x, "s22": x * x, "s1y": g * p, "s2y": x * p, "syy": p * p, "sy": p}
+    return fit_power_sums(readings.groupBy("plant", "inverter_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(product).alias(name) for name, product in products.items()]))
+
+
+def fit_power_sums(sums: DataFrame) -> DataFrame:
     """Least squares without intercept, p = a·G + b·G·(T − 25), solved from :func:`pvlake.operators.slots.training_sums`."""
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     a = safe_ratio(F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12"), det)
@@ -130,7 +139,7 @@ def fit_expected_power(sums: DataFrame) -> DataFrame:
 
 def expected_power_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store each inverter's expected-power coefficients; return the model table."""
-    model = fit_expected_power(training_sums(star(spark, data_dir)))
+    model = fit_power_sums(training_sums(star(spark, data_dir)))
     return store_table(spark, model, "expected_power_model")
 
 
@@ -138,7 +147,7 @@ def production_gaps(s: Star) -> DataFrame:
     """Expected and measured power of every daylight slot and inverter, with the cause of the gap between them."""
     checkpoint_root(s.spark)
     # One small row per inverter; the fit reads the whole export and should not run again with every use.
-    return slot_gaps(s, fit_expected_power(training_sums(s)).checkpoint())
+    return slot_gaps(s, fit_power_sums(training_sums(s)).checkpoint())
 
 
 def production_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +167,7 @@ def underperformance_days(spark: SparkSession, data_dir: str, threshold: float =
     Days whose ratio is below ``threshold`` are flagged.
     """
     s = star(spark, data_dir)
-    model = fit_expected_power(training_sums(s)).select("plant", "inverter_id", "a", "b")
+    model = fit_power_sums(training_sums(s)).select("plant", "inverter_id", "a", "b")
     sunny = (F.col("altitude_deg") > 0) & F.col("irradiation_wm2").isNotNull() & F.col("temp_module_c").isNotNull()
     sky = F.when(sunny, F.struct((F.col("irradiation_wm2") / 1000).alias("g"), (F.col("temp_module_c") - 25).alias("t")))
     slots = inverter_slots(s, {"sky": F.collect_list(sky)}, F.size("sky") > 0, faults=False).where(F.col("n") > 0)  # mostly one row per slot
