@@ -67,10 +67,13 @@ class DeliveredStar:
         version = new_version()
         load = self.load or version
         tables = FACTS if self.load else TABLES
-        plans = {table: rows.table(table) for table in tables}
-        with ThreadPoolExecutor(len(FACTS)) as pool:
-            stored = dict(zip(plans, pool.map(lambda t: store_table(self.spark, plans[t], t, version), plans)))
-            sums = dict(zip(FACTS, pool.map(lambda t: stored[t].agg(F.count(F.lit(1)), F.min("ts"), F.max("ts")).first(), FACTS)))
+
+        def store(table: str):
+            stored = store_table(self.spark, rows.table(table), table, version)
+            return stored.agg(F.count(F.lit(1)), F.min("ts"), F.max("ts")).first() if table in FACTS else None
+
+        with ThreadPoolExecutor(len(FACTS)) as pool:  # each table is planned, stored and summed up without waiting for the others
+            sums = dict(zip(tables, pool.map(store, tables)))
         entries = [{"table_name": t, "version": version, "inputs": self.source, "load": load} for t in tables]
         for entry in entries:
             if entry["table_name"] in FACTS:
