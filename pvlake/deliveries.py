@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.operators.star import TABLES, Star
@@ -68,17 +68,21 @@ class DeliveredStar:
         load = self.load or version
         tables = FACTS if self.load else TABLES
 
-        def store(table: str):
-            stored = store_table(self.spark, rows.table(table), table, version)
-            return stored.agg(F.count(F.lit(1)), F.min("ts"), F.max("ts")).first() if table in FACTS else None
+        def store(table: str) -> dict:
+            if table not in FACTS:
+                store_table(self.spark, rows.table(table), table, version)
+                return {}
+            seen = Observation()  # filled while the rows are written, so the stored table is not read again
+            summed = rows.table(table).observe(seen, F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            store_table(self.spark, summed, table, version)
+            return seen.get
 
         with ThreadPoolExecutor(len(FACTS)) as pool:  # each table is planned, stored and summed up without waiting for the others
             sums = dict(zip(tables, pool.map(store, tables)))
         entries = [{"table_name": t, "version": version, "inputs": self.source, "load": load} for t in tables]
         for entry in entries:
             if entry["table_name"] in FACTS:
-                n, first, last = sums[entry["table_name"]]
-                entry.update(part=name, step=step, n_rows=n, first_ts=first, last_ts=last)
+                entry.update(part=name, step=step, **sums[entry["table_name"]])
         publish(self.spark, entries)
         self.load = load
         return True

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 import pytest
 
@@ -61,6 +62,23 @@ def test_stopped_and_repeated_deliveries_equal_one_load(spark, inputs, monkeypat
                    ("2020", "fault_events"): 1, ("2021", "fact_power"): 1, ("2021", "fact_plant"): 1, ("2021", "fault_events"): 0}
 
 
+def test_a_delivery_is_summed_up_without_reading_its_tables_again(spark, inputs, monkeypatch):
+    years, *books = inputs
+    monkeypatch.setattr(D, "store_table", lambda *given: W.store_table(*given) and None)  # stored, but not handed back
+    star = D.DeliveredStar(spark, uuid.uuid4().hex)
+    star.deliver("2020", *years["2020"], *books)
+    star.deliver("2021", *years["2021"])
+    star.correct("2020", *[export.distinct().where("plant = 'SP-1'") for export in years["2020"]])
+    new_year, june, next_june = datetime(2020, 1, 1), datetime(2020, 6, 1, 12), datetime(2021, 6, 1, 12)
+    assert {tuple(r) for r in star.log().collect()} == {
+        ("delivery", "2020", "fact_power", 2, new_year, june), ("delivery", "2020", "fact_plant", 2, new_year, june),
+        ("delivery", "2020", "fault_events", 1, new_year, new_year),
+        ("delivery", "2021", "fact_power", 1, next_june, next_june), ("delivery", "2021", "fact_plant", 1, next_june, next_june),
+        ("delivery", "2021", "fault_events", 0, None, None),
+        ("correction", "2020", "fact_power", 1, new_year, new_year), ("correction", "2020", "fact_plant", 1, new_year, new_year),
+        ("correction", "2020", "fault_events", 1, new_year, new_year)}
+
+
 def test_a_correction_replaces_its_delivery_only(spark, inputs):
     years, *books = inputs
     star = D.DeliveredStar(spark, uuid.uuid4().hex)
