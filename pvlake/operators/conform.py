describe_catalog: a load melts power in groups of inverters and no longer spills

Symptom: describe_catalog spilled to disk while it loaded the tables it lists, more so with large Parquet row groups.
Evidence: on 0.41 GB of telemetry in row groups of about 100 MB, all 400 MB spilled came from storing fact_power: each task melted a whole row group for all inverters and sorted the result by plant.
Fix: the load melts 16 inverters per scan; each scan reads only their columns, so a task sorts a quarter of the rows. No shuffle is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 799 -> 761 s, shuffle 0.01 -> 0.01 GB, spill 0.67 -> 0.00 GB, read 1.17 -> 1.34 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2352 -> 2356 s, shuffle 0.07 -> 0.06 GB, spill 8.82 -> 0.00 GB, read 7.03 -> 8.04 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -68,6 +68,18 @@ def fact_power(monitoring: DataFrame, inverter_ids: list[str] | None = None,
     return long.select("plant", "ts", "inverter_id", *channels)
 
 
+def fact_power_in_groups(monitoring: DataFrame, size: int = 16) -> DataFrame:
+    """The rows of :func:`fact_power`, with a scan and tasks of their own for each ``size`` inverters.
+
+    For storing the whole table: every task sorts its melted rows by plant before it
+    writes them.  A scan reads only its group's columns, so a task holds a few
+    inverters' rows of a Parquet row group instead of all of them.
+    """
+    ids = [i.inverter_id for i in discover(monitoring.columns)]
+    groups = [ids[n:n + size] for n in range(0, len(ids), size)]
+    return reduce(DataFrame.union, [fact_power(monitoring, group) for group in groups or [ids]])
+
+
 def unpivot_columns(df: DataFrame, ids: list[str], sources: dict[str, list[str | None]],
                     value_names: list[str], name_column: str) -> DataFrame:
     """Multi-value unpivot: one row per input row and key of ``sources``.

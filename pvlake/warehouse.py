@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pvlake.operators.conform import fact_power_in_groups
 from pvlake.operators.star import SCHEMAS, TABLES, Star
 from pvlake.session import path_key, table_path
 from pvlake.sources.cells import detect_date_header
@@ -184,6 +185,11 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _to_store(source: Star, name: str) -> DataFrame:
+    """Table ``name`` of the raw inputs, planned for writing all of it."""
+    return fact_power_in_groups(source.monitoring) if name == "fact_power" else source.table(name)
+
+
 def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = None,
                 parallel: int = 4) -> dict[str, DataFrame]:
     """Load raw inputs into the eight tables and publish the views; return the stored tables.
@@ -203,7 +209,7 @@ def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = Non
         for name in TABLES[:stop_after]:
             store_table(spark, source.table(name), name, version)
         raise LoadStopped(f"load stopped after {stop_after} tables")
-    plans = {name: source.table(name) for name in TABLES}
+    plans = {name: _to_store(source, name) for name in TABLES}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(store_table, spark, df, name, version) for name, df in plans.items()}
         stored = {name: f.result() for name, f in futures.items()}

@@ -40,6 +40,15 @@ def test_power_only_melt_matches_full_melt(monitoring):
     assert sorted(full.collect()) == sorted(narrow.collect())
 
 
+@pytest.mark.parametrize("size", [1, 2, 16])
+def test_power_melted_in_groups_has_the_same_rows(spark, monitoring, size):
+    odd = wide(spark, MON, [(None, "2020.01.01 10:10", 1.0, *[None] * 9), ("", None, 2.0, *[None] * 9)])
+    for export in (monitoring, monitoring.union(odd), monitoring.limit(0), monitoring.select("plant", "timestamp", "sun_altitude_deg")):
+        grouped, whole = conform.fact_power_in_groups(export, size), conform.fact_power(export)
+        assert grouped.dtypes == whole.dtypes
+        assert sorted(map(str, grouped.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_fact_plant_picks_leftmost_and_fills_missing(monitoring):
     row = conform.fact_plant(monitoring).orderBy("ts").first()
     assert row.irradiation_wm2 == 700.0           # ghi comes before the backup sensor

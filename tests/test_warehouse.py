@@ -8,6 +8,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from pvlake import warehouse as W
 from pvlake.operators.star import TABLES
@@ -29,6 +30,15 @@ def test_load_twice_equals_once_and_restart(spark, sf001):
         assert sorted(W.read_stored(spark, t).collect()) == rows
 
 
+def most_inverters_in_a_file(fact_power):
+    return fact_power.groupBy(F.input_file_name()).agg(F.countDistinct("inverter_id").alias("n")).agg(F.max("n")).first()[0]
+
+
+def test_a_load_melts_few_inverters_in_each_task(spark, sf001):
+    stored = W.load_tables(spark, sf001)["fact_power"]
+    assert stored.select("inverter_id").distinct().count() > 16 >= most_inverters_in_a_file(stored)
+
+
 @pytest.mark.parametrize("text", [
     "DROP TABLE fact_power",
     "INSERT INTO fact_plant SELECT * FROM fact_plant",
