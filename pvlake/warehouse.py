rerun_load_after_stop: a load that stops part-way no longer spills either

Symptom: rerun_load_after_stop spilled to disk twice, in the attempt that stops and in the complete load after it.
Evidence: on 0.41 GB of telemetry in row groups of about 100 MB, storing fact_power spilled 544 MB in the stopped attempt and 400 MB in the complete load; tasks sorted the melted rows of all inverters.
Fix: the stopped attempt now melts 16 inverters per scan too, as complete loads have done since the previous change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 955 s, shuffle 0.00 -> 0.00 GB, spill 1.34 -> 0.00 GB, read 2.14 -> 2.22 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 3370 -> 3132 s, shuffle 0.01 -> 0.02 GB, spill 17.64 -> 0.00 GB, read 12.88 -> 13.38 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 671 -> 271 MB.

@@ -207,7 +207,7 @@ def load_tables(spark: SparkSession, data_dir: str, stop_after: int | None = Non
     version = new_version()
     if stop_after is not None:
         for name in TABLES[:stop_after]:
-            store_table(spark, source.table(name), name, version)
+            store_table(spark, _to_store(source, name), name, version)
         raise LoadStopped(f"load stopped after {stop_after} tables")
     plans = {name: _to_store(source, name) for name in TABLES}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -39,6 +39,14 @@ def test_a_load_melts_few_inverters_in_each_task(spark, sf001):
     assert stored.select("inverter_id").distinct().count() > 16 >= most_inverters_in_a_file(stored)
 
 
+def test_a_load_that_stops_melts_few_inverters_in_each_task(spark, sf001, monkeypatch):
+    stored, store = {}, W.store_table
+    monkeypatch.setattr(W, "store_table", lambda spark, df, name, version: stored.update({name: store(spark, df, name, version)}))
+    with pytest.raises(W.LoadStopped):
+        W.load_tables(spark, sf001, stop_after=1)
+    assert most_inverters_in_a_file(stored["fact_power"]) <= 16
+
+
 @pytest.mark.parametrize("text", [
     "DROP TABLE fact_power",
     "INSERT INTO fact_plant SELECT * FROM fact_plant",
